@@ -19,6 +19,9 @@ from gridcost.functions.schedule import band, default_slots, parse_offpeak, peri
 from gridcost.session import bounded_broadcast
 
 
+RAW_KEY_COLS = R.RAW_KEY
+
+
 class LoadCurveCheckError(ValueError):
     """The curve input lacks required columns or holds no active-power row."""
 
