@@ -56,11 +56,15 @@ def work_root(spark: SparkSession) -> str:
     return root
 
 
+def run_id() -> str:
+    """A unique, time-ordered name for one run."""
+    return f"run-{time.strftime('%Y%m%dT%H%M%S', time.gmtime())}-{uuid.uuid4().hex[:8]}"
+
+
 def new_run_dir(spark: SparkSession, job: str, base: str | None = None) -> str:
     """A fresh folder name for one run of ``job``; nothing is ever written twice to it."""
     root = base.rstrip("/") if base else f"{work_root(spark)}/gridcost"
-    stamp = time.strftime("%Y%m%dT%H%M%S", time.gmtime())
-    return f"{root}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{root}/{job}/{run_id()}"
 
 
 def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
