@@ -462,3 +462,349 @@ SELECT b.meter_id, CASE WHEN cu_best_eur < lu_best_eur THEN 'CU' ELSE 'LU' END A
        cu_best_kw, cu_best_eur, lu_best_kw, lu_best_eur, abs(cu_best_eur - lu_best_eur) AS gap_eur,
        c.short_span, c.mixed_steps
 FROM opt_best b LEFT JOIN cov c USING (meter_id)"""
+
+# -- validation and data quality ---------------------------------------------------------------
+
+READING_VALIDATION_SQL = _with(_READINGS) + """
+SELECT meter_id, ts, quantity, value, step, received_at, reasons FROM (
+  SELECT meter_id, ts_raw AS ts, quantity, value, step, received_at,
+         list_sort(list_filter([
+           CASE WHEN NOT coalesce(upper(trim(quantity)) = 'PA', false) THEN 'not_active' END,
+           CASE WHEN ts_p IS NULL THEN 'bad_ts' END,
+           CASE WHEN value IS NULL THEN 'null_value' END,
+           CASE WHEN upper(value) = 'NAN' THEN 'nan_value' END,
+           CASE WHEN regexp_full_match(value, '-[0-9]+') THEN 'negative_value' END,
+           CASE WHEN value IS NOT NULL AND upper(value) <> 'NAN' AND NOT regexp_full_match(value, '-[0-9]+')
+                     AND watts_p IS NULL THEN 'bad_value' END,
+           CASE WHEN step_p IS NULL OR step_p < 1 THEN 'bad_step' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM raw_parsed)
+WHERE len(reasons) > 0"""
+
+LOAD_CURVE_CHECK_SQL = """
+SELECT true AS required_ok, count(*) AS total_rows,
+       count(*) FILTER (WHERE upper(trim(quantity)) = 'PA') AS pa_rows,
+       count(DISTINCT CASE WHEN upper(trim(quantity)) = 'PA' THEN meter_id END) AS meters,
+       count(*) FILTER (WHERE upper(trim(quantity)) = 'PA') > 0 AS passed
+FROM load_curve"""
+
+OFFPEAK_SLOTS_SQL = _with(_SCHEDULES.split("with_tod AS")[0].rstrip().rstrip(",")) + """
+SELECT meter_id, CASE WHEN valid THEN list_transform(slots, lambda x: {'start_s': x.s, 'end_s': x.e}) END AS slots, valid
+FROM sched"""
+
+_PER_TS = """
+per_ts AS (SELECT meter_id, ts, min(step_min) AS step_min FROM readings GROUP BY meter_id, ts),
+lagged AS (
+  SELECT meter_id, ts, lag(ts) OVER w AS prev_ts, lag(step_min) OVER w AS prev_step
+  FROM per_ts WINDOW w AS (PARTITION BY meter_id ORDER BY ts)
+),
+gaps AS (
+  SELECT meter_id, gap_start, gap_end, CAST(floor(epoch(gap_end - gap_start) / 60) AS BIGINT) AS gap_minutes
+  FROM (SELECT meter_id, prev_ts + to_minutes(prev_step) AS gap_start, ts AS gap_end FROM lagged WHERE prev_ts IS NOT NULL)
+),
+completeness AS (
+  SELECT meter_id, covered_min, expected_min, covered_min / expected_min * 100 AS completeness_pct,
+         CASE WHEN covered_min / expected_min * 100 >= 95 THEN 'ok'
+              WHEN covered_min / expected_min * 100 >= 80 THEN 'warning' ELSE 'error' END AS status
+  FROM (SELECT meter_id, sum(step_min) AS covered_min,
+               CAST(floor(epoch(max(ts) - min(ts)) / 60) AS BIGINT) + arg_max(step_min, ts) AS expected_min
+        FROM per_ts GROUP BY meter_id)
+)"""
+
+READING_GAPS_SQL = _with(_READINGS, _PER_TS) + "\nSELECT * FROM gaps WHERE gap_minutes > 60"
+
+READING_COMPLETENESS_SQL = _with(_READINGS, _PER_TS) + "\nSELECT * FROM completeness"
+
+_DUPLICATES = """
+dup AS (
+  SELECT m.meter_id, m.raw_rows, coalesce(v.valid_rows, 0) AS valid_rows, coalesce(d.distinct_readings, 0) AS distinct_readings,
+         coalesce(v.valid_rows, 0) - coalesce(d.distinct_readings, 0) AS repeated, coalesce(c.conflicting_ts, 0) AS conflicting_ts
+  FROM (SELECT meter_id, count(*) AS raw_rows FROM load_curve GROUP BY meter_id) m
+  LEFT JOIN (SELECT meter_id, count(*) AS valid_rows FROM valid_raw GROUP BY meter_id) v USING (meter_id)
+  LEFT JOIN (SELECT meter_id, count(*) AS distinct_readings FROM valid GROUP BY meter_id) d USING (meter_id)
+  LEFT JOIN (SELECT meter_id, count(*) AS conflicting_ts FROM (
+               SELECT meter_id, ts_p FROM valid GROUP BY meter_id, ts_p HAVING count(DISTINCT watts_p) >= 2)
+             GROUP BY meter_id) c USING (meter_id)
+)"""
+
+DUPLICATE_READING_REPORT_SQL = _with(_READINGS, _DUPLICATES) + "\nSELECT * FROM dup"
+
+_FIRST_RECEIVED = """
+first_rx AS (
+  SELECT meter_id, CAST(ts_p AS TIMESTAMP) AS ts, watts_p AS watts, step_p AS step_min, watts_p * step_p / 60000.0 AS kwh,
+         (watts_p * 11 + 5) // 10 AS peak_va, min(received_at) AS first_received_at
+  FROM valid_raw GROUP BY meter_id, ts_raw, quantity, value, step, ts_p, watts_p, step_p
+)"""
+
+LATE_READING_REPORT_SQL = _with(_READINGS, _FIRST_RECEIVED) + """
+SELECT meter_id, count(*) AS readings, count(*) FILTER (WHERE epoch(first_received_at - ts) / 3600.0 > 72) AS late,
+       count(*) FILTER (WHERE epoch(first_received_at - ts) / 3600.0 > 72) * 100.0 / count(*) AS late_pct,
+       max(epoch(first_received_at - ts) / 3600.0) AS max_delay_h
+FROM first_rx GROUP BY meter_id"""
+
+CURVE_STREAM_INGEST_SQL = _with(_READINGS, _FIRST_RECEIVED) + "\nSELECT * FROM first_rx"
+
+READING_QUALITY_REPORT_SQL = _with(_READINGS, _PER_TS, _DUPLICATES) + """
+SELECT m.meter_id, coalesce(i.n, 0) AS invalid_rows, coalesce(d.repeated, 0) AS repeated, coalesce(g.gaps, 0) AS gaps,
+       coalesce(g.gap_minutes, 0) AS gap_minutes, c.completeness_pct, coalesce(c.status, 'no_data') AS status,
+       coalesce(g.gap_minutes, 0) > c.expected_min * 0.01 AS gap_warning
+FROM (SELECT DISTINCT meter_id FROM load_curve) m
+LEFT JOIN (SELECT meter_id, count(*) AS n FROM raw_parsed
+           WHERE NOT (coalesce(upper(trim(quantity)) = 'PA', false) AND ts_p IS NOT NULL AND watts_p IS NOT NULL
+                      AND coalesce(step_p >= 1, false)) GROUP BY meter_id) i USING (meter_id)
+LEFT JOIN dup d USING (meter_id)
+LEFT JOIN (SELECT meter_id, count(*) AS gaps, sum(gap_minutes) AS gap_minutes FROM gaps WHERE gap_minutes > 60
+           GROUP BY meter_id) g USING (meter_id)
+LEFT JOIN completeness c USING (meter_id)"""
+
+FLEET_HOURLY_LOAD_SQL = _with(_READINGS) + """
+SELECT hour_start, count(*) AS meters, sum(mean_w) / 1000.0 AS fleet_kw FROM (
+  SELECT meter_id, date_trunc('hour', ts) AS hour_start, avg(watts) AS mean_w FROM readings GROUP BY meter_id, date_trunc('hour', ts))
+GROUP BY hour_start"""
+
+# -- overruns at the current contract ------------------------------------------------------------
+
+_MONTHLY = """
+monthly AS (
+  SELECT e.meter_id, strftime(e.ts, '%Y-%m') AS month, k.tariff,
+         sum(CASE WHEN e.peak_va > 1000 * CASE e.band WHEN 'HPH' THEN k.p_hph WHEN 'HCH' THEN k.p_hch
+                                                       WHEN 'HPB' THEN k.p_hpb ELSE k.p_hcb END
+                  THEN e.step_min ELSE 0 END) / 60.0 AS overrun_h
+  FROM enriched_b e JOIN cur_ok k USING (meter_id)
+  GROUP BY e.meter_id, strftime(e.ts, '%Y-%m'), k.tariff
+),
+monthly_priced AS (
+  SELECT m.meter_id, m.month, m.tariff, m.overrun_h, m.overrun_h * CAST(r.overrun_eur_h AS DOUBLE) AS overrun_eur
+  FROM monthly m LEFT JOIN tariff_rates r
+    ON r.tariff = m.tariff AND r.valid_from <= CAST(m.month || '-01' AS DATE) AND r.valid_to > CAST(m.month || '-01' AS DATE)
+)"""
+
+MONTHLY_OVERRUNS_SQL = _with(*_SCEN, _MONTHLY) + "\nSELECT * FROM monthly_priced"
+
+INVOICE_RECONCILIATION_SQL = _with(*_SCEN, _MONTHLY) + """
+SELECT i.meter_id, i.month, i.invoices, i.billed_eur, m.overrun_eur AS computed_eur, m.overrun_eur - i.billed_eur AS diff_eur,
+       CASE WHEN i.billed_eur IS NULL THEN 'no_bill' WHEN m.overrun_eur IS NULL THEN 'no_data'
+            WHEN abs(m.overrun_eur - i.billed_eur) <= 0.05 * abs(i.billed_eur) THEN 'match' ELSE 'mismatch' END AS status
+FROM (SELECT meter_id, month, count(*) AS invoices, CAST(sum(billed_overrun_eur) AS DOUBLE) AS billed_eur
+      FROM invoices GROUP BY meter_id, month) i
+LEFT JOIN monthly_priced m USING (meter_id, month)"""
+
+HOURLY_OVERRUNS_SQL = _with(_READINGS) + """
+SELECT meter_id, strftime(hr, '%Y-%m') AS month, count(*) AS hours, count(*) FILTER (WHERE mean_w > power_kva * 1000) AS hours_over
+FROM (SELECT r.meter_id, date_trunc('hour', r.ts) AS hr, c.power_kva, avg(r.watts) AS mean_w
+      FROM readings r JOIN contracts c USING (meter_id) WHERE c.power_kva IS NOT NULL
+      GROUP BY r.meter_id, date_trunc('hour', r.ts), c.power_kva)
+GROUP BY meter_id, strftime(hr, '%Y-%m')"""
+
+BAND_TOTALS_STREAM_SQL = _with(_READINGS, _SCHEDULES) + """
+SELECT meter_id, strftime(ts, '%Y-%m') AS month, band, sum(watts * step_min) / 60000.0 AS kwh,
+       max(peak_va) / 1000.0 AS peak_kva, count(*) AS readings
+FROM enriched_b GROUP BY meter_id, strftime(ts, '%Y-%m'), band"""
+
+# -- reference data checks --------------------------------------------------------------------------
+
+CONTRACT_VALIDATION_SQL = _with(_SCHEDULES.split("with_tod AS")[0].rstrip().rstrip(",")) + """
+SELECT meter_id, tariff_clean, reasons FROM (
+  SELECT c.meter_id, upper(trim(c.tariff)) AS tariff_clean,
+         list_sort(list_filter([
+           CASE WHEN NOT coalesce(upper(trim(c.tariff)) IN ('BTSUPCU', 'BTSUPLU', 'BTINFCU4', 'BTINFMU4', 'BTINFLU'), false)
+                THEN 'unknown_tariff' END,
+           CASE WHEN (upper(trim(c.tariff)) IN ('BTINFCU4', 'BTINFMU4', 'BTINFLU') AND c.power_kva IS NULL)
+                  OR (upper(trim(c.tariff)) IN ('BTSUPCU', 'BTSUPLU')
+                      AND (c.p_hph IS NULL OR c.p_hch IS NULL OR c.p_hpb IS NULL OR c.p_hcb IS NULL)) THEN 'missing_power' END,
+           CASE WHEN upper(trim(c.tariff)) IN ('BTSUPCU', 'BTSUPLU') AND c.p_hph IS NOT NULL AND c.p_hch IS NOT NULL
+                     AND c.p_hpb IS NOT NULL AND c.p_hcb IS NOT NULL
+                     AND NOT (c.p_hph <= c.p_hch AND c.p_hch <= c.p_hpb AND c.p_hpb <= c.p_hcb) THEN 'powers_out_of_order' END,
+           CASE WHEN upper(trim(c.tariff)) IN ('BTSUPCU', 'BTSUPLU') AND c.p_hph < 36 THEN 'below_floor' END,
+           CASE WHEN NOT s.valid THEN 'bad_schedule' END], lambda x: x IS NOT NULL)) AS reasons
+  FROM contracts c JOIN sched s USING (meter_id))
+WHERE len(reasons) > 0"""
+
+RATE_COVERAGE_SQL = """
+SELECT r.tariff, r.periods,
+       count(*) FILTER (WHERE n = 0) AS gap_days, count(*) FILTER (WHERE n >= 2) AS overlap_days,
+       count(*) FILTER (WHERE n = 0) = 0 AND count(*) FILTER (WHERE n >= 2) = 0 AND bool_and(r.ranges_ok) AS ok
+FROM (SELECT tariff, count(*) AS periods, bool_and(valid_from < valid_to) AS ranges_ok FROM tariff_rates GROUP BY tariff) r
+JOIN (SELECT t.tariff, d.d, (SELECT count(*) FROM tariff_rates x WHERE x.tariff = t.tariff AND x.valid_from <= d.d
+                                                                  AND x.valid_to > d.d) AS n
+      FROM (SELECT DISTINCT tariff FROM tariff_rates) t,
+           (SELECT CAST(unnest(generate_series(DATE '2024-08-01', DATE '2026-07-31', INTERVAL 1 DAY)) AS DATE) AS d) d) c
+  USING (tariff)
+GROUP BY r.tariff, r.periods"""
+
+# -- exhaustive search and the recommendation table ------------------------------------------------------
+
+_EXHAUSTIVE = """
+bounds AS (
+  SELECT meter_id, greatest(36, p_hph - 2) AS lo1, p_hph + 2 AS hi1, greatest(36, p_hch - 2) AS lo2, p_hch + 2 AS hi2,
+         greatest(36, p_hpb - 2) AS lo3, p_hpb + 2 AS hi3, greatest(36, p_hcb - 2) AS lo4, p_hcb + 2 AS hi4
+  FROM cascaded
+),
+ex1 AS (SELECT *, unnest(range(lo1, hi1 + 1)) AS a FROM bounds),
+ex2 AS (SELECT *, unnest(range(greatest(a, lo2), hi2 + 1)) AS bb FROM ex1),
+ex3 AS (SELECT *, unnest(range(greatest(bb, lo3), hi3 + 1)) AS c FROM ex2),
+ex4 AS (SELECT *, unnest(range(greatest(c, lo4), hi4 + 1)) AS d FROM ex3),
+ex AS (
+  SELECT e.meter_id, CAST(a AS INTEGER) AS p_hph, CAST(bb AS INTEGER) AS p_hch, CAST(c AS INTEGER) AS p_hpb,
+         CAST(d AS INTEGER) AS p_hcb, t.tariff
+  FROM ex4 e, (SELECT * FROM (VALUES ('BTSUPCU'), ('BTSUPLU')) v(tariff)) t
+),
+ex_scen AS (
+  SELECT e.meter_id, 'exhaustive' AS origin, e.tariff, e.p_hcb AS power_kva, e.p_hph, e.p_hch, e.p_hpb, e.p_hcb,
+         NULL::INTEGER AS iteration,
+         coalesce(k.tariff = e.tariff AND k.p_hph = e.p_hph AND k.p_hch = e.p_hch AND k.p_hpb = e.p_hpb
+                  AND k.p_hcb = e.p_hcb, false) AS is_current
+  FROM ex e LEFT JOIN cur_ok k USING (meter_id)
+)"""
+
+EXHAUSTIVE_SCENARIOS_SQL = _with(*_SCEN, _EXHAUSTIVE) + f"\nSELECT {_SCEN_COLS} FROM ex_scen"
+
+EXHAUSTIVE_CONTRACT_SEARCH_SQL = _with(
+    *_PRICE,
+    _EXHAUSTIVE,
+    """ex_over AS (
+  SELECT t.meter_id, t.tariff, t.p_hph, t.p_hch, t.p_hpb, t.p_hcb,
+         coalesce(sum(CASE WHEN (r.band = 'HPH' AND r.peak_va > t.p_hph * 1000) OR (r.band = 'HCH' AND r.peak_va > t.p_hch * 1000)
+                             OR (r.band = 'HPB' AND r.peak_va > t.p_hpb * 1000) OR (r.band = 'HCB' AND r.peak_va > t.p_hcb * 1000)
+                           THEN r.step_min END), 0) / 60.0 AS overrun_h
+  FROM ex_scen t LEFT JOIN tr r USING (meter_id)
+  GROUP BY t.meter_id, t.tariff, t.p_hph, t.p_hch, t.p_hpb, t.p_hcb
+),
+ex_priced AS (
+  SELECT o.*, (CAST(r.mgmt_eur AS DOUBLE) + CAST(r.metering_eur AS DOUBLE)
+          + CAST(r.power_rate_hph AS DOUBLE) * o.p_hph + CAST(r.power_rate_hch AS DOUBLE) * (o.p_hch - o.p_hph)
+          + CAST(r.power_rate_hpb AS DOUBLE) * (o.p_hpb - o.p_hch) + CAST(r.power_rate_hcb AS DOUBLE) * (o.p_hcb - o.p_hpb))
+          * (1 + CAST(r.levy AS DOUBLE))
+         + (p.kwh_hph * CAST(r.cents_hph AS DOUBLE) + p.kwh_hch * CAST(r.cents_hch AS DOUBLE)
+            + p.kwh_hpb * CAST(r.cents_hpb AS DOUBLE) + p.kwh_hcb * CAST(r.cents_hcb AS DOUBLE)) / 100
+         + o.overrun_h * CAST(r.overrun_eur_h AS DOUBLE) AS total_eur
+  FROM ex_over o JOIN profile p USING (meter_id) JOIN rates r USING (tariff)
+)""",
+) + """
+SELECT e.meter_id, e.tuples, e.tariff, e.p_hph, e.p_hch, e.p_hpb, e.p_hcb, e.total_eur, l.ladder_best_eur,
+       l.ladder_best_eur - e.total_eur AS gain_eur
+FROM (SELECT meter_id, count(*) AS tuples,
+             arg_min(tariff, (total_eur, p_hph, p_hch, p_hpb, p_hcb, tariff)) AS tariff,
+             arg_min(p_hph, (total_eur, p_hph, p_hch, p_hpb, p_hcb, tariff)) AS p_hph,
+             arg_min(p_hch, (total_eur, p_hph, p_hch, p_hpb, p_hcb, tariff)) AS p_hch,
+             arg_min(p_hpb, (total_eur, p_hph, p_hch, p_hpb, p_hcb, tariff)) AS p_hpb,
+             arg_min(p_hcb, (total_eur, p_hph, p_hch, p_hpb, p_hcb, tariff)) AS p_hcb,
+             min(total_eur) AS total_eur
+      FROM ex_priced GROUP BY meter_id) e
+LEFT JOIN (SELECT meter_id, min(total_eur) AS ladder_best_eur FROM priced_full WHERE origin = 'ladder' GROUP BY meter_id) l
+  USING (meter_id)"""
+
+RECOMMENDATION_UPSERT_SQL = _with(*_PRICE, _RECOMMEND.format(extra="")) + (
+    "\nSELECT rec.*, (SELECT mx FROM win) AS run_as_of FROM rec"
+)
+
+# -- notices and customers ------------------------------------------------------------------------------
+
+_NOTICES = """
+nf AS (
+  SELECT CASE WHEN contains(source_file, 'M-6') THEN 'M-6' ELSE 'M-2' END AS feed, source_file,
+         CASE WHEN regexp_matches(source_file, '[0-9]{14}\\.csv$') THEN regexp_extract(source_file, '([0-9]{14})\\.csv$', 1)
+              ELSE '00000000000000' END AS source_stamp,
+         row_no,
+         CASE WHEN regexp_full_match(trim(prm), '[0-9]+') AND length(trim(prm)) < 14 THEN lpad(trim(prm), 14, '0')
+              ELSE trim(prm) END AS meter_id,
+         CASE WHEN regexp_full_match(date_bascule, '[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN TRY_CAST(date_bascule AS DATE) END
+           AS switch_date,
+         segment, supplier_code, old_tariff, new_tariff, new_power_kva, reason, comment
+  FROM notices
+  WHERE starts_with(source_file, 'ENEDIS_') AND ends_with(source_file, '.csv')
+    AND (contains(source_file, 'M-2') OR contains(source_file, 'M-6'))
+),
+cust AS (
+  SELECT CASE WHEN regexp_full_match(trim(prm), '[0-9]+') AND length(trim(prm)) < 14 THEN lpad(trim(prm), 14, '0')
+              ELSE trim(prm) END AS meter_id,
+         account_id, holder_name, address, city, postcode, segment, added_on
+  FROM customer_base
+),
+match_m2 AS (
+  SELECT c.*, n.source_file, n.source_stamp, n.row_no, n.switch_date, n.segment AS notice_segment, n.supplier_code,
+         n.old_tariff, n.new_tariff, n.new_power_kva, n.reason, n.comment
+  FROM cust c LEFT JOIN (SELECT * FROM nf WHERE feed = 'M-2') n USING (meter_id)
+),
+match_m6 AS (
+  SELECT c.*, n.source_file, n.source_stamp, n.row_no, n.switch_date, n.segment AS notice_segment, n.supplier_code,
+         n.old_tariff, n.new_tariff, n.new_power_kva, n.reason, n.comment
+  FROM cust c LEFT JOIN (SELECT * FROM nf WHERE feed = 'M-6') n USING (meter_id)
+),
+with_month AS (SELECT *, strftime(switch_date, '%Y-%m') AS month FROM match_m2 WHERE switch_date IS NOT NULL),
+latest AS (
+  SELECT meter_id, account_id, holder_name, address, city, postcode, segment, added_on, switch_date, notice_segment,
+         supplier_code, old_tariff, new_tariff, new_power_kva, reason, comment
+  FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY source_file IS NOT NULL DESC,
+          source_stamp DESC NULLS LAST, source_file DESC NULLS LAST, switch_date DESC NULLS LAST, row_no DESC NULLS LAST,
+          account_id DESC NULLS LAST, holder_name DESC NULLS LAST, address DESC NULLS LAST, city DESC NULLS LAST,
+          postcode DESC NULLS LAST, segment DESC NULLS LAST, added_on DESC NULLS LAST, notice_segment DESC NULLS LAST,
+          supplier_code DESC NULLS LAST, old_tariff DESC NULLS LAST, new_tariff DESC NULLS LAST,
+          new_power_kva DESC NULLS LAST, reason DESC NULLS LAST, comment DESC NULLS LAST) AS rn
+        FROM match_m6)
+  WHERE rn = 1
+)"""
+
+NOTICE_FILES_SQL = _with(_NOTICES) + "\nSELECT * FROM nf"
+M6_NOTICE_UNION_SQL = _with(_NOTICES) + "\nSELECT * FROM nf WHERE feed = 'M-6'"
+CUSTOMER_BASE_LOAD_SQL = _with(_NOTICES) + "\nSELECT * FROM cust"
+CUSTOMER_NOTICE_MATCH_SQL = _with(_NOTICES) + "\nSELECT * FROM match_m2"
+NOTICES_WITH_MONTH_SQL = _with(_NOTICES) + "\nSELECT * FROM with_month"
+M2_MONTHLY_EXPORT_SQL = NOTICES_WITH_MONTH_SQL
+MONTHLY_NOTICE_COUNTS_SQL = _with(_NOTICES) + "\nSELECT month, count(*) AS row_count FROM with_month GROUP BY month"
+LATEST_NOTICE_SQL = _with(_NOTICES) + "\nSELECT * FROM latest"
+M6_CONSOLIDATION_SQL = LATEST_NOTICE_SQL
+
+LATEST_NOTICE_UPSERT_SQL = _with(_NOTICES) + """
+SELECT meter_id, source_file, source_stamp, row_no, switch_date, segment, supplier_code, old_tariff, new_tariff,
+       new_power_kva, reason, comment
+FROM (SELECT *, row_number() OVER (PARTITION BY meter_id ORDER BY source_stamp DESC, source_file DESC,
+        switch_date DESC NULLS LAST, row_no DESC, segment DESC NULLS LAST, supplier_code DESC NULLS LAST,
+        old_tariff DESC NULLS LAST, new_tariff DESC NULLS LAST, new_power_kva DESC NULLS LAST, reason DESC NULLS LAST,
+        comment DESC NULLS LAST) AS rn
+      FROM nf WHERE feed = 'M-6')
+WHERE rn = 1"""
+
+NOTICE_AUDIT_SQL = _with(_NOTICES) + """
+SELECT f.feed, f.files, f.notice_rows, f.notice_meters, c.customer_rows, c.customer_meters, j.joined_rows, j.matched_rows,
+       k.kept_rows, j.joined_rows - k.kept_rows AS removed,
+       CASE WHEN j.joined_rows > 0 THEN (j.joined_rows - k.kept_rows) * 100.0 / j.joined_rows END AS removed_pct
+FROM (SELECT feed, count(DISTINCT source_file) AS files, count(*) AS notice_rows, count(DISTINCT meter_id) AS notice_meters
+      FROM (SELECT * FROM nf UNION ALL SELECT * FROM nf WHERE false) GROUP BY feed
+      UNION ALL SELECT f2, 0, 0, 0 FROM (VALUES ('M-2'), ('M-6')) v(f2) WHERE f2 NOT IN (SELECT feed FROM nf)) f
+JOIN (SELECT 'M-2' AS feed, count(*) AS joined_rows, count(source_file) AS matched_rows FROM match_m2
+      UNION ALL SELECT 'M-6', count(*), count(source_file) FROM match_m6) j USING (feed)
+JOIN (SELECT 'M-2' AS feed, count(*) AS kept_rows FROM with_month UNION ALL SELECT 'M-6', count(*) FROM latest) k USING (feed),
+     (SELECT count(*) AS customer_rows, count(DISTINCT meter_id) AS customer_meters FROM cust) c"""
+
+NOTICE_REJECTS_SQL = _with(_NOTICES) + """
+SELECT feed, source_file, row_no, prm, date_bascule, reasons FROM (
+  SELECT CASE WHEN contains(source_file, 'M-6') THEN 'M-6' ELSE 'M-2' END AS feed, source_file, row_no, prm, date_bascule,
+         list_sort(list_filter([
+           CASE WHEN NOT coalesce(regexp_full_match(
+                  CASE WHEN regexp_full_match(trim(prm), '[0-9]+') AND length(trim(prm)) < 14 THEN lpad(trim(prm), 14, '0')
+                       ELSE trim(prm) END, '[0-9]{14}'), false) THEN 'bad_meter_id' END,
+           CASE WHEN date_bascule IS NULL OR trim(date_bascule) = '' THEN 'null_date' END,
+           CASE WHEN NOT (date_bascule IS NULL OR trim(date_bascule) = '')
+                     AND NOT coalesce(regexp_full_match(date_bascule, '[0-9]{4}-[0-9]{2}-[0-9]{2}')
+                                      AND TRY_CAST(date_bascule AS DATE) IS NOT NULL, false) THEN 'bad_date' END,
+           CASE WHEN contains(source_file, 'M-6') AND NOT regexp_matches(source_file, '[0-9]{14}\\.csv$') THEN 'no_stamp' END],
+           lambda x: x IS NOT NULL)) AS reasons
+  FROM notices
+  WHERE starts_with(source_file, 'ENEDIS_') AND ends_with(source_file, '.csv')
+    AND (contains(source_file, 'M-2') OR contains(source_file, 'M-6')))
+WHERE len(reasons) > 0"""
+
+APPROX_ACTIVE_METERS_BY_MONTH_SQL = _with(_READINGS, _NOTICES) + """
+SELECT coalesce(r.month, n.month) AS month, coalesce(r.c, 0) AS reporting_meters, coalesce(n.c, 0) AS noticed_meters
+FROM (SELECT strftime(ts, '%Y-%m') AS month, count(DISTINCT meter_id) AS c FROM readings GROUP BY 1) r
+FULL JOIN (SELECT strftime(switch_date, '%Y-%m') AS month, count(DISTINCT meter_id) AS c FROM nf
+           WHERE switch_date IS NOT NULL GROUP BY 1) n USING (month)"""
+
+# -- archives -------------------------------------------------------------------------------------------
+
+PENDING_ARCHIVES_SQL = """
+SELECT archive_name, expected_csv FROM (
+  SELECT archive_name,
+         'ENEDIS_' || regexp_replace(regexp_replace(archive_name, '\\.zip$', '.csv'), '^.*?-ENEDIS_', '') AS expected_csv
+  FROM notice_archives)
+WHERE expected_csv NOT IN (SELECT file_name FROM extracted_files)"""
