@@ -69,7 +69,8 @@ def ingest(archives: DataFrame, manifest_names: DataFrame, password: str | None
     to_open = archives.join(pending, "archive_name", "left_semi")
     ins = inspect_archives(to_open, password).withColumn("expected_csv", expected_csv("archive_name"))
     found = F.array_contains("names", F.col("expected_csv"))
-    extracted_ok = F.col("readable") | found
+    produced = F.exists("good", lambda m: m["member"] == F.col("expected_csv"))
+    extracted_ok = F.col("readable") | produced
     opened = ins.select(
         "archive_name",
         "expected_csv",
