@@ -30,26 +30,45 @@ def is_active_power(quantity: str | Column = "quantity") -> Column:
     return F.coalesce(quantity_code(quantity) == F.lit("PA"), F.lit(False))
 
 
+# Shape checks run on the raw UTF-8 bytes: every digit is mapped to "d" and the result is
+# compared with the expected shape. This is exactly the patterns above, without decoding each
+# value into a Java string for a regular-expression engine (the hot path of every curve job).
+_DIGITS = "0123456789"
+_DS = "d" * 10
+TS_SHAPE = "dddd-dd-dd dd:dd:dd"
+
+
+def digit_shape(c: Column) -> Column:
+    return F.translate(c, _DIGITS, _DS)
+
+
+def is_digits(c: Column) -> Column:
+    """Non-empty and made of ASCII digits only (``^[0-9]+$``)."""
+    return (F.length(c) > 0) & (F.translate(c, _DIGITS, "") == F.lit(""))
+
+
 def parse_ts(ts: str | Column = "ts") -> Column:
     """Naive wall-clock timestamp, or null unless the text is exactly a real ``yyyy-MM-dd HH:mm:ss``.
 
     The cast to ``timestamp_ntz`` never applies a time zone, so DST changes cannot move a value.
     """
     c = _col(ts)
-    return F.when(c.rlike(TS_PATTERN), c.try_cast("timestamp_ntz"))
+    return F.when(digit_shape(c) == F.lit(TS_SHAPE), c.try_cast("timestamp_ntz"))
 
 
 def parse_watts(value: str | Column = "value") -> Column:
     """Whole watts from digits-only text, else null."""
     c = _col(value)
-    return F.when(c.rlike(DIGITS_PATTERN), c.try_cast("bigint"))
+    return F.when(is_digits(c), c.try_cast("bigint"))
 
 
 def parse_step_min(step: str | Column = "step") -> Column:
     """Minutes of a ``PT<n>M`` step with ``n >= 1``, else null."""
     c = _col(step)
-    n = F.regexp_extract(c, STEP_PATTERN, 1).try_cast("int")
-    return F.when(c.rlike(STEP_PATTERN) & (n >= 1), n)
+    digits = F.substring(c, F.lit(3), F.length(c) - 3)
+    shape = c.startswith("PT") & c.endswith("M") & (F.length(c) >= 4) & is_digits(digits)
+    n = digits.try_cast("int")
+    return F.when(shape & (n >= 1), n)
 
 
 def is_valid_reading(
@@ -110,15 +129,15 @@ def rejection_reasons(
     v = _col(value)
     is_null = v.isNull()
     is_nan = F.upper(v) == F.lit("NAN")
-    is_negative = v.rlike(NEGATIVE_PATTERN)
-    is_digits = v.rlike(DIGITS_PATTERN)
+    is_negative = v.startswith("-") & is_digits(F.substring(v, F.lit(2), F.length(v) - 1))
+    digits_only = is_digits(v)
     reasons = F.array(
         F.when(~is_active_power(quantity), F.lit("not_active")),
         F.when(parse_ts(ts).isNull(), F.lit("bad_ts")),
         F.when(is_null, F.lit("null_value")),
         F.when(~is_null & is_nan, F.lit("nan_value")),
         F.when(~is_null & is_negative, F.lit("negative_value")),
-        F.when(~is_null & ~is_nan & ~is_negative & (~is_digits | parse_watts(v).isNull()), F.lit("bad_value")),
+        F.when(~is_null & ~is_nan & ~is_negative & (~digits_only | parse_watts(v).isNull()), F.lit("bad_value")),
         F.when(parse_step_min(step).isNull(), F.lit("bad_step")),
     )
     return F.array_sort(F.array_compact(reasons))
