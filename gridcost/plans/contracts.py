@@ -56,6 +56,12 @@ def ladder_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.ladder_scenarios(scenario_usage(spark, tables_dir)[0])
 
 
+def small_supply_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Small-supply candidates: whole powers 3-35 kVA under the three small tariffs, kept when
+    the power covers the meter's peak or equals its current contract."""
+    return S.small_supply_scenarios(scenario_usage(spark, tables_dir)[0])
+
+
 def all_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.all_scenarios(scenario_usage(spark, tables_dir)[0])
 

@@ -316,6 +316,7 @@ _SCEN_COLS = "meter_id, origin, tariff, power_kva, p_hph, p_hch, p_hpb, p_hcb, i
 ALL_SCENARIOS_SQL = _with(*_SCEN) + f"\nSELECT {_SCEN_COLS}, rank FROM scen"
 CURRENT_SCENARIOS_SQL = _with(*_SCEN) + f"\nSELECT {_SCEN_COLS} FROM scen WHERE origin = 'current'"
 LADDER_SCENARIOS_SQL = _with(*_SCEN) + f"\nSELECT {_SCEN_COLS} FROM scen WHERE origin = 'ladder'"
+SMALL_SUPPLY_SCENARIOS_SQL = _with(*_SCEN) + f"\nSELECT {_SCEN_COLS} FROM scen WHERE origin = 'small'"
 
 BAND_OVERRUN_HOURS_SQL = _with(*_SCEN, _OVERRUN) + (
     "\nSELECT *, h_hph + h_hch + h_hpb + h_hcb AS overrun_h FROM overrun"
