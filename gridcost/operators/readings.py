@@ -88,16 +88,28 @@ def reading_validation(raw: DataFrame) -> DataFrame:
     )
 
 
-def valid_rows(raw: DataFrame, start: Column | None = None, end: Column | None = None) -> DataFrame:
-    """Valid raw rows (copies kept), optionally restricted to ``start <= ts <= end``."""
+def valid_rows(raw: DataFrame, start=None, end=None) -> DataFrame:
+    """Valid raw rows (copies kept), optionally restricted to ``start <= ts <= end``.
+
+    Valid timestamps are zero-padded ``yyyy-MM-dd HH:mm:ss`` text, whose text order is time
+    order, so the bounds are also applied to the raw text column: the parquet scan receives them
+    as pushed filters and skips row groups and files outside the window.
+    """
     cond = R.is_valid_reading()
     if start is not None:
-        cond = cond & (R.parse_ts("ts") >= start)
+        cond = cond & (F.col("ts") >= F.lit(_ts_text(start, floor=True))) & (R.parse_ts("ts") >= _lit_ts(start))
     if end is not None:
-        cond = cond & (R.parse_ts("ts") <= end)
+        cond = cond & (F.col("ts") <= F.lit(_ts_text(end, floor=False))) & (R.parse_ts("ts") <= _lit_ts(end))
     return raw.where(cond)
 
 
+def _ts_text(value: dt.datetime, floor: bool) -> str:
+    """Text bound for the raw column: whole seconds, rounded outwards so no valid row is lost."""
+    if not floor and value.microsecond:
+        value = value.replace(microsecond=0) + dt.timedelta(seconds=1)
+    return value.strftime("%Y-%m-%d %H:%M:%S")
+
+
 def active_power_readings(
     raw: DataFrame,
     start: dt.datetime | None = None,
@@ -109,7 +121,7 @@ def active_power_readings(
     Copies (equal in the five raw key columns) count once. ``distinct=False`` keeps copies,
     which is only correct for order- and repeat-insensitive aggregates such as min and max.
     """
-    rows = valid_rows(raw, _lit_ts(start), _lit_ts(end)).select(*R.RAW_KEY)
+    rows = valid_rows(raw, start, end).select(*R.RAW_KEY)
     if distinct:
         rows = rows.distinct()
     watts = R.parse_watts("value")
