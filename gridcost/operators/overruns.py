@@ -11,17 +11,20 @@ from gridcost.functions.timecols import hour_start, month_first_day, year_month
 from gridcost.session import bounded_broadcast
 
 
-def monthly_overruns(enriched: DataFrame, current: DataFrame, rates: DataFrame) -> DataFrame:
-    """Overrun hours and cost per meter and month at the current band powers.
+def monthly_bins(enriched: DataFrame, window=None) -> DataFrame:
+    """Minutes per meter, month, band and whole kVA (rounded up); with ``window`` (start, end
+    columns), also whether the readings lie in it. A partial aggregate bounded by the power range."""
+    keys = ["meter_id", year_month("ts").alias("month"), "band", R.ceil_kilo("peak_va").alias("kva")]
+    if window is not None:
+        keys.append(F.col("ts").between(*window).alias("in_window"))
+    return enriched.groupBy(*keys).agg(F.sum(F.col("step_min").cast("long")).alias("minutes"))
 
-    Readings are first reduced to minutes per meter, month, band and whole kVA (rounded up),
-    a partial aggregate bounded by the power range; comparing that kVA with the band power is
-    exact for whole-kVA powers. The rate in force on the first day of each month comes from the
-    broadcast rate table (a small dimension, size-checked).
-    """
-    bins = enriched.groupBy(
-        "meter_id", year_month("ts").alias("month"), "band", R.ceil_kilo("peak_va").alias("kva")
-    ).agg(F.sum(F.col("step_min").cast("long")).alias("minutes"))
+
+def monthly_overruns(bins: DataFrame, current: DataFrame, rates: DataFrame) -> DataFrame:
+    """Overrun hours and cost per meter and month at the current band powers, from
+    :func:`monthly_bins`; comparing the rounded-up kVA with the band power is exact for
+    whole-kVA powers. The rate in force on the first day of each month comes from the broadcast
+    rate table (a small dimension, size-checked)."""
     cur = current.select("meter_id", "tariff", *[F.col(f"p_{b.lower()}") for b in BANDS])
     j = bins.join(bounded_broadcast(cur), "meter_id")
     power = F.coalesce(*[F.when(F.col("band") == b, F.col(f"p_{b.lower()}")) for b in BANDS])

@@ -9,11 +9,12 @@ the written table.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gridcost.operators import duration as D
 from gridcost.operators import profile as P
 from gridcost.operators import readings as RD
-from gridcost.session import new_run_dir
+from gridcost.session import new_run_dir, work_root
 from gridcost.sources import tables as T
 from gridcost.sources.tables import write_and_read
 
@@ -29,10 +30,16 @@ def trailing_inputs(spark: SparkSession, tables_dir: str, as_of=None):
 
 
 def trailing_state(spark: SparkSession, tables_dir: str, as_of=None, budget_h: float = D.DEFAULT_BUDGET_H):
-    """Per-meter state (profile, histograms, seeds) of the trailing year, and its inputs."""
+    """Per-meter state (profile, histograms, seeds) of the trailing year, and its inputs.
+
+    The state is checkpointed to the shared checkpoint folder: it is one compact row per meter,
+    every scenario job branches from it several times, and later stages restart from it rather
+    than from the curve when an executor is lost.
+    """
     raw, contracts, window, enriched = trailing_inputs(spark, tables_dir, as_of)
     hist = P.kva_histogram(enriched)
-    return raw, contracts, window, hist, P.meter_state(hist, budget_h)
+    work_root(spark)
+    return raw, contracts, window, hist, P.meter_state(hist, budget_h).checkpoint()
 
 
 def load_curve_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -121,7 +128,8 @@ def threshold_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
 def hours_at_or_above(spark: SparkSession, tables_dir: str, threshold_kva: int | None = None) -> DataFrame:
     _, _, _, enriched = trailing_inputs(spark, tables_dir)
     levels = P.band_levels(enriched)
-    bounds = D.threshold_bounds(P.kva_histogram(enriched))
+    bounds = D.threshold_bounds(levels.select("meter_id", F.col("peak_va").alias("min_peak_va"),
+                                              F.col("peak_va").alias("max_peak_va")))
     return D.hours_at_or_above(levels, bounds, threshold_kva)
 
 

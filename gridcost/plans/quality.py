@@ -12,7 +12,7 @@ from gridcost.operators import quality as Q
 from gridcost.operators import readings as RD
 from gridcost.operators import scenarios as S
 from gridcost.operators.readings import ntz_literal
-from gridcost.session import new_run_dir
+from gridcost.session import new_run_dir, work_root
 from gridcost.sources import tables as T
 from gridcost.sources.tables import write_and_read
 
@@ -51,11 +51,13 @@ def monthly_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     contract is usable and who have a trailing-year profile."""
     raw = T.load_curve(spark, tables_dir)
     contracts = T.contracts(spark, tables_dir)
-    enriched = RD.enriched_readings(raw, contracts)
     start, end = RD.trailing_window(raw)
-    profiled = enriched.where(F.col("ts").between(ntz_literal(start), ntz_literal(end))).select("meter_id").distinct()
+    bins = OV.monthly_bins(RD.enriched_readings(raw, contracts), (ntz_literal(start), ntz_literal(end)))
+    work_root(spark)
+    bins = bins.checkpoint()
+    profiled = bins.where("in_window").select("meter_id").distinct()
     current = S.current_contracts(contracts).join(profiled, "meter_id", "left_semi")
-    return OV.monthly_overruns(enriched, current, T.tariff_rates(spark, tables_dir))
+    return OV.monthly_overruns(bins, current, T.tariff_rates(spark, tables_dir))
 
 
 def hourly_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:
