@@ -204,13 +204,15 @@ def curve_summary(readings: DataFrame) -> DataFrame:
     return per_meter.unionByName(fleet)
 
 
-def meter_list(raw: DataFrame) -> DataFrame:
+def meter_list(raw: DataFrame, work_dir: str) -> DataFrame:
     """Distinct meters of the valid readings, with their count on every row.
 
-    The distinct meters are checkpointed (to the shared checkpoint folder) so the count and
-    the returned rows come from one scan of the curve.
+    The distinct meters are written once to ``work_dir`` so the count and the returned rows
+    come from one scan of the curve.
     """
-    meters = valid_rows(raw).select("meter_id").distinct().checkpoint()
+    from gridcost.sources.tables import write_and_read
+
+    meters = write_and_read(valid_rows(raw).select("meter_id").distinct(), work_dir)
     n = meters.count()
     return meters.withColumn("meter_count", F.lit(n).cast("long"))
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from gridcost.operators import duration as D
 from gridcost.operators import profile as P
 from gridcost.operators import readings as RD
-from gridcost.session import new_run_dir, work_root
+from gridcost.session import new_run_dir
 from gridcost.sources import tables as T
 from gridcost.sources.tables import write_and_read
 
@@ -32,14 +32,14 @@ def trailing_inputs(spark: SparkSession, tables_dir: str, as_of=None):
 def trailing_state(spark: SparkSession, tables_dir: str, as_of=None, budget_h: float = D.DEFAULT_BUDGET_H):
     """Per-meter state (profile, histograms, seeds) of the trailing year, and its inputs.
 
-    The state is checkpointed to the shared checkpoint folder: it is one compact row per meter,
-    every scenario job branches from it several times, and later stages restart from it rather
-    than from the curve when an executor is lost.
+    The state is written once as a table in the shared work folder and read back: it is one
+    compact row per meter, every scenario job branches from it several times, and later stages
+    restart from it rather than from the curve when an executor is lost.
     """
     raw, contracts, window, enriched = trailing_inputs(spark, tables_dir, as_of)
     hist = P.kva_histogram(enriched)
-    work_root(spark)
-    return raw, contracts, window, hist, P.meter_state(hist, budget_h).checkpoint()
+    state = write_and_read(P.meter_state(hist, budget_h), new_run_dir(spark, "meter_state"))
+    return raw, contracts, window, hist, state
 
 
 def load_curve_check(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -85,7 +85,7 @@ def curve_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def meter_list(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.meter_list(T.load_curve(spark, tables_dir))
+    return P.meter_list(T.load_curve(spark, tables_dir), new_run_dir(spark, "meter_list"))
 
 
 def band_totals(spark: SparkSession, tables_dir: str) -> DataFrame:

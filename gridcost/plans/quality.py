@@ -12,7 +12,7 @@ from gridcost.operators import quality as Q
 from gridcost.operators import readings as RD
 from gridcost.operators import scenarios as S
 from gridcost.operators.readings import ntz_literal
-from gridcost.session import new_run_dir, work_root
+from gridcost.session import new_run_dir
 from gridcost.sources import tables as T
 from gridcost.sources.tables import write_and_read
 
@@ -53,8 +53,7 @@ def monthly_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     contracts = T.contracts(spark, tables_dir)
     start, end = RD.trailing_window(raw)
     bins = OV.monthly_bins(RD.enriched_readings(raw, contracts), (ntz_literal(start), ntz_literal(end)))
-    work_root(spark)
-    bins = bins.checkpoint()
+    bins = write_and_read(bins, new_run_dir(spark, "monthly_bins"))
     profiled = bins.where("in_window").select("meter_id").distinct()
     current = S.current_contracts(contracts).join(profiled, "meter_id", "left_semi")
     return OV.monthly_overruns(bins, current, T.tariff_rates(spark, tables_dir))
