@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from gridcost.operators import choice as C
+from gridcost.operators import profile as P
 from gridcost.operators import pricing as PR
 from gridcost.operators import scenarios as S
 from gridcost.plans import curves as PC
@@ -14,18 +15,24 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+BANNED = ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas")
+
+
 def test_flagship_plan(spark, data_root):
     folder = os.path.join(data_root, "sf0.001")
-    _, contracts, _, _, state = PC.trailing_state(spark, folder)
-    priced = PR.price(S.scenario_usage(state, contracts), PC.T.tariff_rates(spark, folder))
-    plan = _plan(C.recommend(priced))
-    for banned in ("CartesianProduct", "BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas"):
-        assert banned not in plan, banned
-    scans = [line for line in plan.splitlines() if "FileScan parquet" in line and "load_curve" in line]
-    assert scans, plan
+    _, contracts, _, enriched = PC.trailing_inputs(spark, folder)
+    state_plan = _plan(P.meter_state(P.kva_histogram(enriched)))
+    scans = [line for line in state_plan.splitlines() if "FileScan parquet" in line and "load_curve" in line]
+    assert scans, state_plan
     for line in scans:
         schema = line.split("ReadSchema: ")[1]
         assert "received_at" not in schema and "meter_id" in schema
+        assert "GreaterThanOrEqual(ts," in line and "LessThanOrEqual(ts," in line
+    _, _, _, _, state = PC.trailing_state(spark, folder)
+    priced = PR.price(S.scenario_usage(state, contracts), PC.T.tariff_rates(spark, folder))
+    for plan in (state_plan, _plan(C.recommend(priced))):
+        for banned in BANNED:
+            assert banned not in plan, banned
 
 
 def test_level_aggregate_is_partial(spark, data_root):
