@@ -101,20 +101,20 @@ def seed_powers(state: DataFrame) -> DataFrame:
     )
 
 
-def cascaded_seed_powers(state: DataFrame, floor_kva: int = 36) -> DataFrame:
-    """Band powers forced into ``floor <= p_hph <= p_hch <= p_hpb <= p_hcb``; a band without a seed
-    takes the previous value (``greatest`` skips nulls)."""
+def cascaded_seed_columns(floor_kva: int = 36) -> dict[str, F.Column]:
+    """Band powers from the ``seed_<band>`` columns, forced into
+    ``floor <= p_hph <= p_hch <= p_hpb <= p_hcb``; a band without a seed takes the previous
+    value (``greatest`` skips nulls)."""
     p_hph = F.greatest(F.lit(floor_kva), F.col("seed_hph"))
     p_hch = F.greatest(p_hph, F.col("seed_hch"))
     p_hpb = F.greatest(p_hch, F.col("seed_hpb"))
     p_hcb = F.greatest(p_hpb, F.col("seed_hcb"))
-    return state.select(
-        "meter_id",
-        p_hph.cast("int").alias("p_hph"),
-        p_hch.cast("int").alias("p_hch"),
-        p_hpb.cast("int").alias("p_hpb"),
-        p_hcb.cast("int").alias("p_hcb"),
-    )
+    return {"p_hph": p_hph.cast("int"), "p_hch": p_hch.cast("int"), "p_hpb": p_hpb.cast("int"), "p_hcb": p_hcb.cast("int")}
+
+
+def cascaded_seed_powers(state: DataFrame, floor_kva: int = 36) -> DataFrame:
+    """Per meter: the cascaded band powers (see :func:`cascaded_seed_columns`)."""
+    return state.select("meter_id", *[c.alias(name) for name, c in cascaded_seed_columns(floor_kva).items()])
 
 
 DEFAULT_BUDGET_H = SEED_BUDGET_H

@@ -23,9 +23,6 @@ from gridcost.functions import readings as R
 from gridcost.functions.timecols import elapsed_days
 from gridcost.operators.readings import valid_rows
 
-HIST_TYPE = "array<struct<kva:int,minutes:bigint>>"
-
-
 def band_levels(enriched: DataFrame) -> DataFrame:
     """``meter_id, band, peak_va, minutes, readings, wmin, first_ts, last_ts``."""
     return enriched.groupBy("meter_id", "band", "peak_va").agg(

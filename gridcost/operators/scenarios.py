@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcost.constants import BANDS, KNOWN_TARIFFS, LARGE_FLOOR_KVA, LARGE_TARIFFS, SMALL_MAX_KVA, SMALL_TARIFFS
-from gridcost.operators.duration import cascaded_seed_powers
+from gridcost.operators.duration import cascaded_seed_columns
 from gridcost.operators.profile import minutes_above
 from gridcost.session import bounded_broadcast
 
@@ -83,8 +83,12 @@ def with_current(state: DataFrame, contracts: DataFrame, floor_kva: int = LARGE_
         F.col("power_kva").alias("cur_power_kva"),
         *[F.col(p).alias(f"cur_{p}") for p in P_COLS],
     )
-    seeds = cascaded_seed_powers(state, floor_kva).select("meter_id", *[F.col(p).alias(f"c_{p}") for p in P_COLS])
-    return state.join(seeds, "meter_id").join(bounded_broadcast(cur), "meter_id", "left")
+    return _with_seeds(state, floor_kva).join(bounded_broadcast(cur), "meter_id", "left")
+
+
+def _with_seeds(state: DataFrame, floor_kva: int) -> DataFrame:
+    """The state with its cascaded seed powers as ``c_p_*`` columns (a projection, no join)."""
+    return state.withColumns({f"c_{name}": c for name, c in cascaded_seed_columns(floor_kva).items()})
 
 
 def scenario_array(

@@ -1,9 +1,9 @@
 """Streaming extraction: archives arriving in a stream are unpacked once and their CSV lines
 parsed into notice rows.
 
-The stream unpacks each archive in a Python worker (``mapInPandas``), turns every readable
-archive into its data lines and every unreadable one into a reject, and appends both to one
-parquet file sink partitioned by ``kind``. The file sink and the checkpoint make each archive
+The stream unpacks each archive once in a Python worker (``mapInPandas``), turns every
+readable archive into its data lines and every unreadable one into a reject (one array per
+archive, exploded once), and appends both to one parquet file sink partitioned by ``kind``. The file sink and the checkpoint make each archive
 contribute exactly once, even when the query restarts.
 """
 
@@ -21,34 +21,55 @@ FIELDS = {"PRM": "prm", "DATE_BASCULE": "date_bascule", "SEGMENT": "segment", "N
 ROW_COLS = ("archive_name", "member", "line_no", *FIELDS.values())
 
 
-def archive_lines(inspected: DataFrame) -> DataFrame:
-    """Data lines of every member of readable archives, fields bound by header name."""
-    members = inspected.where("readable").select("archive_name", F.explode("good").alias("m"))
-    text = F.col("m.content").cast("string")
-    lines = members.select(
-        "archive_name",
-        F.col("m.member").alias("member"),
-        F.split(text, "\n", -1).alias("lines"),
+def _member_rows(m):
+    """Data lines of one member as structs, fields bound by the member's own header."""
+    lines = F.split(F.regexp_replace(m["content"].cast("string"), "\r", ""), "\n", -1)
+    header = F.split(F.element_at(lines, 1), ";", -1)
+    n = F.size(lines)
+    numbers = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
+
+    def row(i):
+        fields = F.split(F.element_at(lines, i + 1), ";", -1)
+
+        def bind(name):
+            idx = F.array_position(header, F.lit(name)).cast("int")
+            return F.when(idx > 0, F.try_element_at(fields, idx))
+
+        return F.struct(
+            m["member"].alias("member"),
+            i.cast("int").alias("line_no"),
+            F.element_at(lines, i + 1).alias("line"),
+            *[bind(h).alias(c) for h, c in FIELDS.items()],
+        )
+
+    return F.filter(F.transform(numbers, row), lambda r: r["line"] != "")
+
+
+def archive_outputs(inspected: DataFrame) -> DataFrame:
+    """Rows of readable archives and rejects of unreadable ones from one pass over the unpacked
+    archives: each archive becomes an array of output rows, exploded once."""
+    rows = F.flatten(F.transform("good", _member_rows))
+    as_rows = F.transform(
+        rows,
+        lambda r: F.struct(
+            F.lit("row").alias("kind"),
+            r["member"].alias("member"),
+            r["line_no"].alias("line_no"),
+            *[r[c].alias(c) for c in FIELDS.values()],
+            F.lit(None).cast("string").alias("reason"),
+        ),
     )
-    header = F.split(F.regexp_replace(F.col("lines")[0], "\r$", ""), ";", -1)
-    exploded = lines.select("archive_name", "member", header.alias("header"), F.posexplode("lines").alias("pos", "line"))
-    body = exploded.where((F.col("pos") > 0) & (F.regexp_replace("line", "\r$", "") != ""))
-    fields = F.split(F.regexp_replace("line", "\r$", ""), ";", -1)
-
-    def bind(name: str):
-        idx = F.array_position(F.col("header"), F.lit(name)).cast("int")
-        return F.when(idx > 0, F.element_at(fields, idx))
-
-    return body.select(
-        "archive_name",
-        "member",
-        F.col("pos").cast("int").alias("line_no"),
-        *[bind(h).alias(c) for h, c in FIELDS.items()],
+    reject = F.array(
+        F.struct(
+            F.lit("reject").alias("kind"),
+            F.lit(None).cast("string").alias("member"),
+            F.lit(None).cast("int").alias("line_no"),
+            *[F.lit(None).cast("string").alias(c) for c in FIELDS.values()],
+            F.col("reason").alias("reason"),
+        )
     )
-
-
-def archive_rejects(inspected: DataFrame) -> DataFrame:
-    return inspected.where(~F.col("readable")).select("archive_name", "reason")
+    out = inspected.select("archive_name", F.explode(F.when(F.col("readable"), as_rows).otherwise(reject)).alias("o"))
+    return out.select("archive_name", "o.*")
 
 
 def start_archive_stream(
@@ -67,10 +88,7 @@ def start_archive_stream(
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
-    inspected = inspect_archives(stream, password)
-    rows = archive_lines(inspected).withColumn("kind", F.lit("row")).withColumn("reason", F.lit(None).cast("string"))
-    rejects = archive_rejects(inspected).withColumn("kind", F.lit("reject"))
-    out = rows.unionByName(rejects, allowMissingColumns=True)
+    out = archive_outputs(inspect_archives(stream, password))
     writer = (
         out.writeStream.format("parquet")
         .partitionBy("kind")
