@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 
 from gridcost.constants import BANDS, PERIOD_DAYS, PERIOD_END, PERIOD_START
 from gridcost.operators.scenarios import ENERGY_COLS, OVER_COLS, P_COLS, SCENARIO_COLS
-from gridcost.session import bounded_broadcast
 
 RATE_COLS = (
     "mgmt_eur",
@@ -50,10 +49,12 @@ def _date(value) -> dt.date:
 
 
 def rates_in_force(rates: DataFrame, as_of, tariffs=None) -> DataFrame:
-    """Rate rows in force on ``as_of`` (``valid_from <= as_of < valid_to``), one per tariff.
+    """Rate rows in force on ``as_of`` (``valid_from <= as_of < valid_to``), one per tariff,
+    marked for broadcast.
 
     Raises :class:`MissingRateError` when a tariff of ``tariffs`` has none, or when any tariff
-    has several. The check aggregates the small rate table only, never the scenarios.
+    has several. The check aggregates the small rate table only, never the scenarios; it also
+    proves the result's size (one row per tariff), so it is broadcast without a further count.
     """
     day = _date(as_of)
     in_force = rates.where((F.col("valid_from") <= F.lit(day)) & (F.col("valid_to") > F.lit(day)))
@@ -65,13 +66,15 @@ def rates_in_force(rates: DataFrame, as_of, tariffs=None) -> DataFrame:
         missing = sorted(t for t in tariffs if t not in counts)
         if missing:
             raise MissingRateError(f"no rate row in force on {day} for: {', '.join(missing)}")
-    return in_force
+    if len(counts) > MAX_RATE_ROWS:
+        raise MissingRateError(f"{len(counts)} tariffs in force; the rate table is not a small dimension")
+    return F.broadcast(in_force)
 
 
 def scenario_rates(scenarios: DataFrame, rates: DataFrame, period_start=PERIOD_START, tariffs=None) -> DataFrame:
     """Each scenario (``meter_id, rank, tariff``) with its in-force rate row, rates as double."""
     rf = rates_in_force(rates, period_start, tariffs)
-    joined = scenarios.select("meter_id", "rank", "tariff").join(bounded_broadcast(rf, MAX_RATE_ROWS), "tariff")
+    joined = scenarios.select("meter_id", "rank", "tariff").join(rf, "tariff")
     return joined.select("meter_id", "rank", "tariff", *[F.col(c).cast("double").alias(c) for c in RATE_COLS])
 
 
@@ -109,7 +112,7 @@ def price(
     """Priced scenarios: scenario columns, ``rank``, period, energy roll-ups, overrun hours and
     the fixed, energy, overrun, variable and total amounts (double)."""
     rf = rates_in_force(rates, period_start, tariffs).select("tariff", *RATE_COLS)
-    j = usage.join(bounded_broadcast(rf, MAX_RATE_ROWS), "tariff")
+    j = usage.join(rf, "tariff")
     fixed = fixed_amount(days)
     energy = energy_amount()
     over = overrun_amount()

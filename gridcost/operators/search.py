@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from gridcost.constants import BANDS, LARGE_FLOOR_KVA, LARGE_TARIFFS, PERIOD_DAYS, PERIOD_START
 from gridcost.operators.pricing import RATE_COLS, rates_in_force
 from gridcost.operators.scenarios import P_COLS, with_current
-from gridcost.session import bounded_broadcast
 
 # The per-row helpers below run in Python workers; ship this module's code with the job so
 # executors need no installed copy of the package.
@@ -127,5 +126,5 @@ def local_search_powers(
         *[f"hist_{b.lower()}" for b in BANDS],
         F.explode(F.array(*[F.lit(t) for t in LARGE_TARIFFS])).alias("tariff"),
     )
-    rows = base.join(bounded_broadcast(rf, 10_000), "tariff")
+    rows = base.join(rf, "tariff")
     return rows.mapInPandas(_search_batches(floor_kva, days), OUT_SCHEMA)
