@@ -42,10 +42,13 @@ def trailing_state(spark: SparkSession, tables_dir: str, as_of=None, budget_h: f
     return raw, contracts, window, hist, state
 
 
-def load_curve_check(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Audit row of the curve input; raises when columns are missing or no ``PA`` row exists."""
+def load_curve_check(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Audit row of the curve input, written to ``out_dir`` (default: a fresh run folder) as the
+    record of the check; raises afterwards when columns are missing or no ``PA`` row exists."""
     raw = T.load_curve(spark, tables_dir)
-    audit = RD.require_load_curve(raw)
+    audit = write_and_read(RD.load_curve_check(raw), out_dir or new_run_dir(spark, "load_curve_check"))
+    if not audit.first()["passed"]:
+        RD.require_load_curve(raw)
     return audit
 
 
