@@ -32,9 +32,9 @@ from gridcost.sources.tables import write_and_read
 from gridcost.operators.readings import ntz_literal
 
 
-def scenario_inputs(spark: SparkSession, tables_dir: str, as_of=None):
+def scenario_inputs(spark: SparkSession, tables_dir: str, as_of=None, clean: DataFrame | None = None):
     """``(state, contracts, rates, window)`` for scenario work over the trailing year."""
-    _, contracts, window, _, state = trailing_state(spark, tables_dir, as_of)
+    _, contracts, window, _, state = trailing_state(spark, tables_dir, as_of, clean=clean)
     return state, contracts, T.tariff_rates(spark, tables_dir), window
 
 
@@ -91,6 +91,7 @@ def multiband_contract_study(
     out_dir: str | None = None,
     as_of=None,
     exclude_current: bool = False,
+    clean: DataFrame | None = None,
 ) -> DataFrame:
     """Whole fleet job: raw curves, contracts and rates to each meter's cheapest band powers
     and tariff, with the saving against its current contract.
@@ -100,18 +101,24 @@ def multiband_contract_study(
     ``priced_scenarios`` and ``recommendations``; returns the recommendations table.
     Fails before any pricing when the curve lacks required columns or ``PA`` rows, or when a
     tariff has no rate in force.
+
+    With ``clean`` (the readings table kept by the curve ingestion stream, which already holds
+    each valid reading once and quarantined the rest) the raw curve is not read at all: no
+    audit pass, no quarantine pass and no de-duplication shuffle.
     """
     out = out_dir or new_run_dir(spark, "multiband_contract_study")
-    raw = T.load_curve(spark, tables_dir)
     contracts = T.contracts(spark, tables_dir)
     rates = T.tariff_rates(spark, tables_dir)
-    audit = RD.audit_curve(raw)
     PR.rates_in_force(rates, PERIOD_START, KNOWN_TARIFFS)
-    RD.reading_validation(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
+    state_as_of = as_of
+    if clean is None:
+        raw = T.load_curve(spark, tables_dir)
+        audit = RD.audit_curve(raw)
+        RD.reading_validation(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
+        state_as_of = as_of if as_of is not None else audit["latest_ts"]
     bad_schedules = K.contract_validation(contracts).where(F.array_contains("reasons", "bad_schedule"))
     bad_schedules.write.mode("errorifexists").parquet(f"{out}/schedule_rejects")
-    state_as_of = as_of if as_of is not None else audit["latest_ts"]
-    state, _, _, _ = scenario_inputs(spark, tables_dir, state_as_of)
+    state, _, _, _ = scenario_inputs(spark, tables_dir, state_as_of, clean)
     priced_df = write_and_read(
         PR.price(S.scenario_usage(state, contracts), rates, tariffs=KNOWN_TARIFFS), f"{out}/priced_scenarios"
     )

@@ -19,24 +19,43 @@ from gridcost.sources import tables as T
 from gridcost.sources.tables import write_and_read
 
 
-def trailing_inputs(spark: SparkSession, tables_dir: str, as_of=None):
-    """``(raw, contracts, (start, end), trailing enriched readings)`` of a tables folder."""
+def trailing_inputs(spark: SparkSession, tables_dir: str, as_of=None, clean: DataFrame | None = None):
+    """``(raw, contracts, (start, end), trailing enriched readings)`` of a tables folder.
+
+    ``clean`` - readings already validated and de-duplicated (for example the table kept by the
+    curve ingestion stream: ``meter_id, ts, watts, step_min, kwh, peak_va``) - replaces the raw
+    curve; the job then needs no de-duplication shuffle.
+    """
     raw = T.load_curve(spark, tables_dir)
     contracts = T.contracts(spark, tables_dir)
+    if clean is not None:
+        readings = clean.select("meter_id", "ts", "watts", "step_min", "kwh", "peak_va")
+        end = as_of if as_of is not None else readings.agg(F.max("ts").alias("m")).first()["m"]
+        if end is None:
+            return raw, contracts, (None, None), RD.enrich(readings, contracts).limit(0)
+        start, end = RD.trailing_window(raw, end)
+        window = readings.where(F.col("ts").between(RD.ntz_literal(start), RD.ntz_literal(end)))
+        return raw, contracts, (start, end), RD.enrich(window, contracts)
     start, end = RD.trailing_window(raw, as_of)
     if end is None:
         return raw, contracts, (None, None), RD.enriched_readings(raw, contracts).limit(0)
     return raw, contracts, (start, end), RD.enriched_readings(raw, contracts, start, end)
 
 
-def trailing_state(spark: SparkSession, tables_dir: str, as_of=None, budget_h: float = D.DEFAULT_BUDGET_H):
+def trailing_state(
+    spark: SparkSession,
+    tables_dir: str,
+    as_of=None,
+    budget_h: float = D.DEFAULT_BUDGET_H,
+    clean: DataFrame | None = None,
+):
     """Per-meter state (profile, histograms, seeds) of the trailing year, and its inputs.
 
     The state is written once as a table in the shared work folder and read back: it is one
     compact row per meter, every scenario job branches from it several times, and later stages
     restart from it rather than from the curve when an executor is lost.
     """
-    raw, contracts, window, enriched = trailing_inputs(spark, tables_dir, as_of)
+    raw, contracts, window, enriched = trailing_inputs(spark, tables_dir, as_of, clean)
     hist = P.kva_histogram(enriched)
     state = write_and_read(P.meter_state(hist, budget_h), new_run_dir(spark, "meter_state"))
     return raw, contracts, window, hist, state

@@ -100,3 +100,19 @@ def test_latest_notice_ignores_arrival_order(spark, tmp_path):
     run()
     rows = SR.read_target(spark, f"{base}/t").collect()
     assert [(r["meter_id"], r["source_file"]) for r in rows] == [("01000000000001", newer)]
+
+
+def test_flagship_from_clean_table_equals_flagship_from_raw(spark, data_root, tmp_path):
+    import os
+
+    from gridcost.plans import contracts as PK
+    from gridcost.sources import tables as T
+
+    folder = os.path.join(data_root, "sf0.001")
+    base = str(tmp_path)
+    T.load_curve(spark, folder).coalesce(1).write.parquet(f"{base}/landing/all")
+    _run(spark, base)
+    clean = SC.clean_readings(spark, f"{base}/out")
+    from_clean = PK.multiband_contract_study(spark, folder, clean=clean).collect()
+    from_raw = PK.multiband_contract_study(spark, folder).collect()
+    assert sorted(from_clean) == sorted(from_raw) and from_raw
