@@ -22,11 +22,13 @@ def fleet_hourly_load(readings: DataFrame) -> DataFrame:
     return agg.select("hour_start", F.col("meters").cast("long"), "fleet_kw")
 
 
-def approx_power_quantiles(readings: DataFrame, accuracy: int = 10_000) -> DataFrame:
+def approx_power_quantiles(readings: DataFrame, accuracy: int = 1_000) -> DataFrame:
     """Median, 95th and 99th percentile of watts per meter from a mergeable quantile sketch.
 
-    ``percentile_approx`` with ``accuracy`` A has a rank error of at most ``n / A``; the sketch
-    is built per task and merged, so a meter with a large share of the rows is not a hot spot.
+    ``percentile_approx`` with ``accuracy`` A has a rank error of at most ``n / A``: 1,000 keeps
+    it ten times inside a 1% bound while each per-meter sketch stays small in the aggregation
+    buffers. The sketch is built per task and merged, so a meter with a large share of the rows
+    is not a hot spot.
     """
     agg = readings.groupBy("meter_id").agg(
         F.count(F.lit(1)).alias("readings"),
