@@ -5,18 +5,16 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from gridcost.functions.schedule import parse_offpeak
 from gridcost.operators import choice as C
 from gridcost.operators import duration as D
-from gridcost.operators import profile as P
 from gridcost.operators import readings as RD
 from gridcost.operators import scenarios as S
 from gridcost.operators import single_power as SP
 from gridcost.operators.pricing import MissingRateError, price, rates_in_force
 from gridcost.plans import curves as PC
-from tests.tables import CONTRACTS_SCHEMA, LOAD_CURVE_SCHEMA, TEST_RATES, rate_rows, reading, write_tables
+from tests.tables import TEST_RATES, rate_rows, reading, write_tables
 
 
 def _slots(spark, text):
