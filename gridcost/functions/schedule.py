@@ -63,6 +63,32 @@ def is_offpeak(tod: Column, slots: Column) -> Column:
     return F.coalesce(F.exists(slots, in_slot), F.lit(False))
 
 
+UNROLLED_SLOTS = 4
+
+
+def slot_bounds(slots: Column, k: int = UNROLLED_SLOTS) -> list[tuple[Column, Column]]:
+    """``(start_s, end_s)`` of the first ``k`` slots as plain columns (null when absent)."""
+    return [(F.get(slots, i)["start_s"], F.get(slots, i)["end_s"]) for i in range(k)]
+
+
+def is_offpeak_unrolled(tod: Column, bounds: list[tuple[Column, Column]], n_slots: Column, slots: Column) -> Column:
+    """:func:`is_offpeak` for slots given as columns: plain comparisons inside generated code.
+
+    Schedules with more slots than ``bounds`` fall back to the array test. Computing the bounds
+    once per meter and comparing per reading avoids evaluating a higher-order function (which
+    Spark interprets row by row) for every reading.
+    """
+
+    def in_slot(start: Column, end: Column) -> Column:
+        hit = F.when(start < end, (tod >= start) & (tod <= end)).otherwise((tod >= start) | (tod <= end))
+        return F.coalesce(hit, F.lit(False))
+
+    unrolled = F.lit(False)
+    for start, end in bounds:
+        unrolled = unrolled | in_slot(start, end)
+    return F.when(n_slots <= len(bounds), unrolled).otherwise(is_offpeak(tod, slots))
+
+
 def season(ts: str | Column = "ts") -> Column:
     """``H`` (winter, November to March) or ``B`` (low season)."""
     c = F.col(ts) if isinstance(ts, str) else ts

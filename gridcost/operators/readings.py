@@ -15,7 +15,14 @@ from pyspark.sql import functions as F
 
 from gridcost.constants import DEFAULT_OFFPEAK, TRAILING_DAYS
 from gridcost.functions import readings as R
-from gridcost.functions.schedule import band, default_slots, parse_offpeak, period, season
+from gridcost.functions.schedule import (
+    default_slots,
+    is_offpeak_unrolled,
+    parse_offpeak,
+    seconds_of_day,
+    season,
+    slot_bounds,
+)
 from gridcost.session import bounded_broadcast
 
 
@@ -168,9 +175,17 @@ def offpeak_slots(contracts: DataFrame, default: str = DEFAULT_OFFPEAK) -> DataF
 
 
 def meter_schedules(contracts: DataFrame, default: str = DEFAULT_OFFPEAK) -> DataFrame:
-    """One row per contract meter: ``meter_id, slots, schedule_ok`` (small; one row a meter)."""
+    """One row per contract meter: ``meter_id, slots, schedule_ok``, the slot count and the first
+    slots as plain ``slot<i>_start`` / ``slot<i>_end`` columns (small; one row a meter)."""
     s = offpeak_slots(contracts, default)
-    return s.select("meter_id", "slots", F.col("valid").alias("schedule_ok"))
+    bounds = slot_bounds(F.col("slots"))
+    return s.select(
+        "meter_id",
+        "slots",
+        F.col("valid").alias("schedule_ok"),
+        F.size("slots").alias("n_slots"),
+        *[c for i, (a, b) in enumerate(bounds) for c in (a.alias(f"slot{i}_start"), b.alias(f"slot{i}_end"))],
+    )
 
 
 def enrich(readings: DataFrame, contracts: DataFrame, default: str = DEFAULT_OFFPEAK) -> DataFrame:
@@ -178,16 +193,27 @@ def enrich(readings: DataFrame, contracts: DataFrame, default: str = DEFAULT_OFF
 
     Meters without a contract use ``default``; meters whose schedule cannot be parsed are
     dropped. The per-meter schedule table is broadcast only after its size is checked;
-    above the bound the join is a shuffle join whose hot keys AQE splits.
+    above the bound the join is a shuffle join whose hot keys AQE splits. Each reading is
+    tested against its meter's slots with plain comparisons (see ``is_offpeak_unrolled``).
     """
     schedules = bounded_broadcast(meter_schedules(contracts, default))
     joined = readings.join(schedules, "meter_id", "left").where(F.coalesce(F.col("schedule_ok"), F.lit(True)))
-    slots = F.coalesce(F.col("slots"), default_slots(default))
+    has_contract = F.col("schedule_ok").isNotNull()
+    fallback = default_slots(default)
+    fallback_bounds = slot_bounds(fallback)
+    bounds = [
+        (F.when(has_contract, F.col(f"slot{i}_start")).otherwise(a), F.when(has_contract, F.col(f"slot{i}_end")).otherwise(b))
+        for i, (a, b) in enumerate(fallback_bounds)
+    ]
+    n_slots = F.when(has_contract, F.col("n_slots")).otherwise(F.size(fallback))
+    slots = F.when(has_contract, F.col("slots")).otherwise(fallback)
+    offpeak = is_offpeak_unrolled(seconds_of_day("ts"), bounds, n_slots, slots)
+    per = F.when(offpeak, F.lit("HC")).otherwise(F.lit("HP"))
     return joined.select(
         *[c for c in readings.columns],
         season("ts").alias("season"),
-        period("ts", slots).alias("period"),
-        band("ts", slots).alias("band"),
+        per.alias("period"),
+        F.concat(per, season("ts")).alias("band"),
     )
 
 

@@ -207,3 +207,17 @@ def test_load_curve_check_stops_without_active_power(spark, tmp_path):
     assert RD.load_curve_check(missing).first()["required_ok"] is False
     with pytest.raises(RD.LoadCurveCheckError, match="quantity"):
         RD.require_load_curve(missing)
+
+
+def test_schedules_with_many_slots_use_the_array_test(spark, tmp_path):
+    many = "01h00-01h10;02h00-02h10;03h00-03h10;04h00-04h10;05h00-05h10;23h50-00h05"
+    rows = [
+        reading("00000000000001", "2024-05-02 05:05:00", 1000),
+        reading("00000000000001", "2024-05-02 05:20:00", 1000),
+        reading("00000000000001", "2024-05-02 00:03:00", 1000),
+        reading("00000000000001", "2024-05-02 02:10:00", 1000),
+    ]
+    contracts = [("00000000000001", "BTINFCU4", 9, None, None, None, None, many, dt.datetime(2024, 1, 1))]
+    folder = write_tables(spark, str(tmp_path), load_curve=rows, contracts=contracts)
+    got = {r["ts"].strftime("%H:%M"): r["period"] for r in PC.enriched_readings(spark, folder).collect()}
+    assert got == {"05:05": "HC", "05:20": "HP", "00:03": "HC", "02:10": "HC"}
