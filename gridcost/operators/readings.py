@@ -86,12 +86,13 @@ def audit_curve(raw: DataFrame):
 
 
 def reading_validation(raw: DataFrame) -> DataFrame:
-    """Every raw row that is not a valid reading, copies included, with its sorted reasons."""
-    reasons = R.rejection_reasons()
-    return (
-        raw.select("meter_id", "ts", "quantity", "value", "step", "received_at")
-        .withColumn("reasons", reasons)
-        .where(F.size("reasons") > 0)
+    """Every raw row that is not a valid reading, copies included, with its sorted reasons.
+
+    A row has no reason exactly when it is valid, so the reasons array is only built for the
+    rejected rows (a few percent), not for every row of the curve.
+    """
+    return raw.where(~R.is_valid_reading()).select(
+        "meter_id", "ts", "quantity", "value", "step", "received_at", R.rejection_reasons().alias("reasons")
     )
 
 
