@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 from gridcost.constants import DEFAULT_OFFPEAK, TRAILING_DAYS
 from gridcost.functions import readings as R
 from gridcost.functions.schedule import (
-    default_slots,
+    SLOT_TYPE,
+    UNROLLED_SLOTS,
     is_offpeak_unrolled,
     parse_offpeak,
     seconds_of_day,
@@ -189,33 +190,47 @@ def meter_schedules(contracts: DataFrame, default: str = DEFAULT_OFFPEAK) -> Dat
     )
 
 
+def default_slot_bounds(spark, default: str = DEFAULT_OFFPEAK) -> list[tuple[int, int]]:
+    """The slots of the default schedule as ``(start_s, end_s)`` integers, parsed once by Spark
+    with the same expression as every contract's schedule."""
+    row = spark.range(1).select(parse_offpeak(F.lit(default)).alias("p")).first()["p"]
+    if not row["valid"]:
+        raise ValueError(f"default off-peak schedule cannot be parsed: {default!r}")
+    return [(slot["start_s"], slot["end_s"]) for slot in row["slots"]]
+
+
 def enrich(readings: DataFrame, contracts: DataFrame, default: str = DEFAULT_OFFPEAK) -> DataFrame:
     """Add ``season``, ``period`` and ``band`` using each meter's schedule.
 
     Meters without a contract use ``default``; meters whose schedule cannot be parsed are
     dropped. The per-meter schedule table is broadcast only after its size is checked;
     above the bound the join is a shuffle join whose hot keys AQE splits. Each reading is
-    tested against its meter's slots with plain comparisons (see ``is_offpeak_unrolled``).
+    tested against its meter's slots with plain comparisons (see ``is_offpeak_unrolled``),
+    computed once per reading in its own projection.
     """
     schedules = bounded_broadcast(meter_schedules(contracts, default))
     joined = readings.join(schedules, "meter_id", "left").where(F.coalesce(F.col("schedule_ok"), F.lit(True)))
+    fallback = default_slot_bounds(readings.sparkSession, default)
     has_contract = F.col("schedule_ok").isNotNull()
-    fallback = default_slots(default)
-    fallback_bounds = slot_bounds(fallback)
-    bounds = [
-        (F.when(has_contract, F.col(f"slot{i}_start")).otherwise(a), F.when(has_contract, F.col(f"slot{i}_end")).otherwise(b))
-        for i, (a, b) in enumerate(fallback_bounds)
-    ]
-    n_slots = F.when(has_contract, F.col("n_slots")).otherwise(F.size(fallback))
-    slots = F.when(has_contract, F.col("slots")).otherwise(fallback)
-    offpeak = is_offpeak_unrolled(seconds_of_day("ts"), bounds, n_slots, slots)
-    per = F.when(offpeak, F.lit("HC")).otherwise(F.lit("HP"))
-    return joined.select(
-        *[c for c in readings.columns],
+    bounds = []
+    for i in range(UNROLLED_SLOTS):
+        d_start, d_end = fallback[i] if i < len(fallback) else (None, None)
+        bounds.append(
+            (
+                F.when(has_contract, F.col(f"slot{i}_start")).otherwise(F.lit(d_start).cast("int")),
+                F.when(has_contract, F.col(f"slot{i}_end")).otherwise(F.lit(d_end).cast("int")),
+            )
+        )
+    fallback_array = F.array(*[F.struct(F.lit(a).alias("start_s"), F.lit(b).alias("end_s")) for a, b in fallback])
+    n_slots = F.coalesce(F.col("n_slots"), F.lit(len(fallback)))
+    slots = F.coalesce(F.col("slots"), fallback_array.cast(SLOT_TYPE))
+    flagged = joined.select(
+        *readings.columns,
+        is_offpeak_unrolled(seconds_of_day("ts"), bounds, n_slots, slots).alias("_offpeak"),
         season("ts").alias("season"),
-        per.alias("period"),
-        F.concat(per, season("ts")).alias("band"),
     )
+    per = F.when(F.col("_offpeak"), F.lit("HC")).otherwise(F.lit("HP"))
+    return flagged.select(*readings.columns, "season", per.alias("period"), F.concat(per, F.col("season")).alias("band"))
 
 
 def enriched_readings(raw: DataFrame, contracts: DataFrame, start=None, end=None) -> DataFrame:
