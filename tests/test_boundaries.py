@@ -221,3 +221,19 @@ def test_schedules_with_many_slots_use_the_array_test(spark, tmp_path):
     folder = write_tables(spark, str(tmp_path), load_curve=rows, contracts=contracts)
     got = {r["ts"].strftime("%H:%M"): r["period"] for r in PC.enriched_readings(spark, folder).collect()}
     assert got == {"05:05": "HC", "05:20": "HP", "00:03": "HC", "02:10": "HC"}
+
+
+def test_results_do_not_depend_on_session_time_zone(spark, data_root):
+    import os
+
+    from gridcost.plans import quality as PQ
+
+    folder = os.path.join(data_root, "sf0.001")
+    jobs = (PC.meter_profile, PQ.reading_gaps, PQ.hourly_overruns, PQ.fleet_hourly_load, PQ.monthly_overruns)
+    utc = [sorted(job(spark, folder).collect()) for job in jobs]
+    spark.conf.set("spark.sql.session.timeZone", "Europe/Paris")
+    try:
+        paris = [sorted(job(spark, folder).collect()) for job in jobs]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == paris
