@@ -42,3 +42,21 @@ def test_level_aggregate_is_partial(spark, data_root):
 
     plan = _plan(kva_histogram(enriched))
     assert plan.count("HashAggregate") >= 2 or "partial" in plan.lower()
+
+
+def test_per_meter_choices_are_aggregates_not_windows(spark, data_root):
+    from gridcost.operators import notices as N
+
+    folder = os.path.join(data_root, "sf0.001")
+    files = N.notice_files(PC.T.notices(spark, folder))
+    customers = N.customer_base_load(PC.T.customer_base(spark, folder))
+    matched = N.customer_notice_match(customers, N.feed(files, "M-6"))
+    match_plan = _plan(matched)
+    assert "LeftOuter" not in match_plan and "LeftAnti" in match_plan
+    latest_plan = _plan(N.latest_notice(matched))
+    assert "Window" not in latest_plan
+    assert "HashAggregate" in latest_plan
+    _, contracts, _, _, state = PC.trailing_state(spark, folder)
+    priced = PR.price(S.scenario_usage(state, contracts), PC.T.tariff_rates(spark, folder))
+    assert "Window" not in _plan(C.recommend(priced))
+    assert "Window" not in _plan(S.scenario_usage(state, contracts))
