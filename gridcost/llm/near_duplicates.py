@@ -37,7 +37,7 @@ PERCENT = 75
 # Bands up to this size file one-deletion neighbourhoods.
 SMALL = 64
 # Documents sampled to tell frequent shingles; the table has a bit for each hash slot.
-SAMPLE_DOCS = 20_000
+SAMPLE_DOCS = 10_000
 SLOTS = 1 << 23
 
 _U = np.uint64
@@ -217,14 +217,15 @@ def _frequent(docs: DataFrame, words: int) -> np.ndarray:
     total = docs.count()
     sample = docs.sample(min(1.0, SAMPLE_DOCS / max(total, 1)), seed=7)
 
-    def slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (c for b in batches for c in chunks(b)):
-            slot, many = np.unique((shingle_sets(batch, words)[0] >> _U(41)).astype(np.int32), return_counts=True)
-            yield pa.record_batch([slot, many], names=["slot", "many"])
+            shingle, many = np.unique(shingle_sets(batch, words)[0], return_counts=True)
+            yield pa.record_batch([shingle.view(np.int64), many], names=["shingle", "many"])
 
-    often = sample.mapInArrow(slots, "slot int, many long").groupBy("slot").agg(F.sum("many").alias("n")).where("n > 2")
+    often = sample.mapInArrow(held, "shingle long, many long").groupBy("shingle").agg(F.sum("many").alias("n"))
+    slots = often.where("n > 2").select(F.shiftrightunsigned("shingle", 41).cast("int").alias("slot")).distinct()
     bits = np.zeros(SLOTS, np.uint8)
-    bits[often.select("slot").toPandas()["slot"].to_numpy(np.int64)] = 1
+    bits[slots.toPandas()["slot"].to_numpy(np.int64)] = 1
     return np.packbits(bits)
 
 
