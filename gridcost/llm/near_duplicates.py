@@ -14,8 +14,9 @@ small sets, whose segments are few, file them. Frequencies come from a bounded s
 costs alone.
 
 Sets that met under a key are compared exactly. To spare the square of large groups, each set is
-first compared with the one set it meets most often; afterwards only pairs that are still in
-different classes are left to compare. Pairs in one class need no more proof.
+first compared with the one set it meets most often. Where sets that met are in different classes
+after that, those outside the group's main class are compared with all of the group, in tiles of
+bounded size: every set travels once for each tile that it is compared with, not for each partner.
 """
 
 from __future__ import annotations
@@ -28,7 +29,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gridcost.llm.components import connected_components
-from gridcost.llm.packed_keys import MAX_OWNERS, PART_PAIRS, SCHEMA, pack, unpack
+from gridcost.llm.packed_keys import PART_PAIRS, SCHEMA, pack, unpack
+from gridcost.llm.sized_joins import beside_texts
 from gridcost.llm.text_arrays import chunks, mixed, span_keys, texts_of, windows_of, words_of
 from gridcost.session import new_run_dir
 
@@ -39,6 +41,8 @@ SMALL = 64
 # Documents sampled to tell frequent shingles; the table has a bit for each hash slot.
 SAMPLE_DOCS = 10_000
 SLOTS = 1 << 23
+# Sets on either side of a tile.
+TILE = 256
 
 _U = np.uint64
 
@@ -163,9 +167,7 @@ def _filed(batches: Iterator[pa.RecordBatch], words: int, percent: int, parts: i
             keys.append(_keys(shingle, own, b, bands, frequent, needed))
             owners.append(ids | 1)
         for (key, owner), who in zip(keys, owners, strict=True):
-            for a in range(0, len(who), MAX_OWNERS):
-                some = (owner >= a) & (owner < a + MAX_OWNERS)
-                yield from pack(key[some], owner[some] - a, who[a : a + MAX_OWNERS], parts)
+            yield from pack(key, owner, who, parts)
 
 
 def _meetings(rows: pa.Table) -> pa.Table:
@@ -193,23 +195,52 @@ def _meetings(rows: pa.Table) -> pa.Table:
     )
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets whose shared shingles reach ``percent`` of their union."""
-    left = shingles.select(F.col("set").alias("a"), F.col("shingles").alias("x"))
-    right = shingles.select(F.col("set").alias("b"), F.col("shingles").alias("y"))
-
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            same = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
-                both = np.concatenate([x, y])
-                both.sort()
-                shared = int((both[1:] == both[:-1]).sum())
-                same.append(100 * shared >= percent * (len(both) - shared))
-            yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
-
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long")
+def _alike(shared, a, b, percent: int):
+    """Whether sets of ``a`` and ``b`` shingles with ``shared`` in common are linked."""
+    return 100 * shared >= percent * (a + b - shared)
+
+
+def _with_heads(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
+    """The pairs (set, head) whose shingles x and y are similar."""
+    for batch in batches:
+        same = []
+        for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
+            x, y = np.frombuffer(x.as_buffer(), _U), np.frombuffer(y.as_buffer(), _U)
+            both = np.concatenate([x, y])
+            both.sort()
+            same.append(_alike(int((both[1:] == both[:-1]).sum()), len(x), len(y), percent))
+        yield pa.record_batch([batch.column("set"), batch.column("head")], names=["a", "b"]).filter(pa.array(same, pa.bool_()))
+
+
+def _tile(rows: pa.Table, percent: int) -> pa.Table:
+    """Links between the outer sets of a tile and its others, one to each class they reach."""
+    outer = rows.column("outer").to_numpy()
+    sets, classes = rows.column("set").to_numpy(), rows.column("component").to_numpy()
+    parts = [np.frombuffer(x.as_buffer(), _U) for x in rows.column("shingles")]
+    size = np.array([len(x) for x in parts])
+    owner = np.repeat(np.arange(len(parts)), size)
+    _, column, many = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
+    common = many[column] > 1
+    column, owner = np.unique(column[common], return_inverse=True)[1], owner[common]
+    shared = np.zeros((outer.sum(), (~outer).sum()), np.float32)
+    place = np.where(outer, np.cumsum(outer), np.cumsum(~outer)) - 1
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    width = 8192
+    for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
+        a, b = np.searchsorted(column, [first, first + width])
+        sides = []
+        for side in (outer, ~outer):
+            own = side[owner[a:b]]
+            cells = np.zeros((side.sum(), width), np.float32)
+            cells[place[owner[a:b][own]], column[a:b][own] - first] = 1
+            sides.append(cells)
+        shared += sides[0] @ sides[1].T
+    left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
+    linked = _alike(shared.astype(np.int64), size[left][:, None], size[right][None, :], percent)
+    x, y = np.nonzero(linked & (classes[left][:, None] != classes[right][None, :]))
+    _, once = np.unique(np.column_stack([x, classes[right][y]]), axis=0, return_index=True)
+    return pa.table({"a": sets[left][x[once]], "b": sets[right][y[once]]})
 
 
 def _frequent(docs: DataFrame, words: int) -> np.ndarray:
@@ -259,39 +290,55 @@ def near_duplicate_classes(
     met.distinct().write.parquet(f"{place}/met")
     met = spark.read.parquet(f"{place}/met")
 
-    # Shingles of one document for each set that met another.
-    holders = sets_of.join(met.select("set").distinct(), "set", "left_semi").groupBy("set").agg(F.min("doc").alias("doc"))
+    # Each set is first compared with the one that it meets most often among the smallest of each
+    # meeting. Shingles are taken from one document of each set that met another.
+    heads = met.groupBy("meeting").agg(F.min(F.when(~F.col("asks"), F.col("set"))).alias("head"))
+    most = met.join(heads, "meeting").groupBy("set", "head").count()
+    own = F.col("set") == F.col("head")
+    most = most.groupBy("set").agg(F.max_by("head", F.struct(~own, "count", "head")).alias("head"))
+    holders = sets_of.join(most, "set").groupBy("set", "head").agg(F.min("doc").alias("doc"))
+    holders.write.parquet(f"{place}/holders")
 
     def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in (c for b in batches for c in chunks(b)):
             shingle, first = shingle_sets(batch, words)
             parts = [shingle[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
-            yield pa.record_batch([batch.column("set"), pa.array(parts, pa.binary())], names=["set", "shingles"])
+            yield pa.record_batch([*batch.select(["set", "head"]).columns, pa.array(parts, pa.binary())], names=["set", "head", "x"])
 
-    held = rows.join(holders.hint("shuffle_hash"), "doc").select("set", "text")
-    held.mapInArrow(contents, "set long, shingles binary").write.parquet(f"{place}/shingles")
+    held = rows.join(beside_texts(spark.read.parquet(f"{place}/holders")), "doc").select("set", "head", "text")
+    held.mapInArrow(contents, "set long, head long, x binary").write.parquet(f"{place}/shingles")
     shingles = spark.read.parquet(f"{place}/shingles")
-
-    # First each set against the one that it meets most often among the smallest of each meeting.
-    heads = met.groupBy("meeting").agg(F.min(F.when(~F.col("asks"), F.col("set"))).alias("head"))
-    most = met.join(heads, "meeting").where("set <> head").groupBy("set", "head").count()
-    most = most.groupBy("set").agg(F.max_by("head", F.struct("count", "head")).alias("b")).withColumnRenamed("set", "a")
-    _similar(most, shingles, percent).write.parquet(f"{place}/links-0")
+    leading = shingles.select("head").distinct().withColumnRenamed("head", "set")
+    leading = shingles.join(leading, "set", "left_semi").select(F.col("set").alias("head"), F.col("x").alias("y"))
+    pairs = shingles.where("set <> head").join(leading, "head")
+    pairs.mapInArrow(lambda it: _with_heads(it, percent), "a long, b long").write.parquet(f"{place}/links-0")
     classes = connected_components(spark.read.parquet(f"{place}/links-0"))
 
-    # Then the pairs that met and are still apart. One of such a pair is outside the meeting's main
-    # class, so joining those few with all keeps clear of the square of a large class.
+    # What met and is still apart: groups of sets that mixed meetings connect.
     now = met.join(classes.withColumnRenamed("node", "set"), "set", "left")
-    now = now.withColumn("component", F.coalesce("component", "set"))
-    counts = now.groupBy("meeting", "component").count()
-    main = counts.groupBy("meeting").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("classes")
+    now = now.select("meeting", "set", F.coalesce("component", "set").alias("component"))
+    spread = now.groupBy("meeting").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("set").alias("b"))
+    apart = now.join(spread.where("lo <> hi"), "meeting").select(F.col("set").alias("a"), "b", "component").distinct()
+    apart.write.parquet(f"{place}/apart")
+    apart = spark.read.parquet(f"{place}/apart")
+    groups = connected_components(apart.select("a", "b")).select(F.col("node").alias("set"), F.col("component").alias("group"))
+    member = apart.select(F.col("a").alias("set"), "component").distinct().join(groups, "set")
+    counts = member.groupBy("group", "component").count()
+    main = counts.groupBy("group").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.sum("count").alias("inside"),
+        (F.sum("count") - F.max("count")).alias("outside"),
     )
-    now = now.join(main.where("classes > 1").drop("classes"), "meeting")
-    other = now.where("component <> main").select("meeting", F.col("set").alias("a"), "asks", F.col("component").alias("c"))
-    apart = other.join(now.withColumnRenamed("asks", "asked"), "meeting").where("c <> component AND asks <> asked")
-    apart = apart.select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b"))
-    _similar(apart.distinct(), shingles, percent).write.parquet(f"{place}/links-1")
+    tiles = lambda n: F.ceil(F.col(n) / TILE).cast("long")
+    member = member.join(main, "group").withColumns({"across": tiles("inside"), "down": tiles("outside")})
+    member = member.join(shingles.select("set", F.col("x").alias("shingles")), "set")
+    row, column = F.pmod(F.xxhash64("set"), F.col("down")), F.pmod(F.xxhash64("set"), F.col("across"))
+    upper, lower = (F.expr(f"sequence(0L, {n} - 1)") for n in ("across", "down"))
+    columns = ["group", "set", "component", "shingles"]
+    outer = member.where("component <> main").select(*columns, F.lit(True).alias("outer"), row.alias("row"), F.explode(upper).alias("column"))
+    inner = member.select(*columns, F.lit(False).alias("outer"), F.explode(lower).alias("row"), column.alias("column"))
+    tiled = outer.union(inner).groupBy("group", "row", "column")
+    tiled.applyInArrow(lambda t: _tile(t, percent), "a long, b long").write.parquet(f"{place}/links-1")
     links = spark.read.parquet(f"{place}/links-0", f"{place}/links-1")
     classes = connected_components(links).withColumnRenamed("node", "set")
 

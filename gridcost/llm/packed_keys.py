@@ -1,8 +1,8 @@
 """Moving very many small (key, owner) pairs through a shuffle as few packed rows.
 
 A task packs the pairs of some texts into one row for each part of the key space: 40 bits of each
-key and a 16-bit index into the row's list of owners. Grouping the rows by part brings equal keys
-together, at seven bytes a pair instead of a row.
+key, the owners, and how many keys each of them has. Grouping the rows by part brings equal keys
+together, at six or seven bytes a pair instead of a row.
 """
 
 from __future__ import annotations
@@ -12,26 +12,25 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SCHEMA = "part int, owners binary, owner binary, low binary, high binary"
-MAX_OWNERS = 1 << 16
+SCHEMA = "part int, owners binary, counts binary, low binary, high binary"
 # Pairs that meet in one part on average; a part is worked on in memory.
-PART_PAIRS = 1_500_000
+PART_PAIRS = 2_500_000
 
 
 def pack(key: np.ndarray, owner: np.ndarray, owners: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Rows for the pairs ``(key[i], owners[owner[i]])``; at most MAX_OWNERS owners."""
+    """Rows for the pairs ``(key[i], owners[owner[i]])``."""
     if not len(key):
         return
     part = ((key >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
-    order = np.argsort(part, kind="stable")
+    order = np.argsort(part.astype(np.int64) * len(owners) + owner)
     part, key, owner = part[order], key[order], owner[order]
     start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
     columns: dict[str, list] = {c.split()[0]: [] for c in SCHEMA.split(", ")}
     for a, b in zip(start, [*start[1:], len(part)], strict=True):
-        used, index = np.unique(owner[a:b], return_inverse=True)
+        used, counts = np.unique(owner[a:b], return_counts=True)
         columns["part"].append(int(part[a]))
         columns["owners"].append(owners[used].astype(np.int64).tobytes())
-        columns["owner"].append(index.astype(np.uint16).tobytes())
+        columns["counts"].append(counts.astype(np.uint16 if counts.max() < 1 << 16 else np.uint32).tobytes())
         columns["low"].append(key[a:b].astype(np.uint32).tobytes())
         columns["high"].append((key[a:b] >> np.uint64(32)).astype(np.uint8).tobytes())
     types = [pa.int32(), *[pa.binary()] * 4]
@@ -41,8 +40,10 @@ def pack(key: np.ndarray, owner: np.ndarray, owners: np.ndarray, parts: int) ->
 def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     """Keys (the 40 bits kept of them) and owners of all pairs in ``rows``."""
     keys, owners = [], []
-    for r in rows.select(["owners", "owner", "low", "high"]).to_batches():
-        for ids, index, low, high in zip(*(c.to_pylist() for c in r.columns), strict=True):
-            owners.append(np.frombuffer(ids, np.int64)[np.frombuffer(index, np.uint16)])
-            keys.append(np.frombuffer(low, np.uint32) | np.frombuffer(high, np.uint8).astype(np.uint64) << np.uint64(32))
+    for ids, counts, low, high in zip(*(rows.column(c) for c in ("owners", "counts", "low", "high")), strict=True):
+        ids, counts = np.frombuffer(ids.as_buffer(), np.int64), counts.as_buffer()
+        counts = np.frombuffer(counts, np.uint16 if counts.size == 2 * len(ids) else np.uint32)
+        owners.append(np.repeat(ids, counts))
+        low, high = np.frombuffer(low.as_buffer(), np.uint32), np.frombuffer(high.as_buffer(), np.uint8)
+        keys.append(low | high.astype(np.uint64) << np.uint64(32))
     return np.concatenate(keys), np.concatenate(owners)
