@@ -5,13 +5,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcost.llm.cross_entropy import loss_differences
 from gridcost.llm.decontamination import benchmark_hits
 from gridcost.llm.line_dedup import drop_shared_lines
 from gridcost.llm.license_notices import find_notices
 from gridcost.llm.near_duplicates import near_duplicate_classes
+from gridcost.llm.pseudonyms import pseudonymise
 from gridcost.llm.quality import judge_quality
 from gridcost.llm.repeated_passages import drop_repeated_passages
+from gridcost.llm.sized_joins import beside_texts
 from gridcost.llm.source_mix import interleave_sources
+from gridcost.llm.warc import archive_pages, read_archives
+from gridcost.session import new_run_dir
 
 
 def _table(spark: SparkSession, tables: str, name: str) -> DataFrame:
@@ -82,3 +87,33 @@ def license_labels(spark: SparkSession, tables: str) -> DataFrame:
         "coalesce(array_max(notices.score), 0D) AS score",
         "notices",
     )
+
+
+def target_likeness(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: is it more like documents labelled good and harmless, or like all of them?"""
+    labels = _table(spark, tables, "labels").groupBy(F.col("doc_id").alias("labelled")).agg(
+        F.max((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good")
+    )
+    docs = _table(spark, tables, "documents").select("doc_id", "text")
+    scored = loss_differences(docs.join(beside_texts(labels), F.col("doc_id") == F.col("labelled"), "left"), "good")
+    return scored.withColumnRenamed("doc", "doc_id")
+
+
+def documents_pseudonymised(spark: SparkSession, tables: str, key: str = "documents") -> DataFrame:
+    """Every document with its personal data replaced, and how many values that were."""
+    return pseudonymise(_table(spark, tables, "documents"), key, count_col="n_replaced")
+
+
+def page_records(spark: SparkSession, tables: str) -> DataFrame:
+    """Writes all pages to web archives, reads these back, and tells what each record says."""
+    place = new_run_dir(spark, "page_archives")
+    archive_pages(_table(spark, tables, "pages")).write.parquet(place)
+    page = lambda c: F.expr(f"try_cast(replace({c}, 'urn:page:', '') AS long)")
+    return read_archives(spark.read.parquet(place)).select(
+        page("record_id").alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        page("refers_to").alias("refers_to"),
+        "error",
+    )
