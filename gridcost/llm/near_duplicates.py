@@ -14,7 +14,7 @@ small sets, whose segments are few, file them. Frequencies come from a bounded s
 costs alone.
 
 Sets that met under a key are compared exactly. To spare the square of large groups, each set is
-first compared with the one set it meets most often. Where sets that met are in different classes
+first compared with the one set it meets most often, if their sketches agree. Where sets that met are in different classes
 after that, those outside the group's main class are compared with all of the group, in tiles of
 bounded size: every set travels once for each tile that it is compared with, not for each partner.
 """
@@ -42,7 +42,9 @@ SMALL = 64
 SAMPLE_DOCS = 10_000
 SLOTS = 1 << 23
 # Sets on either side of a tile.
-TILE = 256
+TILE = 1024
+# Smallest hashes kept of each set, one byte each, and how many have to agree for an early look.
+SKETCH, AGREE = 64, 42
 
 _U = np.uint64
 
@@ -74,6 +76,15 @@ def set_ids(shingle: np.ndarray, first: np.ndarray) -> np.ndarray:
     return np.where(size > 0, ids, 0)
 
 
+def sketches(shingle: np.ndarray, first: np.ndarray) -> list[bytes]:
+    """For each row one byte of the smallest hash in each of SKETCH slots."""
+    rows, spread = len(first) - 1, mixed(shingle ^ _U(0x2545F4914F6CDD1D))
+    low = np.full(rows * SKETCH, _U(2**64 - 1))
+    slot = (spread % _U(SKETCH)).astype(np.int64) + np.repeat(np.arange(rows), np.diff(first)) * SKETCH
+    np.minimum.at(low, slot, spread)
+    return [x.tobytes() for x in (low >> _U(20)).astype(np.uint8).reshape(rows, SKETCH)]
+
+
 class Bands:
     """Size bands: a set's similar partners are at most one band away."""
 
@@ -200,6 +211,14 @@ def _alike(shared, a, b, percent: int):
     return 100 * shared >= percent * (a + b - shared)
 
 
+def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs (set, head) whose sketches x and y agree in most places."""
+    for batch in batches:
+        x, y = (np.frombuffer(b"".join(batch.column(c).to_pylist()), np.uint8) for c in ("x", "y"))
+        alike = (x == y).reshape(-1, SKETCH).sum(axis=1) >= AGREE
+        yield batch.select(["set", "head"]).filter(pa.array(alike))
+
+
 def _with_heads(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs (set, head) whose shingles x and y are similar."""
     for batch in batches:
@@ -213,30 +232,25 @@ def _with_heads(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 
 
 def _tile(rows: pa.Table, percent: int) -> pa.Table:
-    """Links between the outer sets of a tile and its others, one to each class they reach."""
-    outer = rows.column("outer").to_numpy()
+    """Links between the outer and the inner sets of a tile, one to each class that a set reaches."""
+    sides = [np.flatnonzero(rows.column(c).to_numpy()) for c in ("outer", "inner")]
     sets, classes = rows.column("set").to_numpy(), rows.column("component").to_numpy()
-    parts = [np.frombuffer(x.as_buffer(), _U) for x in rows.column("shingles")]
+    parts = [np.frombuffer(x.as_buffer(), _U) for x in rows.column("x")]
     size = np.array([len(x) for x in parts])
     owner = np.repeat(np.arange(len(parts)), size)
     _, column, many = np.unique(np.concatenate(parts), return_inverse=True, return_counts=True)
     common = many[column] > 1
     column, owner = np.unique(column[common], return_inverse=True)[1], owner[common]
-    shared = np.zeros((outer.sum(), (~outer).sum()), np.float32)
-    place = np.where(outer, np.cumsum(outer), np.cumsum(~outer)) - 1
     order = np.argsort(column, kind="stable")
     column, owner = column[order], owner[order]
-    width = 8192
+    shared = np.zeros([len(x) for x in sides], np.float32)
+    width = 4096
     for first in range(0, int(column[-1]) + 1 if len(column) else 0, width):
         a, b = np.searchsorted(column, [first, first + width])
-        sides = []
-        for side in (outer, ~outer):
-            own = side[owner[a:b]]
-            cells = np.zeros((side.sum(), width), np.float32)
-            cells[place[owner[a:b][own]], column[a:b][own] - first] = 1
-            sides.append(cells)
-        shared += sides[0] @ sides[1].T
-    left, right = np.flatnonzero(outer), np.flatnonzero(~outer)
+        cells = np.zeros((len(parts), width), np.float32)
+        cells[owner[a:b], column[a:b] - first] = 1
+        shared += cells[sides[0]] @ cells[sides[1]].T
+    left, right = sides
     linked = _alike(shared.astype(np.int64), size[left][:, None], size[right][None, :], percent)
     x, y = np.nonzero(linked & (classes[left][:, None] != classes[right][None, :]))
     _, once = np.unique(np.column_stack([x, classes[right][y]]), axis=0, return_index=True)
@@ -279,9 +293,10 @@ def near_duplicate_classes(
         for batch in (c for b in batches for c in chunks(b)):
             shingle, first = shingle_sets(batch, words)
             ids = set_ids(shingle, first)
-            yield pa.record_batch([batch.column("doc"), np.where(ids, ids | 1, 0), np.diff(first)], names=["doc", "set", "size"])
+            columns = [batch.column("doc"), np.where(ids, ids | 1, 0), np.diff(first), pa.array(sketches(shingle, first))]
+            yield pa.record_batch(columns, names=["doc", "set", "size", "sketch"])
 
-    rows.mapInArrow(sets, "doc long, set long, size long").distinct().write.parquet(f"{place}/sets")
+    rows.mapInArrow(sets, "doc long, set long, size long, sketch binary").distinct().write.parquet(f"{place}/sets")
     sets_of = spark.read.parquet(f"{place}/sets")
     parts = 1 + int((sets_of.agg(F.sum("size")).first()[0] or 0) * 1.1 / PART_PAIRS)
     frequent = spark.sparkContext.broadcast(_frequent(rows, words))
@@ -290,27 +305,35 @@ def near_duplicate_classes(
     met.distinct().write.parquet(f"{place}/met")
     met = spark.read.parquet(f"{place}/met")
 
+    def shingles_of(chosen: DataFrame) -> DataFrame:
+        """``chosen`` (set and others) with the set's shingles x, from the one document that stands for it."""
+        kept = [c for c in chosen.columns if c != "set"]
+
+        def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in (c for b in batches for c in chunks(b)):
+                shingle, first = shingle_sets(batch, words)
+                parts = [shingle[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
+                columns = [*batch.select(["set", *kept]).columns, pa.array(parts, pa.binary())]
+                yield pa.record_batch(columns, names=["set", *kept, "x"])
+
+        target = new_run_dir(spark, "near_duplicates_chosen")
+        chosen.join(holders, "set").write.parquet(target)
+        found = rows.join(beside_texts(spark.read.parquet(target)), "doc").select("set", *kept, "text")
+        schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in found.drop("text").schema.fields)
+        return found.mapInArrow(contents, f"{schema}, x binary")
+
     # Each set is first compared with the one that it meets most often among the smallest of each
-    # meeting. Shingles are taken from one document of each set that met another.
+    # meeting, if the sketches promise a link.
+    holders = sets_of.groupBy("set").agg(F.min("doc").alias("doc"))
+    sketch = sets_of.groupBy("set").agg(F.first("sketch").alias("x"))
     heads = met.groupBy("meeting").agg(F.min(F.when(~F.col("asks"), F.col("set"))).alias("head"))
-    most = met.join(heads, "meeting").groupBy("set", "head").count()
-    own = F.col("set") == F.col("head")
-    most = most.groupBy("set").agg(F.max_by("head", F.struct(~own, "count", "head")).alias("head"))
-    holders = sets_of.join(most, "set").groupBy("set", "head").agg(F.min("doc").alias("doc"))
-    holders.write.parquet(f"{place}/holders")
-
-    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (c for b in batches for c in chunks(b)):
-            shingle, first = shingle_sets(batch, words)
-            parts = [shingle[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
-            yield pa.record_batch([*batch.select(["set", "head"]).columns, pa.array(parts, pa.binary())], names=["set", "head", "x"])
-
-    held = rows.join(beside_texts(spark.read.parquet(f"{place}/holders")), "doc").select("set", "head", "text")
-    held.mapInArrow(contents, "set long, head long, x binary").write.parquet(f"{place}/shingles")
-    shingles = spark.read.parquet(f"{place}/shingles")
-    leading = shingles.select("head").distinct().withColumnRenamed("head", "set")
-    leading = shingles.join(leading, "set", "left_semi").select(F.col("set").alias("head"), F.col("x").alias("y"))
-    pairs = shingles.where("set <> head").join(leading, "head")
+    most = met.join(heads, "meeting").where("set <> head").groupBy("set", "head").count()
+    most = most.groupBy("set").agg(F.max_by("head", F.struct("count", "head")).alias("head"))
+    seen = most.join(sketch, "set").join(sketch.toDF("head", "y"), "head").select("set", "head", "x", "y")
+    seen.mapInArrow(_promising, "set long, head long").write.parquet(f"{place}/promising")
+    promising = spark.read.parquet(f"{place}/promising")
+    leading = shingles_of(promising.select(F.col("head").alias("set")).distinct()).toDF("head", "y")
+    pairs = shingles_of(promising).join(leading, "head")
     pairs.mapInArrow(lambda it: _with_heads(it, percent), "a long, b long").write.parquet(f"{place}/links-0")
     classes = connected_components(spark.read.parquet(f"{place}/links-0"))
 
@@ -331,14 +354,28 @@ def near_duplicate_classes(
     )
     tiles = lambda n: F.ceil(F.col(n) / TILE).cast("long")
     member = member.join(main, "group").withColumns({"across": tiles("inside"), "down": tiles("outside")})
-    member = member.join(shingles.select("set", F.col("x").alias("shingles")), "set")
-    row, column = F.pmod(F.xxhash64("set"), F.col("down")), F.pmod(F.xxhash64("set"), F.col("across"))
-    upper, lower = (F.expr(f"sequence(0L, {n} - 1)") for n in ("across", "down"))
-    columns = ["group", "set", "component", "shingles"]
-    outer = member.where("component <> main").select(*columns, F.lit(True).alias("outer"), row.alias("row"), F.explode(upper).alias("column"))
-    inner = member.select(*columns, F.lit(False).alias("outer"), F.explode(lower).alias("row"), column.alias("column"))
-    tiled = outer.union(inner).groupBy("group", "row", "column")
-    tiled.applyInArrow(lambda t: _tile(t, percent), "a long, b long").write.parquet(f"{place}/links-1")
+    member = member.withColumns(
+        {c: F.pmod(F.xxhash64("set"), F.greatest(n, F.lit(1))) for c, n in (("row", "down"), ("column", "across"))}
+    )
+    # An outer set belongs to all tiles of its row; every set belongs to all tiles of its column.
+    spots = F.expr(
+        """array_union(
+            transform(sequence(0L, down - 1), r -> struct(r AS r, column AS c)),
+            IF(component <> main, transform(sequence(0L, across - 1), c -> struct(row AS r, c AS c)), array()))"""
+    )
+    member = shingles_of(member.select("set", "group", "component", "main", "row", "column", "across", "down"))
+    tiled = member.withColumn("spot", F.explode(spots)).select(
+        "set",
+        "component",
+        "x",
+        (F.expr("component <> main AND spot.r = row")).alias("outer"),
+        (F.expr("spot.c = column")).alias("inner"),
+        "group",
+        "spot",
+    )
+    tiled.groupBy("group", "spot").applyInArrow(lambda t: _tile(t, percent), "a long, b long").write.parquet(
+        f"{place}/links-1"
+    )
     links = spark.read.parquet(f"{place}/links-0", f"{place}/links-1")
     classes = connected_components(links).withColumnRenamed("node", "set")
 
