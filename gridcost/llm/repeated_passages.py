@@ -24,7 +24,7 @@ WINDOW_WORDS = 35
 PART_WINDOWS = 2_000_000
 PART_BYTES = 6 * PART_WINDOWS
 
-_SCHEMA = "part int, docs binary, first binary, steps binary, keys binary"
+_SCHEMA = "part int, source long, docs binary, first binary, steps binary, keys binary"
 
 
 def _dealt(batch: pa.RecordBatch, size: int, parts: int) -> Iterator[pa.RecordBatch]:
@@ -43,16 +43,17 @@ def _dealt(batch: pa.RecordBatch, size: int, parts: int) -> Iterator[pa.RecordBa
         rows = np.unique(np.searchsorted(words.first, start[a:b], "right") - 1)
         steps = np.diff(start[a:b], prepend=0)
         columns["part"].append(int(part[a]))
+        columns["source"].append(int(docs[0]))
         columns["docs"].append(docs[rows].tobytes())
         columns["first"].append(words.first[rows].astype(np.uint32).tobytes())
         columns["steps"].append(steps.astype(np.uint16 if steps.max() < 1 << 16 else np.uint32).tobytes())
         columns["keys"].append(key[a:b].tobytes())
-    types = [pa.int32(), *[pa.binary()] * 4]
+    types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
     yield pa.record_batch([pa.array(v, t) for v, t in zip(columns.values(), types, strict=True)], names=list(columns))
 
 
 def _repeated(rows: pa.Table) -> pa.Table:
-    """For each row's documents, the first words of windows whose key is in the part twice."""
+    """Of each row, the windows whose key is in the part twice: documents and first words."""
     keys = np.concatenate([np.frombuffer(k.as_buffer(), np.uint64) for k in rows.column("keys")])
     order = np.argsort(keys)
     equal = keys[order[1:]] == keys[order[:-1]]
@@ -60,8 +61,9 @@ def _repeated(rows: pa.Table) -> pa.Table:
     twice[order[1:][equal]] = True
     twice[order[:-1][equal]] = True
     del order, equal
-    docs, starts, at = [], [], 0
-    for own, first, steps, key in zip(*(rows.column(c) for c in ("docs", "first", "steps", "keys")), strict=True):
+    out: dict[str, list] = {"source": [], "docs": [], "starts": []}
+    at = 0
+    for source, own, first, steps, key in zip(*(rows.column(c) for c in rows.column_names[1:]), strict=True):
         n = key.as_buffer().size // 8
         some = np.flatnonzero(twice[at : at + n])
         at += n
@@ -70,24 +72,25 @@ def _repeated(rows: pa.Table) -> pa.Table:
             place = np.cumsum(np.frombuffer(steps, np.uint16 if steps.size == 2 * n else np.uint32).astype(np.int64))[some]
             own, first = np.frombuffer(own.as_buffer(), np.int64), np.frombuffer(first.as_buffer(), np.uint32)
             row = np.searchsorted(first, place, "right") - 1
-            place = (place - first[row]).astype(np.uint32)
-            cuts = [*np.flatnonzero(np.concatenate([[True], row[1:] != row[:-1]])), len(row)]
-            for a, b in zip(cuts, cuts[1:], strict=False):
-                docs.append(int(own[row[a]]))
-                starts.append(place[a:b].tobytes())
-    return pa.table({"doc": pa.array(docs, pa.int64()), "starts": pa.array(starts, pa.binary())})
-
-
-def _spans(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBatch]:
-    """Window starts of each document as maximal stretches of words: start and end, in turn."""
-    for batch in batches:
-        spans = []
-        for parts in batch.column("starts").to_pylist():
-            start = np.unique(np.frombuffer(b"".join(parts), np.uint32))
-            apart = np.flatnonzero(start[1:] > start[:-1] + size)
-            begin, end = start[np.append(0, apart + 1)], start[np.append(apart, len(start) - 1)] + size
-            spans.append(np.column_stack([begin, end]).astype(np.uint32).tobytes())
-        yield pa.record_batch([batch.column("doc"), pa.array(spans, pa.binary())], names=["doc", "spans"])
+            out["source"].append(source.as_py())
+            out["docs"].append(own[row].tobytes())
+            out["starts"].append((place - first[row]).astype(np.uint32).tobytes())
+    return pa.table([pa.array(v, t) for v, t in zip(out.values(), (pa.int64(), pa.binary(), pa.binary()), strict=True)], names=list(out))
+
+
+def _spans(rows: pa.Table, size: int) -> pa.Table:
+    """The repeated windows of some texts that were dealt together, as stretches of words."""
+    doc, start = (np.concatenate([np.frombuffer(x.as_buffer(), t) for x in rows.column(c)]) for c, t in (("docs", np.int64), ("starts", np.uint32)))
+    order = np.lexsort((start, doc))
+    doc, start = doc[order], start[order].astype(np.int64)
+    first = np.concatenate([[True], doc[1:] != doc[:-1]])
+    begins = first | np.concatenate([[True], start[1:] > start[:-1] + size])
+    begin = np.flatnonzero(begins)
+    end = np.append(begin[1:], len(start)) - 1
+    spans = np.column_stack([start[begin], start[end] + size]).astype(np.uint32)
+    cuts = np.append(np.flatnonzero(first[begin]), len(begin))
+    parts = [spans[a:b].tobytes() for a, b in zip(cuts, cuts[1:], strict=False)]
+    return pa.table({"doc": doc[begin][cuts[:-1]], "spans": pa.array(parts, pa.binary())})
 
 
 def repeated_spans(
@@ -105,9 +108,9 @@ def repeated_spans(
     dealt = rows.mapInArrow(
         lambda it: (x for b in it for c in chunks(b) for x in _dealt(c, window_words, parts)), _SCHEMA
     )
-    found = dealt.groupBy("part").applyInArrow(_repeated, "doc long, starts binary")
-    gathered = found.groupBy("doc").agg(F.collect_list("starts").alias("starts"))
-    return gathered.mapInArrow(lambda it: _spans(it, window_words), "doc long, spans binary")
+    found = dealt.groupBy("part").applyInArrow(_repeated, "source long, docs binary, starts binary")
+    spans = found.groupBy("source").applyInArrow(lambda t: _spans(t, window_words), "doc long, spans binary")
+    return spans.dropDuplicates(["doc"])
 
 
 def drop_repeated_passages(
