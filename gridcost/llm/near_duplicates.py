@@ -345,7 +345,11 @@ def near_duplicate_classes(
     apart.write.parquet(f"{place}/apart")
     apart = spark.read.parquet(f"{place}/apart")
     groups = connected_components(apart.select("a", "b")).select(F.col("node").alias("set"), F.col("component").alias("group"))
-    member = apart.select(F.col("a").alias("set"), "component").distinct().join(groups, "set")
+    # Sizes of similar sets are at most one step apart; a set joins its own step and the one below.
+    step = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / (percent - 1))))
+    sizes = sets_of.groupBy("set").agg(F.max("size").alias("size"))
+    member = apart.select(F.col("a").alias("set"), "component").distinct().join(groups, "set").join(sizes, "set")
+    member = member.select("set", "component", F.explode(F.array(*(F.struct("group", (step - i).alias("step")) for i in (0, 1)))).alias("group"))
     counts = member.groupBy("group", "component").count()
     main = counts.groupBy("group").agg(
         F.max_by("component", F.struct("count", "component")).alias("main"),
@@ -353,7 +357,7 @@ def near_duplicate_classes(
         (F.sum("count") - F.max("count")).alias("outside"),
     )
     tiles = lambda n: F.ceil(F.col(n) / TILE).cast("long")
-    member = member.join(main, "group").withColumns({"across": tiles("inside"), "down": tiles("outside")})
+    member = member.join(main.where("outside > 0"), "group").withColumns({"across": tiles("inside"), "down": tiles("outside")})
     member = member.withColumns(
         {c: F.pmod(F.xxhash64("set"), F.greatest(n, F.lit(1))) for c, n in (("row", "down"), ("column", "across"))}
     )
