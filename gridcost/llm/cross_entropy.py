@@ -55,7 +55,10 @@ def _grams(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
 
 
 def _terms(rows: pa.Table, ratio: float, vocabulary: float) -> pa.Table:
-    """Each document's sum of log P(target) - log P(background) over the n-grams of one part."""
+    """Each document's sum of log P(target) - log P(background) over the n-grams of one part.
+
+    A row for each batch of texts that was packed together holds the sums of its documents.
+    """
     key, owner = unpack(rows)
     order = np.lexsort((owner, key))
     key, owner = key[order], owner[order]
@@ -71,8 +74,24 @@ def _terms(rows: pa.Table, ratio: float, vocabulary: float) -> pa.Table:
     context = np.log(wanted + ALPHA * vocabulary) - np.log(everywhere + ALPHA * vocabulary)
     pair = (key & _ONE).astype(bool)
     term = own * np.where(pair, BIGRAM_WEIGHT * log, (1 - BIGRAM_WEIGHT) * log - BIGRAM_WEIGHT * context)
-    docs, at = np.unique(owner >> 1, return_inverse=True)
-    return pa.table({"doc": docs, "gain": np.bincount(at, term)})
+    docs, at = np.unique(owner, return_inverse=True)
+    gain = np.bincount(at, term)
+    out: dict[str, list] = {"docs": [], "gains": []}
+    for ids in rows.column("owners"):
+        ids = np.frombuffer(ids.as_buffer(), np.int64)
+        out["docs"].append((ids >> 1).tobytes())
+        out["gains"].append(gain[np.searchsorted(docs, ids)].tobytes())
+    return pa.table({"source": rows.column("source"), **{k: pa.array(v, pa.binary()) for k, v in out.items()}})
+
+
+def _gathered(rows: pa.Table) -> pa.Table:
+    """The sums over all parts for the documents of one source."""
+    docs, gains = (
+        np.concatenate([np.frombuffer(x.as_buffer(), kind) for x in rows.column(c)])
+        for c, kind in (("docs", np.int64), ("gains", np.float64))
+    )
+    docs, at = np.unique(docs, return_inverse=True)
+    return pa.table({"doc": docs, "gain": np.bincount(at, gains)})
 
 
 def loss_differences(docs: DataFrame, target: str, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -100,8 +119,9 @@ def loss_differences(docs: DataFrame, target: str, id_col: str = "doc_id", text_
     sampled = counted.select(F.explode("sample").alias("word")).agg(F.count_distinct("word")).first()[0]
     vocabulary, ratio, parts = float(max(1, sampled) * WORD_SAMPLE), wanted / total, 1 + 2 * total // PART_PAIRS
     packed = rows.mapInArrow(lambda it: (x for b in it for c in chunks(b) for x in _grams(c, parts)), SCHEMA)
-    terms = packed.groupBy("part").applyInArrow(lambda t: _terms(t, ratio, vocabulary), "doc long, gain double")
-    gains = terms.groupBy("doc").agg(F.sum("gain").alias("gain"))
+    terms = packed.groupBy("part").applyInArrow(lambda t: _terms(t, ratio, vocabulary), "source long, docs binary, gains binary")
+    gains = terms.groupBy("source").applyInArrow(_gathered, "doc long, gain double")
+    gains = gains.groupBy("doc").agg(F.sum("gain").alias("gain"))
     return counted.join(gains, "doc", "left").select(
         "doc", "n_words", (-F.col("gain") / F.col("n_words")).alias("loss_difference")
     )

@@ -1,7 +1,8 @@
 """Moving very many small (key, owner) pairs through a shuffle as few packed rows.
 
 A task packs the pairs of some texts into one row for each part of the key space: 40 bits of each
-key, the owners, and how many keys each of them has. Grouping the rows by part brings equal keys
+key, the owners, and how many keys each of them has. ``source``, the first owner of the texts packed
+together, tells where results for them can be gathered again. Grouping the rows by part brings equal keys
 together, at six or seven bytes a pair instead of a row.
 """
 
@@ -12,7 +13,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SCHEMA = "part int, owners binary, counts binary, low binary, high binary"
+SCHEMA = "part int, source long, owners binary, counts binary, low binary, high binary"
 # Pairs that meet in one part on average; a part is worked on in memory.
 PART_PAIRS = 1_500_000
 
@@ -29,11 +30,12 @@ def pack(key: np.ndarray, owner: np.ndarray, owners: np.ndarray, parts: int) ->
     for a, b in zip(start, [*start[1:], len(part)], strict=True):
         used, counts = np.unique(owner[a:b], return_counts=True)
         columns["part"].append(int(part[a]))
+        columns["source"].append(int(owners[0]))
         columns["owners"].append(owners[used].astype(np.int64).tobytes())
         columns["counts"].append(counts.astype(np.uint16 if counts.max() < 1 << 16 else np.uint32).tobytes())
         columns["low"].append(key[a:b].astype(np.uint32).tobytes())
         columns["high"].append((key[a:b] >> np.uint64(32)).astype(np.uint8).tobytes())
-    types = [pa.int32(), *[pa.binary()] * 4]
+    types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
     yield pa.record_batch([pa.array(v, t) for v, t in zip(columns.values(), types, strict=True)], names=list(columns))
 
 
