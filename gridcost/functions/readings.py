@@ -88,16 +88,13 @@ def is_valid_reading(
 def peak_va(watts: str | Column = "watts") -> Column:
     """Estimated apparent power in whole VA: watts x 1.1, rounded half up, in integer arithmetic."""
     w = _col(watts)
-    return idiv(w * PEAK_FACTOR_NUM + PEAK_FACTOR_DEN // 2, PEAK_FACTOR_DEN)
+    more = w * (PEAK_FACTOR_NUM - PEAK_FACTOR_DEN)
+    return w + idiv(more + PEAK_FACTOR_DEN // 2, PEAK_FACTOR_DEN)
 
 
 def idiv(numerator: Column, denominator: int) -> Column:
-    """Floor division of a non-negative long by a small positive integer, as a long.
-
-    Quotients of whole numbers by ``denominator`` are exact in a double far beyond any meter
-    value (below 2**50), so the floor is the exact integer quotient.
-    """
-    return F.floor(numerator / F.lit(float(denominator))).cast("long")
+    """Floor division of a non-negative long by a small positive integer, exact for any long."""
+    return F.call_function("div", numerator, F.lit(denominator))
 
 
 def ceil_kilo(va: str | Column) -> Column:

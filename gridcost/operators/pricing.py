@@ -50,7 +50,7 @@ def _date(value) -> dt.date:
 
 def rates_in_force(rates: DataFrame, as_of, tariffs=None) -> DataFrame:
     """Rate rows in force on ``as_of`` (``valid_from <= as_of < valid_to``), one per tariff,
-    marked for broadcast.
+    marked for broadcast while there are at most ``MAX_RATE_ROWS``.
 
     Raises :class:`MissingRateError` when a tariff of ``tariffs`` has none, or when any tariff
     has several. The check aggregates the small rate table only, never the scenarios; it also
@@ -66,9 +66,7 @@ def rates_in_force(rates: DataFrame, as_of, tariffs=None) -> DataFrame:
         missing = sorted(t for t in tariffs if t not in counts)
         if missing:
             raise MissingRateError(f"no rate row in force on {day} for: {', '.join(missing)}")
-    if len(counts) > MAX_RATE_ROWS:
-        raise MissingRateError(f"{len(counts)} tariffs in force; the rate table is not a small dimension")
-    return F.broadcast(in_force)
+    return F.broadcast(in_force) if len(counts) <= MAX_RATE_ROWS else in_force
 
 
 def scenario_rates(scenarios: DataFrame, rates: DataFrame, period_start=PERIOD_START, tariffs=None) -> DataFrame:

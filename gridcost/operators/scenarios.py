@@ -245,15 +245,15 @@ def exhaustive_usage(
     cap: int = 200_000,
 ):
     """``(usage, rejected)``: every ordered tuple within the bounds, under both large tariffs, with
-    energies and overrun minutes; and the meters whose tuple count exceeds ``cap`` (no rows)."""
+    energies and overrun minutes; and a report of the meters whose tuple count exceeds ``cap``,
+    which have all their tuples too."""
     base = with_current(state, contracts, floor_kva)
     bounds = exhaustive_bounds(radius, floor_kva)
     counted = base.withColumn("tuples", ordered_tuple_count(bounds))
     rejected = counted.where(F.col("tuples") > cap).select("meter_id", "tuples")
-    ok = counted.where(F.col("tuples") <= cap)
     (lo1, hi1), (lo2, hi2), (lo3, hi3), (lo4, hi4) = bounds
     t = (
-        ok.withColumn("p_hph", F.explode(_seq(lo1, hi1)))
+        counted.withColumn("p_hph", F.explode(_seq(lo1, hi1)))
         .withColumn("p_hch", F.explode(_seq(F.greatest(F.col("p_hph"), lo2), hi2)))
         .withColumn("p_hpb", F.explode(_seq(F.greatest(F.col("p_hch"), lo3), hi3)))
         .withColumn("p_hcb", F.explode(_seq(F.greatest(F.col("p_hpb"), lo4), hi4)))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gridcost.operators import fleet as FL
@@ -51,6 +53,8 @@ def monthly_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:
     raw = T.load_curve(spark, tables_dir)
     contracts = T.contracts(spark, tables_dir)
     start, end = RD.trailing_window(raw)
+    if end is None:  # no valid reading: any window is as empty
+        start = end = dt.datetime(1970, 1, 1)
     bins = OV.monthly_bins(RD.enriched_readings(raw, contracts), (ntz_literal(start), ntz_literal(end)))
     bins = write_and_read(bins, new_run_dir(spark, "monthly_bins"))
     profiled = bins.where("in_window").select("meter_id").distinct()

@@ -22,27 +22,29 @@ ROW_COLS = ("archive_name", "member", "line_no", *FIELDS.values())
 
 
 def _member_rows(m):
-    """Data lines of one member as structs, fields bound by the member's own header."""
+    """Data lines of one member as structs, fields bound by the member's own header.
+
+    The member is split once: its lines are the argument of a function, not an expression that
+    every line would work out again.
+    """
     lines = F.split(F.regexp_replace(m["content"].cast("string"), "\r", ""), "\n", -1)
+    return F.flatten(F.transform(F.array(lines), lambda lines: _line_rows(m["member"], lines)))
+
+
+def _line_rows(member, lines):
     header = F.split(F.element_at(lines, 1), ";", -1)
-    n = F.size(lines)
-    numbers = F.when(n >= 2, F.sequence(F.lit(1), n - 1)).otherwise(F.array().cast("array<int>"))
 
-    def row(i):
-        fields = F.split(F.element_at(lines, i + 1), ";", -1)
+    def row(line, i):
+        fields = F.split(line, ";", -1)
 
         def bind(name):
             idx = F.array_position(header, F.lit(name)).cast("int")
             return F.when(idx > 0, F.try_element_at(fields, idx))
 
-        return F.struct(
-            m["member"].alias("member"),
-            i.cast("int").alias("line_no"),
-            F.element_at(lines, i + 1).alias("line"),
-            *[bind(h).alias(c) for h, c in FIELDS.items()],
-        )
+        columns = [bind(h).alias(c) for h, c in FIELDS.items()]
+        return F.struct(member.alias("member"), i.cast("int").alias("line_no"), line.alias("line"), *columns)
 
-    return F.filter(F.transform(numbers, row), lambda r: r["line"] != "")
+    return F.filter(F.transform(lines, row), lambda r: (r["line_no"] > 0) & (r["line"] != ""))
 
 
 def archive_outputs(inspected: DataFrame) -> DataFrame:

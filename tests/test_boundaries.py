@@ -189,12 +189,14 @@ def test_missing_rate_fails(spark, tmp_path):
         rates_in_force(PC.T.tariff_rates(spark, folder), "2025-08-01", ["BTINFLU"])
 
 
-def test_empty_bounds_give_typed_empty_result(spark, tmp_path):
+def test_exhaustive_search_keeps_meters_above_the_report_limit(spark, tmp_path):
     rows = [reading("00000000000001", "2024-07-01 12:00:00", 40000)]
     folder = write_tables(spark, str(tmp_path), load_curve=rows)
     state, contracts = PC.trailing_state(spark, folder)[4], PC.T.contracts(spark, folder)
     usage, rejected = S.exhaustive_usage(state, contracts, radius=2, cap=0)
-    assert usage.count() == 0 and rejected.count() == 1
+    everything, none = S.exhaustive_usage(state, contracts, radius=2, cap=10**9)
+    assert usage.count() == everything.count() > 0
+    assert (rejected.count(), none.count()) == (1, 0)
     assert set(S.SCENARIO_COLS) <= set(usage.columns)
 
 
