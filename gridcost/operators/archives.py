@@ -60,7 +60,8 @@ def pending_archives(archives: DataFrame, manifest_names: DataFrame) -> DataFram
 def ingest(archives: DataFrame, manifest_names: DataFrame, password: str | None = None, persist=None):
     """``(results, extracted)`` of one extraction run.
 
-    ``results``: one row per archive - ``archive_name, expected_csv, status, csv_found, members``.
+    ``results``: one row per archive - ``archive_name, expected_csv, status, csv_found, members``;
+    ``csv_found`` tells whether the expected CSV was decompressed, not only listed.
     ``extracted``: the members to store - ``file_name, archive_name, content``.
     ``persist`` (for example a write to the run folder and a read back) is applied to the
     unpacked archives, so both outputs come from one decompression of each archive.
@@ -68,14 +69,13 @@ def ingest(archives: DataFrame, manifest_names: DataFrame, password: str | None
     pending = pending_archives(archives, manifest_names)
     to_open = archives.join(pending, "archive_name", "left_semi")
     ins = inspect_archives(to_open, password).withColumn("expected_csv", expected_csv("archive_name"))
-    found = F.array_contains("names", F.col("expected_csv"))
     produced = F.exists("good", lambda m: m["member"] == F.col("expected_csv"))
     extracted_ok = F.col("readable") | produced
     opened = ins.select(
         "archive_name",
         "expected_csv",
         F.when(extracted_ok, F.lit("extracted")).otherwise(F.lit("failed")).alias("status"),
-        found.alias("csv_found"),
+        F.coalesce(produced, F.lit(False)).alias("csv_found"),
         F.when(extracted_ok, F.size("good")).otherwise(F.lit(0)).cast("int").alias("members"),
         extracted_ok.alias("_ok"),
         "good",

@@ -9,13 +9,17 @@ Each micro-batch (``foreachBatch``):
   slice of the table however large it grows;
 * appends the new readings.
 
-Writes are idempotent by batch id: a batch whose folder already holds Spark's ``_SUCCESS``
-marker is skipped when the query restarts and replays it, so a restart neither loses nor
-duplicates readings. Late readings are never dropped (there is no watermark).
+Writes are idempotent by batch id: each attempt writes to a staging folder of its own, which is
+then renamed to the batch's folder. A batch's folder thus exists only when whole, and is skipped when
+the query restarts and replays it, so a restart neither loses nor duplicates readings, and streams
+over the table see whole batches only. The output folder must be in a store that renames folders
+atomically. Late readings are never dropped (there is no watermark).
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -40,18 +44,29 @@ def _fs(spark: SparkSession, path: str):
 
 
 def is_committed(spark: SparkSession, path: str) -> bool:
-    fs, p, jvm = _fs(spark, path)
-    return bool(fs.exists(jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")))
+    fs, p, _ = _fs(spark, path)
+    return bool(fs.exists(p))
+
+
+def commit_batch(batch: DataFrame, out_dir: str, table: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
+    """Write a batch of ``table`` so that its folder appears at once."""
+    spark = batch.sparkSession
+    staged = f"{out_dir}/staging/{table}-{batch_id}-{uuid.uuid4().hex}"
+    batch.write.partitionBy(*partition_by).parquet(staged)
+    fs, target, jvm = _fs(spark, batch_path(f"{out_dir}/{table}", batch_id))
+    fs.mkdirs(target.getParent())
+    if not fs.rename(jvm.org.apache.hadoop.fs.Path(staged), target):
+        raise OSError(f"could not rename {staged} to {target}")
 
 
 def committed_batches(spark: SparkSession, table_dir: str) -> list[int]:
-    fs, root, jvm = _fs(spark, table_dir)
+    fs, root, _ = _fs(spark, table_dir)
     if not fs.exists(root):
         return []
     out = []
     for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS")):
+        if name.startswith("batch="):
             out.append(int(name.split("=", 1)[1]))
     return sorted(out)
 
@@ -81,12 +96,18 @@ def batch_readings(rows: DataFrame) -> DataFrame:
     )
 
 
-def read_committed(spark: SparkSession, table_dir: str, below: int | None = None, months=None) -> DataFrame | None:
-    """Committed batches of a batch-partitioned table (optionally before a batch, in some months)."""
+def read_committed(
+    spark: SparkSession, table_dir: str, below: int | None = None, months=None, schema: str | None = None
+) -> DataFrame | None:
+    """Committed batches of a batch-partitioned table (optionally before a batch, in some months).
+
+    Give the ``schema`` of a table whose batches may be without files.
+    """
     ids = [b for b in committed_batches(spark, table_dir) if below is None or b < below]
     if not ids:
         return None
-    df = spark.read.option("basePath", table_dir).parquet(*[batch_path(table_dir, b) for b in ids])
+    reader = spark.read.option("basePath", table_dir)
+    df = (reader.schema(schema) if schema else reader).parquet(*[batch_path(table_dir, b) for b in ids])
     if months is not None:
         df = df.where(F.col("month").isin(*months))
     return df
@@ -96,18 +117,17 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
     """Process one micro-batch of raw rows (idempotent for a given ``batch_id``)."""
     q_path = batch_path(f"{out_dir}/quarantine", batch_id)
     if not is_committed(spark, q_path):
-        reading_validation(batch).write.mode("append").parquet(q_path)
-    c_path = batch_path(f"{out_dir}/clean", batch_id)
-    if is_committed(spark, c_path):
+        commit_batch(reading_validation(batch), out_dir, "quarantine", batch_id)
+    if is_committed(spark, batch_path(f"{out_dir}/clean", batch_id)):
         return
     readings = batch_readings(batch).persist()
     months = [r["month"] for r in readings.select("month").distinct().collect()]
-    prior = read_committed(spark, f"{out_dir}/clean", below=batch_id, months=months)
+    prior = read_committed(spark, f"{out_dir}/clean", below=batch_id, months=months, schema=CLEAN_SCHEMA)
     new = readings
     if prior is not None:
         key = ["meter_id", "ts", "raw_quantity", "raw_value", "raw_step", "month"]
         new = readings.join(prior.select(*key), key, "left_anti")
-    new.write.mode("append").partitionBy("month").parquet(c_path)
+    commit_batch(new, out_dir, "clean", batch_id, ("month",))
     readings.unpersist()
 
 
@@ -136,7 +156,7 @@ def start_curve_ingest(
 
 def clean_readings(spark: SparkSession, out_dir: str) -> DataFrame:
     """The clean readings table: each distinct valid reading once, with its first arrival."""
-    df = read_committed(spark, f"{out_dir}/clean")
+    df = read_committed(spark, f"{out_dir}/clean", schema=CLEAN_SCHEMA)
     if df is None:
         return spark.createDataFrame([], CLEAN_SCHEMA).select(*CLEAN_COLS)
     return df.select(*CLEAN_COLS)

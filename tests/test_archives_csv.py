@@ -75,7 +75,7 @@ def test_ingest_new_skipped_failed_and_rerun(spark, archives):
         "AAAA0003": ("skipped", None, 0),
         "AAAA0004": ("failed", False, 0),
         "AAAA0005": ("failed", False, 0),
-        "AAAA0006": ("failed", True, 0),
+        "AAAA0006": ("failed", False, 0),
     }
     names = [r["file_name"] for r in extracted.collect()]
     again, _ = A.ingest(archives, manifest.unionByName(spark.createDataFrame([(n,) for n in names], "file_name string")))

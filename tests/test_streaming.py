@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
+
 from gridcost.streaming import curve_ingest as SC
 from gridcost.streaming import running as SR
 from tests.tables import LOAD_CURVE_SCHEMA, reading
@@ -59,6 +61,35 @@ def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     assert SC.quarantine(spark, base) is None or SC.quarantine(spark, base).count() == 0
 
 
+def test_batch_stopped_before_its_commit_is_read_once_after_the_replay(spark, tmp_path, monkeypatch):
+    base = str(tmp_path)
+    batch = spark.createDataFrame([reading("00000000000001", "2025-02-01 10:00:00", 6000, step="PT10M")], LOAD_CURVE_SCHEMA)
+
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    with monkeypatch.context() as m:
+        m.setattr(SC, "_fs", lambda s, path, fs=SC._fs: stop() if path.endswith("clean/batch=0") and list(
+            tmp_path.glob("staging/clean-0-*")) else fs(s, path))
+        with pytest.raises(RuntimeError):
+            SC.ingest_batch(spark, batch, 0, base)
+    assert list(tmp_path.glob("staging/clean-0-*")) and SC.clean_readings(spark, base).count() == 0
+    SC.ingest_batch(spark, batch, 0, base)
+    SC.ingest_batch(spark, batch, 0, base)
+    assert SC.clean_readings(spark, base).count() == 1
+    contracts = spark.createDataFrame([], "meter_id string, offpeak string")
+    SR.start_band_totals(spark, f"{base}/clean", contracts, f"{base}/totals", f"{base}/tck").awaitTermination()
+    assert [r["readings"] for r in SR.read_target(spark, f"{base}/totals").collect()] == [1]
+
+
+def test_batch_without_valid_readings(spark, tmp_path):
+    base = str(tmp_path)
+    SC.ingest_batch(spark, spark.createDataFrame([reading("1", "2025-02-01 10:00:00", None)], LOAD_CURVE_SCHEMA), 0, base)
+    assert SC.clean_readings(spark, base).count() == 0
+    SC.ingest_batch(spark, spark.createDataFrame([reading("1", "2025-02-01 10:00:00", 5)], LOAD_CURVE_SCHEMA), 1, base)
+    assert SC.clean_readings(spark, base).count() == 1
+
+
 def test_band_totals_stream_counts_each_reading_once(spark, tmp_path):
     base = str(tmp_path)
     m = "00000000000001"
