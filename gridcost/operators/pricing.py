@@ -69,10 +69,24 @@ def rates_in_force(rates: DataFrame, as_of, tariffs=None) -> DataFrame:
     return F.broadcast(in_force) if len(counts) <= MAX_RATE_ROWS else in_force
 
 
-def scenario_rates(scenarios: DataFrame, rates: DataFrame, period_start=PERIOD_START, tariffs=None) -> DataFrame:
+def with_rates(scenarios: DataFrame, rates: DataFrame, period_start) -> DataFrame:
+    """``scenarios`` with their tariff's rate columns in force on ``period_start``.
+
+    The job fails on the first scenario whose tariff has none; tariffs that no scenario uses need
+    no rate.
+    """
+    rf = rates_in_force(rates, period_start).select(F.col("tariff").alias("rated"), *RATE_COLS)
+    joined = scenarios.join(rf, F.col("tariff") == F.col("rated"), "left")
+    missing = F.raise_error(F.concat(F.lit(f"no rate row in force on {_date(period_start)} for: "), "tariff"))
+    # Costs and tariff both carry the check, as a job may read only one of them.
+    return joined.withColumns(
+        {c: F.when(F.col("rated").isNull(), missing).otherwise(F.col(c)) for c in ("tariff", "mgmt_eur", "cents_hph")}
+    ).drop("rated")
+
+
+def scenario_rates(scenarios: DataFrame, rates: DataFrame, period_start=PERIOD_START) -> DataFrame:
     """Each scenario (``meter_id, rank, tariff``) with its in-force rate row, rates as double."""
-    rf = rates_in_force(rates, period_start, tariffs)
-    joined = scenarios.select("meter_id", "rank", "tariff").join(rf, "tariff")
+    joined = with_rates(scenarios.select("meter_id", "rank", "tariff"), rates, period_start)
     return joined.select("meter_id", "rank", "tariff", *[F.col(c).cast("double").alias(c) for c in RATE_COLS])
 
 
@@ -105,12 +119,10 @@ def price(
     period_start=PERIOD_START,
     period_end=PERIOD_END,
     days: int = PERIOD_DAYS,
-    tariffs=None,
 ) -> DataFrame:
     """Priced scenarios: scenario columns, ``rank``, period, energy roll-ups, overrun hours and
     the fixed, energy, overrun, variable and total amounts (double)."""
-    rf = rates_in_force(rates, period_start, tariffs).select("tariff", *RATE_COLS)
-    j = usage.join(rf, "tariff")
+    j = with_rates(usage, rates, period_start)
     fixed = fixed_amount(days)
     energy = energy_amount()
     over = overrun_amount()

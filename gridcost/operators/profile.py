@@ -36,7 +36,7 @@ def band_levels(enriched: DataFrame) -> DataFrame:
 
 def kva_histogram(enriched: DataFrame) -> DataFrame:
     """``meter_id, band, kva, minutes, readings, wmin, first_ts, last_ts, min_peak_va, max_peak_va``."""
-    return enriched.groupBy("meter_id", "band", R.ceil_kilo("peak_va").cast("int").alias("kva")).agg(
+    return enriched.groupBy("meter_id", "band", R.ceil_kilo("peak_va").alias("kva")).agg(
         F.sum(F.col("step_min").cast("long")).alias("minutes"),
         F.count(F.lit(1)).alias("readings"),
         F.sum(R.watt_minutes()).alias("wmin"),
@@ -102,7 +102,7 @@ def meter_state(hist: DataFrame, budget_h: float = SEED_BUDGET_H) -> DataFrame:
         aggs += [
             F.sum(F.when(in_b, F.col("wmin"))).alias(f"wmin_{s}"),
             F.max(F.when(in_b, F.col("max_peak_va"))).alias(f"peak_va_{s}"),
-            F.collect_list(F.when(in_b, F.struct(F.col("kva").cast("int").alias("kva"), F.col("minutes")))).alias(
+            F.collect_list(F.when(in_b, F.struct("kva", "minutes"))).alias(
                 f"hist_{s}"
             ),
         ]
@@ -125,7 +125,7 @@ def meter_state(hist: DataFrame, budget_h: float = SEED_BUDGET_H) -> DataFrame:
             F.col(f"peak_va_{s}"),
             (F.col(f"peak_va_{s}") / F.lit(1000.0)).alias(f"peak_{s}"),
             F.col(f"hist_{s}"),
-            seed.cast("int").alias(f"seed_{s}"),
+            seed.alias(f"seed_{s}"),
             fallback.alias(f"fallback_{s}"),
         ]
     return state.select(*cols)

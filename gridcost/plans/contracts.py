@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcost.constants import KNOWN_TARIFFS, LARGE_FLOOR_KVA, PERIOD_START
+from gridcost.constants import LARGE_FLOOR_KVA, PERIOD_START
 from gridcost.operators import choice as C
 from gridcost.operators import contracts as K
 from gridcost.operators import pricing as PR
@@ -45,7 +45,7 @@ def scenario_usage(spark: SparkSession, tables_dir: str, as_of=None):
 
 def priced(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
     usage, rates, _ = scenario_usage(spark, tables_dir, as_of)
-    return PR.price(usage, rates, tariffs=KNOWN_TARIFFS)
+    return PR.price(usage, rates)
 
 
 def current_scenarios(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,7 +76,7 @@ def power_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def scenario_rates(spark: SparkSession, tables_dir: str, period_start=PERIOD_START) -> DataFrame:
     usage, rates, _ = scenario_usage(spark, tables_dir)
-    return PR.scenario_rates(S.all_scenarios(usage), rates, period_start, tariffs=KNOWN_TARIFFS)
+    return PR.scenario_rates(S.all_scenarios(usage), rates, period_start)
 
 
 def priced_scenarios(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -100,7 +100,7 @@ def multiband_contract_study(
     reasons), ``schedule_rejects`` (contracts whose schedule cannot be parsed),
     ``priced_scenarios`` and ``recommendations``; returns the recommendations table.
     Fails before any pricing when the curve lacks required columns or ``PA`` rows, or when a
-    tariff has no rate in force.
+    tariff has several rates in force; and while pricing when a scenario's tariff has none.
 
     With ``clean`` (the readings table kept by the curve ingestion stream, which already holds
     each valid reading once and quarantined the rest) the raw curve is not read at all: no
@@ -109,7 +109,7 @@ def multiband_contract_study(
     out = out_dir or new_run_dir(spark, "multiband_contract_study")
     contracts = T.contracts(spark, tables_dir)
     rates = T.tariff_rates(spark, tables_dir)
-    PR.rates_in_force(rates, PERIOD_START, KNOWN_TARIFFS)
+    PR.rates_in_force(rates, PERIOD_START)
     state_as_of = as_of
     if clean is None:
         raw = T.load_curve(spark, tables_dir)
@@ -120,7 +120,7 @@ def multiband_contract_study(
     bad_schedules.write.mode("errorifexists").parquet(f"{out}/schedule_rejects")
     state, _, _, _ = scenario_inputs(spark, tables_dir, state_as_of, clean)
     priced_df = write_and_read(
-        PR.price(S.scenario_usage(state, contracts), rates, tariffs=KNOWN_TARIFFS), f"{out}/priced_scenarios"
+        PR.price(S.scenario_usage(state, contracts), rates), f"{out}/priced_scenarios"
     )
     return write_and_read(C.recommend(priced_df, exclude_current), f"{out}/recommendations")
 
@@ -153,8 +153,8 @@ def fleet_savings_by_tariff(spark: SparkSession, tables_dir: str) -> DataFrame:
 def exhaustive_scenarios(
     spark: SparkSession, tables_dir: str, radius: int = 2, cap: int = 200_000, out_dir: str | None = None
 ) -> DataFrame:
-    """Every ordered band-power tuple around the cascaded seeds; meters over ``cap`` tuples get
-    none and are written to a rejects report."""
+    """Every ordered band-power tuple around the cascaded seeds; meters over ``cap`` tuples
+    keep theirs and are also written to a report."""
     state, contracts, _, _ = scenario_inputs(spark, tables_dir)
     usage, rejected = S.exhaustive_usage(state, contracts, radius, LARGE_FLOOR_KVA, cap)
     rejected.write.mode("errorifexists").parquet(out_dir or new_run_dir(spark, "exhaustive_rejects"))
@@ -167,8 +167,8 @@ def exhaustive_contract_search(
     """Price every exhaustive tuple and compare each meter's best with the ladder's best."""
     state, contracts, rates, _ = scenario_inputs(spark, tables_dir)
     usage, _ = S.exhaustive_usage(state, contracts, radius, LARGE_FLOOR_KVA, cap)
-    ex_priced = PR.price(usage, rates, tariffs=KNOWN_TARIFFS)
-    ladder_priced = PR.price(S.scenario_usage(state, contracts), rates, tariffs=KNOWN_TARIFFS)
+    ex_priced = PR.price(usage, rates)
+    ladder_priced = PR.price(S.scenario_usage(state, contracts), rates)
     return C.exhaustive_search_summary(ex_priced, ladder_priced)
 
 
@@ -184,7 +184,7 @@ def recommendation_upsert(spark: SparkSession, tables_dir: str, target_dir: str
     same input changes nothing. Returns the table after the merge.
     """
     state, contracts, rates, (_, end) = scenario_inputs(spark, tables_dir)
-    rec = C.recommend(PR.price(S.scenario_usage(state, contracts), rates, tariffs=KNOWN_TARIFFS))
+    rec = C.recommend(PR.price(S.scenario_usage(state, contracts), rates))
     rec = rec.withColumn("run_as_of", ntz_literal(end) if end else F.lit(None).cast("timestamp_ntz"))
     target = target_dir or new_run_dir(spark, "recommendations_table")
     return merge_by_key(spark, rec, target, ["meter_id"])

@@ -13,6 +13,7 @@ from gridcost.operators import readings as RD
 from gridcost.operators import scenarios as S
 from gridcost.operators import single_power as SP
 from gridcost.operators.pricing import MissingRateError, price, rates_in_force
+from gridcost.plans import contracts as PK
 from gridcost.plans import curves as PC
 from tests.tables import TEST_RATES, rate_rows, reading, write_tables
 
@@ -189,6 +190,25 @@ def test_missing_rate_fails(spark, tmp_path):
         rates_in_force(PC.T.tariff_rates(spark, folder), "2025-08-01", ["BTINFLU"])
 
 
+def test_only_tariffs_in_use_need_a_rate(spark, tmp_path):
+    rates = rate_rows(rates=[r for r in TEST_RATES if r[1] == "large"])
+    curve = [reading("00000000000001", "2024-07-01 12:00:00", 60000)]
+    folder = write_tables(spark, str(tmp_path / "large"), load_curve=curve, rates=rates)
+    rated = PK.scenario_rates(spark, folder)
+    assert rated.count() == PK.all_scenarios(spark, folder).count() > 0
+    assert {r["overrun_eur_h"] for r in rated.collect()} == {12.41}
+    curve = [reading("00000000000001", "2024-07-01 12:00:00", 6000)]
+    folder = write_tables(spark, str(tmp_path / "small"), load_curve=curve, rates=rates)
+    with pytest.raises(Exception, match="no rate row in force"):
+        PK.priced(spark, folder).select("total_eur").collect()
+
+
+def test_huge_powers_do_not_stop_profiles(spark, tmp_path):
+    folder = write_tables(spark, str(tmp_path), load_curve=[reading("00000000000001", "2024-07-01 12:00:00", 3 * 10**12)])
+    assert PC.band_totals(spark, folder).first()["peak_kva"] == 3.3e9
+    assert PC.meter_profile(spark, folder).first()["peak_kva"] == 3.3e9
+
+
 def test_exhaustive_search_keeps_meters_above_the_report_limit(spark, tmp_path):
     rows = [reading("00000000000001", "2024-07-01 12:00:00", 40000)]
     folder = write_tables(spark, str(tmp_path), load_curve=rows)
