@@ -14,9 +14,11 @@ small sets, whose segments are few, file them. Frequencies come from a bounded s
 costs alone.
 
 Sets that met under a key are compared exactly. To spare the square of large groups, each set is
-first compared with the one set it meets most often, if their sketches agree. Where sets that met are in different classes
-after that, those outside the group's main class are compared with all of the group, in tiles of
-bounded size: every set travels once for each tile that it is compared with, not for each partner.
+first compared with the one set it meets most often, if their sketches agree. Where sets that met
+are in different classes after that, those outside the main class look at the sketches of all that
+they met. Only groups that sketches still connect are compared by shingles. Both comparisons work in
+tiles of bounded size: every set travels once for each tile that it is compared with, not for each
+partner.
 """
 
 from __future__ import annotations
@@ -45,6 +47,11 @@ SLOTS = 1 << 23
 TILE = 1024
 # Smallest hashes kept of each set, one byte each, and how many have to agree for an early look.
 SKETCH, AGREE = 64, 42
+# Slots in which sketches of similar sets may differ. Each different shingle changes one slot at most,
+# so this is exact for up to 40 of them; above, a similar pair differs in more with a chance below 1e-8.
+DIFFER = 40
+# Sketches that one task compares on average.
+PART_SKETCHES = 100_000
 
 _U = np.uint64
 
@@ -219,6 +226,82 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["set", "head"]).filter(pa.array(alike))
 
 
+def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The nodes of the links (a, b), and for each of them the smallest node it is connected with."""
+    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
+    x, y = at[: len(a)], at[len(a) :]
+    label = np.arange(len(nodes))
+    while True:
+        low = label.copy()
+        np.minimum.at(low, x, label[y])
+        np.minimum.at(low, y, label[x])
+        low = low[low]
+        if (low == label).all():
+            return nodes, nodes[label]
+        label = low
+
+
+def _close(rows: pa.Table, percent: int) -> pa.Table:
+    """Links that connect all sets of different classes whose sizes and sketches allow a link."""
+    tile, sets, classes, size = (rows.column(c).to_numpy() for c in ("tile", "set", "component", "size"))
+    outer, inner = (rows.column(c).to_numpy() for c in ("outer", "inner"))
+    sketch = np.frombuffer(b"".join(rows.column("x").to_pylist()), np.uint8).reshape(-1, SKETCH)
+    order = np.argsort(tile, kind="stable")
+    start = np.flatnonzero(np.concatenate([[True], np.diff(tile[order]) != 0]))
+    nodes, labels = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
+    for members in np.split(order, start[1:]):
+        left, right = members[outer[members]], members[inner[members]]
+        for first in range(0, len(left), 256):
+            some = left[first : first + 256]
+            a, b = size[some][:, None], size[right]
+            fits = (100 * np.minimum(a, b) >= percent * np.maximum(a, b)) & (classes[some][:, None] != classes[right])
+            x, y = np.nonzero(fits)
+            x, y = some[x], right[y]
+            most = (size[x] + size[y]) * (100 - percent) // (100 + percent)
+            near = (sketch[x] != sketch[y]).sum(axis=1) <= np.minimum(most, DIFFER)
+            if near.any():
+                node, label = _joined(sets[x[near]], sets[y[near]])
+                nodes.append(node)
+                labels.append(label)
+    return pa.table({"a": np.concatenate(nodes), "b": np.concatenate(labels)})
+
+
+def _placed(member: DataFrame) -> DataFrame:
+    """``member`` (group, set, component) of groups with several classes, dealt to rows and columns of tiles.
+
+    Sets outside the main class of a group are dealt to rows, all of them to columns.
+    """
+    counts = member.groupBy("group", "component").count()
+    main = counts.groupBy("group").agg(
+        F.max_by("component", F.struct("count", "component")).alias("main"),
+        F.sum("count").alias("inside"),
+        (F.sum("count") - F.max("count")).alias("outside"),
+    )
+    tiles = lambda n: F.ceil(F.col(n) / TILE).cast("long")
+    member = member.join(main.where("outside > 0"), "group").withColumns({"across": tiles("inside"), "down": tiles("outside")})
+    return member.withColumns({c: F.pmod(F.xxhash64("set"), n) for c, n in (("row", "down"), ("column", "across"))})
+
+
+def _tiled(placed: DataFrame, *others: str) -> DataFrame:
+    """A row for every ``tile`` of each placed set, with the side or sides it is on.
+
+    An outer set belongs to all tiles of its row; every set belongs to all tiles of its column.
+    """
+    spots = F.expr(
+        """array_union(
+            transform(sequence(0L, down - 1), r -> struct(r AS r, column AS c)),
+            IF(component <> main, transform(sequence(0L, across - 1), c -> struct(row AS r, c AS c)), array()))"""
+    )
+    return placed.withColumn("spot", F.explode(spots)).select(
+        F.xxhash64("group", "spot").alias("tile"),
+        "set",
+        "component",
+        *others,
+        F.expr("component <> main AND spot.r = row").alias("outer"),
+        F.expr("spot.c = column").alias("inner"),
+    )
+
+
 def _with_heads(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.RecordBatch]:
     """The pairs (set, head) whose shingles x and y are similar."""
     for batch in batches:
@@ -337,49 +420,25 @@ def near_duplicate_classes(
     pairs.mapInArrow(lambda it: _with_heads(it, percent), "a long, b long").write.parquet(f"{place}/links-0")
     classes = connected_components(spark.read.parquet(f"{place}/links-0"))
 
-    # What met and is still apart: groups of sets that mixed meetings connect.
-    now = met.join(classes.withColumnRenamed("node", "set"), "set", "left")
-    now = now.select("meeting", "set", F.coalesce("component", "set").alias("component"))
-    spread = now.groupBy("meeting").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.min("set").alias("b"))
-    apart = now.join(spread.where("lo <> hi"), "meeting").select(F.col("set").alias("a"), "b", "component").distinct()
-    apart.write.parquet(f"{place}/apart")
+    # What met, is still apart and has sketches that allow a link.
+    now = met.select(F.col("meeting").alias("group"), "set").distinct()
+    now = now.join(classes.withColumnRenamed("node", "set"), "set", "left")
+    _placed(now.withColumn("component", F.coalesce("component", "set"))).write.parquet(f"{place}/apart")
     apart = spark.read.parquet(f"{place}/apart")
-    groups = connected_components(apart.select("a", "b")).select(F.col("node").alias("set"), F.col("component").alias("group"))
+    drawn = sets_of.groupBy("set").agg(F.max("size").alias("size"), F.first("sketch").alias("x"))
+    tiled = _tiled(apart.join(drawn, "set"), "size", "x")
+    tasks = 1 + apart.count() // PART_SKETCHES
+    close = tiled.groupBy(F.pmod("tile", F.lit(tasks))).applyInArrow(lambda t: _close(t, percent), "a long, b long")
+    close.distinct().write.parquet(f"{place}/close")
+    groups = connected_components(spark.read.parquet(f"{place}/close")).toDF("set", "group")
+
     # Sizes of similar sets are at most one step apart; a set joins its own step and the one below.
     step = F.floor(F.log(F.col("size")) / F.log(F.lit(100 / (percent - 1))))
-    sizes = sets_of.groupBy("set").agg(F.max("size").alias("size"))
-    member = apart.select(F.col("a").alias("set"), "component").distinct().join(groups, "set").join(sizes, "set")
-    member = member.select("set", "component", F.explode(F.array(*(F.struct("group", (step - i).alias("step")) for i in (0, 1)))).alias("group"))
-    counts = member.groupBy("group", "component").count()
-    main = counts.groupBy("group").agg(
-        F.max_by("component", F.struct("count", "component")).alias("main"),
-        F.sum("count").alias("inside"),
-        (F.sum("count") - F.max("count")).alias("outside"),
-    )
-    tiles = lambda n: F.ceil(F.col(n) / TILE).cast("long")
-    member = member.join(main.where("outside > 0"), "group").withColumns({"across": tiles("inside"), "down": tiles("outside")})
-    member = member.withColumns(
-        {c: F.pmod(F.xxhash64("set"), F.greatest(n, F.lit(1))) for c, n in (("row", "down"), ("column", "across"))}
-    )
-    # An outer set belongs to all tiles of its row; every set belongs to all tiles of its column.
-    spots = F.expr(
-        """array_union(
-            transform(sequence(0L, down - 1), r -> struct(r AS r, column AS c)),
-            IF(component <> main, transform(sequence(0L, across - 1), c -> struct(row AS r, c AS c)), array()))"""
-    )
-    member = shingles_of(member.select("set", "group", "component", "main", "row", "column", "across", "down"))
-    tiled = member.withColumn("spot", F.explode(spots)).select(
-        "set",
-        "component",
-        "x",
-        (F.expr("component <> main AND spot.r = row")).alias("outer"),
-        (F.expr("spot.c = column")).alias("inner"),
-        "group",
-        "spot",
-    )
-    tiled.groupBy("group", "spot").applyInArrow(lambda t: _tile(t, percent), "a long, b long").write.parquet(
-        f"{place}/links-1"
-    )
+    steps = F.array(*(F.struct("group", (step - i).alias("step")) for i in (0, 1)))
+    member = groups.join(apart.select("set", "component").distinct(), "set").join(drawn.drop("x"), "set")
+    member = shingles_of(_placed(member.select("set", "component", F.explode(steps).alias("group"))))
+    tiled = _tiled(member, "x")
+    tiled.groupBy("tile").applyInArrow(lambda t: _tile(t, percent), "a long, b long").write.parquet(f"{place}/links-1")
     links = spark.read.parquet(f"{place}/links-0", f"{place}/links-1")
     classes = connected_components(links).withColumnRenamed("node", "set")
 
