@@ -30,7 +30,9 @@ WINDOW = 8
 # Shorter documents have histograms too thin to judge.
 MIN_WORDS_TO_COMPARE = 50
 MAX_CHAR_DISTANCE = 0.33
-MAX_WORD_DISTANCE = 0.50
+# A text without any common word is 0.29 from its language's reference. Of the thresholds below
+# that, this one agrees best with documents labelled good or bad.
+MAX_WORD_DISTANCE = 0.25
 
 
 # Character classes of the histogram; what is in none of them (mostly a-z) is a class of its own.

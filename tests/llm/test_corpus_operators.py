@@ -15,7 +15,7 @@ from gridcost.llm.license_notices import find_notices
 from gridcost.llm.line_dedup import drop_shared_lines
 from gridcost.llm.near_duplicates import near_duplicate_classes
 from gridcost.llm.pseudonyms import pseudonymise
-from gridcost.llm.quality import drop_low_quality, judge_quality
+from gridcost.llm.quality import COMMON_WORDS, drop_low_quality, judge_quality
 from gridcost.llm.repeated_passages import drop_repeated_passages
 from gridcost.llm.source_mix import frame_positions, interleave_sources, shares_of
 from gridcost.llm.warc import archive_pages, read_archives
@@ -108,6 +108,20 @@ def test_quality_counts_and_verdicts(docs, texts, none):
     assert judge_quality(none).isEmpty()
 
 
+def test_texts_without_common_words_are_dropped(spark):
+    rng = random.Random(3)
+    rows = []
+    for lang, common in COMMON_WORDS.items():
+        for i in range(12):
+            text = ["".join(rng.choices("bcdfghklmnprstvz", k=6)) for _ in range(100)]
+            if i:  # a sixth of the words, the first ones more often
+                text[:17] = common[:4] + common[:1] + common
+            rng.shuffle(text)
+            rows.append((len(rows), " ".join(text), lang))
+    got = judge_quality(spark.createDataFrame(rows, "doc_id long, text string, lang string")).collect()
+    assert {r.doc_id for r in got if not r.kept} == {0, 12, 24, 36}
+
+
 def test_shared_lines_stay_in_the_last_document(docs, texts, none):
     def key(line):
         return line.strip(" \t\n\v\f\r").translate(LOWER)
