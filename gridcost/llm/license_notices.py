@@ -72,7 +72,7 @@ def _places(text: bytes, phrase: bytes) -> Iterator[int]:
 def find_notices(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", notices: dict[str, str] | None = None
 ) -> DataFrame:
-    """``doc`` and ``notices``, all places of exact phrases and of notices, for every row.
+    """``doc``, ``n_words`` and ``notices``, all places of exact phrases and of notices, for every row.
 
     Words are runs of letters, digits and characters beyond ASCII, A-Z lower-cased; places are
     word numbers from 0. ``score`` is 1 less the share of wrong characters. Null has no words.
@@ -83,9 +83,11 @@ def find_notices(
         fuzzy = [_Notice(t, label) for t, label in notices.items()]
         exact = [(f" {t} ".encode(), label) for t, label in PHRASES.items()]
         for batch in batches:
-            rows = []
+            rows, n_words = [], []
             for text in batch.column("text").to_pylist():
-                plain = b" " + b" ".join((text or "").encode().translate(_PLAIN).split()) + b" "
+                words = (text or "").encode().translate(_PLAIN).split()
+                n_words.append(len(words))
+                plain = b" " + b" ".join(words) + b" "
                 found = []
                 for phrase, label in exact:
                     for at in _places(plain, phrase):
@@ -104,7 +106,8 @@ def find_notices(
                     + [("last_word", pa.int32()), ("errors", pa.int32()), ("score", pa.float64())]
                 )
             )
-            yield pa.record_batch([batch.column("doc"), pa.array(rows, kind)], names=["doc", "notices"])
+            columns = [batch.column("doc"), pa.array(n_words, pa.int64()), pa.array(rows, kind)]
+            yield pa.record_batch(columns, names=["doc", "n_words", "notices"])
 
     rows = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).cast("string").alias("text"))
-    return rows.mapInArrow(search, f"doc long, notices {_FOUND}")
+    return rows.mapInArrow(search, f"doc long, n_words long, notices {_FOUND}")

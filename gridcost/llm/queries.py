@@ -75,10 +75,11 @@ def repeated_passages_removed(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def license_labels(spark: SparkSession, tables: str) -> DataFrame:
-    """Per document: places of exact license phrases, and labels of all notices found."""
+    """Per document: its words, places of exact license phrases, and labels of all notices found."""
     found = find_notices(_table(spark, tables, "documents"))
-    return found.selectExpr("doc AS doc_id", "notices", "filter(notices, x -> x.exact) AS base").selectExpr(
+    return found.selectExpr("doc AS doc_id", "n_words", "notices", "filter(notices, x -> x.exact) AS base").selectExpr(
         "doc_id",
+        "n_words",
         "bigint(size(base)) AS n_base",
         "bigint(array_min(base.first_word)) AS first_word",
         "bigint(array_max(base.first_word)) AS last_word",

@@ -16,6 +16,7 @@ from gridcost.llm.line_dedup import drop_shared_lines
 from gridcost.llm.near_duplicates import near_duplicate_classes
 from gridcost.llm.pseudonyms import pseudonymise
 from gridcost.llm.quality import COMMON_WORDS, drop_low_quality, judge_quality
+from gridcost.llm.queries import license_labels
 from gridcost.llm.repeated_passages import drop_repeated_passages
 from gridcost.llm.source_mix import frame_positions, interleave_sources, shares_of
 from gridcost.llm.warc import archive_pages, read_archives
@@ -187,13 +188,23 @@ def test_license_notices(spark):
         (2, "licensed goods under the counter"),
         (3, None),
     ]
-    got = {r.doc: r.notices for r in find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    found = find_notices(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc: r.n_words for r in found} == {i: len(plain_words(t)) for i, t in rows}
+    got = {r.doc: r.notices for r in found}
     assert [(n.label, n.first_word) for n in got[0] if n.exact] == [("cc-by", 0), ("cc-by", 5), ("cc-by", 7), ("reserved", 2)]
     (found,) = got[1]
     assert (found.label, found.exact, found.first_word, found.last_word) == ("apache", False, 2, 6) and found.errors > 0
     assert got[2] == got[3] == []
 
 
+def test_license_labels_count_words(spark, tmp_path):
+    docs = spark.createDataFrame([(1, "CC-BY, all rights reserved"), (2, None)], "doc_id long, text string")
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    got = license_labels(spark, str(tmp_path))
+    assert dict(got.dtypes)["n_words"] == "bigint"
+    assert {r.doc_id: r.n_words for r in got.collect()} == {1: 5, 2: 0}
+
+
 def test_pseudonyms_keep_format_and_links(spark):
     # Made-up personal data for this test.
     text = "4111111111111111 4111111111111112 29.02.1980 30.02.1980 +1 (017) 555-7713 10.1.2.3 300.1.2.3 an.a@b.example"
