@@ -3,62 +3,67 @@
 Each source is cut into blocks of documents. With weight w, its k-th block may be read from
 position (k - 1) / w on and has to be read before position k / w. Serving the released block
 with the earliest deadline meets every such window, so after any number of blocks no source is a
-whole block away from its target. The pattern repeats after a fixed number of positions; only
-that frame is worked out one by one, and every block's position follows from it by arithmetic.
+whole block away from its target. Windows follow from the exact weights: rounded ones would add
+up to whole blocks in large tables.
 """
 
 from __future__ import annotations
 
 import heapq
-from collections.abc import Mapping
+import math
+from collections.abc import Mapping, Sequence
+from fractions import Fraction
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gridcost.session import bounded_broadcast
+
 BLOCK_DOCS = 100
-# Positions in a frame: weights are rounded to multiples of 1 / FRAME.
-FRAME = 2_000
 # Documents numbered together in one task.
 BUCKET_DOCS = 2_000
 
 
-def shares_of(weights: Mapping[str | None, float], frame: int = FRAME) -> dict[str | None, int]:
-    """Whole numbers of positions in a frame, at least one each, closest to the weights."""
-    if not weights or min(weights.values()) <= 0 or len(weights) > frame:
-        raise ValueError(f"weights must be positive, for 1 to {frame} sources")
-    exact = {s: w * frame / sum(weights.values()) for s, w in weights.items()}
-    shares = {s: max(1, int(x)) for s, x in exact.items()}
-    while (left := frame - sum(shares.values())) != 0:
-        step = 1 if left > 0 else -1
-        free = [s for s in shares if shares[s] + step >= 1]
-        shares[max(free, key=lambda s: (step * (exact[s] - shares[s]), str(s)))] += step
-    return shares
-
-
-def frame_positions(shares: Mapping[str | None, int]) -> list[tuple[str | None, int, int]]:
-    """(source, block in the frame, position) for each position, earliest deadline first."""
-    frame = sum(shares.values())
-    waiting = {0: [(-(-frame // n), str(s), s, 0) for s, n in shares.items()]}
-    ready: list[tuple] = []
-    out = []
-    for position in range(frame):
+def block_positions(blocks: Sequence[int], weights: Sequence[float]) -> np.ndarray:
+    """Positions of all blocks of the first source, then of the second one, and so on.
+
+    Once a source has run out there is no schedule without gaps that keeps to the weights. From
+    there on blocks are read in the order of the middles of their windows, so at any time the
+    others are within half a block of where their weights would have them.
+    """
+    if min(weights) <= 0:
+        raise ValueError("weights must be positive")
+    exact = [Fraction(w) for w in weights]
+    scale = math.lcm(*(w.denominator for w in exact))
+    parts = [int(w * scale) for w in exact]
+    total = sum(parts)
+    first = np.concatenate([[0], np.cumsum(blocks)])
+    out = np.full(first[-1], -1)
+    waiting = {0: [(-(-total // n), i, 0) for i, n in enumerate(parts)]}
+    ready: list[tuple[int, int, int]] = []
+    position, left = 0, True
+    while left:
         for block in waiting.pop(position, []):
             heapq.heappush(ready, block)
-        _, name, source, k = heapq.heappop(ready)
-        out.append((source, k, position))
-        k, n = k + 1, shares[source]
-        if k < n:
-            release = max(position + 1, k * frame // n)
-            waiting.setdefault(release, []).append((-(-(k + 1) * frame // n), name, source, k))
+        _, i, k = heapq.heappop(ready)
+        out[first[i] + k] = position
+        position, k = position + 1, k + 1
+        release = max(position, k * total // parts[i])
+        waiting.setdefault(release, []).append((-(-(k + 1) * total // parts[i]), i, k))
+        left = k < blocks[i]
+    rest = np.flatnonzero(out < 0)
+    source = np.searchsorted(first, rest, "right") - 1
+    middle = (rest - first[source] + 0.5) * np.array([total / n for n in parts])[source]
+    out[rest[np.lexsort((source, middle))]] = np.arange(position, len(out))
     return out
 
 
 def source_sizes(docs: DataFrame, source_col: str = "source") -> dict[str | None, int]:
-    """Documents of each source; there may be as many sources as a frame has positions."""
-    rows = docs.groupBy(F.col(source_col).cast("string").alias("s")).count().limit(FRAME + 1).collect()
-    if len(rows) > FRAME:
-        raise ValueError(f"more than {FRAME} sources")
-    return {r["s"]: r["count"] for r in rows}
+    """Documents of each source, in the order of their names, so that a mix can be repeated."""
+    rows = docs.groupBy(F.col(source_col).cast("string").alias("s")).count().collect()
+    return {r["s"]: r["count"] for r in sorted(rows, key=lambda r: (r["s"] is not None, r["s"] or ""))}
 
 
 def tempered_weights(sizes: Mapping[str | None, int], power: float = 0.5) -> dict[str | None, float]:
@@ -88,38 +93,38 @@ def interleave_sources(
     weights = tempered_weights(sizes) if weights is None else {s: w for s, w in weights.items() if s in sizes}
     if missing := sizes.keys() - weights.keys():
         raise ValueError(f"no weight for sources {sorted(map(str, missing))[:10]}")
-    shares = shares_of(weights)
     spark = docs.sparkSession
-    # One row for each source and one for each position of a frame: at most FRAME rows each.
+    blocks = [-(-n // block_docs) for n in sizes.values()]
+    slots = block_positions(blocks, [weights[s] for s in sizes])
+    # One row for each source, which the number of its first block stands for, and one for each block.
+    first = (np.cumsum(blocks) - blocks).tolist()
     buckets = spark.createDataFrame(
-        [(s, shares[s], -(-n // BUCKET_DOCS)) for s, n in sizes.items()], "_source string, _share long, _buckets long"
+        [(s, at, -(-n // BUCKET_DOCS)) for at, (s, n) in zip(first, sizes.items(), strict=True)],
+        "_source string, _first long, _buckets long",
     )
-    positions = spark.createDataFrame(frame_positions(shares), "_source string, _block long, _position long")
+    positions = spark.createDataFrame(pa.table({"_block": np.arange(len(slots)), "_slot": slots}))
 
     names = docs.columns
     plain = docs.toDF(*(f"c{i}" for i in range(len(names))))
     own, key = F.col(f"c{names.index(source_col)}").cast("string"), F.xxhash64(f"c{names.index(id_col)}")
-    dealt = plain.join(F.broadcast(buckets), own.eqNullSafe(F.col("_source")), "left").withColumn(
+    dealt = plain.join(bounded_broadcast(buckets), own.eqNullSafe(F.col("_source"))).withColumn(
         "_bucket", F.pmod(key, F.col("_buckets"))
     )
     # Numbers within a source: those of earlier buckets, then the row's own within its bucket.
-    before = Window.partitionBy("_source").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = dealt.groupBy("_source", "_bucket").count().select(
-        F.col("_source").alias("_s"), F.col("_bucket").alias("_b"), F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
+    before = Window.partitionBy("_first").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = dealt.groupBy("_first", "_bucket").count().select(
+        "_first", "_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")
     )
-    inside = Window.partitionBy("_source", "_bucket").orderBy(key, f"c{names.index(id_col)}")
+    inside = Window.partitionBy("_first", "_bucket").orderBy(key, f"c{names.index(id_col)}")
     numbered = (
         dealt.withColumn("_row", F.row_number().over(inside) - 1)
-        .join(offsets, F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_bucket") == F.col("_b")))
+        .join(offsets, ["_first", "_bucket"])
         .withColumn("_number", F.col("_before") + F.col("_row"))
-        .withColumn("_nth", F.expr(f"_number div {block_docs}"))
-        .drop("_s", "_b")
-    )
-    placed = numbered.join(
-        F.broadcast(positions.withColumnRenamed("_source", "_s")),
-        F.col("_source").eqNullSafe(F.col("_s")) & (F.col("_nth") % F.col("_share") == F.col("_block")),
+        .withColumn("_block", F.expr(f"_first + _number div {block_docs}"))
     )
-    slot = F.expr("_nth div _share") * F.lit(sum(shares.values())) + F.col("_position")
+    placed = numbered.join(bounded_broadcast(positions), "_block")
     return placed.select(
-        *plain.columns, slot.alias("mix_slot"), (slot * block_docs + F.col("_number") % block_docs).alias("mix_order")
+        *plain.columns,
+        F.col("_slot").alias("mix_slot"),
+        (F.col("_slot") * block_docs + F.col("_number") % block_docs).alias("mix_order"),
     ).toDF(*names, "mix_slot", "mix_order")

@@ -6,6 +6,7 @@ import random
 import re
 from collections import defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -18,7 +19,7 @@ from gridcost.llm.pseudonyms import pseudonymise
 from gridcost.llm.quality import COMMON_WORDS, drop_low_quality, judge_quality
 from gridcost.llm.queries import license_labels
 from gridcost.llm.repeated_passages import drop_repeated_passages
-from gridcost.llm.source_mix import frame_positions, interleave_sources, shares_of
+from gridcost.llm.source_mix import block_positions, interleave_sources
 from gridcost.llm.warc import archive_pages, read_archives
 
 LOWER = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -225,16 +226,28 @@ def test_short_numbers_are_permuted(spark):
     assert pseudonymise(dates, "key").select("text").distinct().count() == 3000
 
 
-def test_mix_stays_within_a_block(spark, docs, none):
+@pytest.mark.parametrize("blocks, weights", [
+    ([500, 300, 130], [5.0, 3.0, 1.3]),
+    ([50_000] + [5_263] * 19, [5_000_000**0.5] + [526_300**0.5] * 19),
+    ([3] * 2_500, [1 + i % 7 for i in range(2_500)]),
+])
+def test_prefixes_keep_to_the_weights(blocks, weights):
+    places = block_positions(blocks, weights)
+    assert sorted(places) == list(range(sum(blocks)))
+    parts = np.split(places, np.cumsum(blocks)[:-1])
+    until = min(p[-1] for p in parts) + 1
+    for p, w in zip(parts, weights, strict=True):
+        assert (np.diff(p) > 0).all()
+        length = np.arange(until + 1)
+        assert (abs(np.searchsorted(p, length) - length * w / sum(weights)) < 1).all()
+
+
+def test_mix_keeps_every_row(spark, docs, none):
     weights = {"a": 5.0, "b": 3.0, None: 1.3}
-    shares = shares_of(weights)
-    done, total = dict.fromkeys(shares, 0), sum(shares.values())
-    for source, k, position in frame_positions(shares):
-        assert done[source] == k
-        done[source] += 1
-        assert all(abs(n - (position + 1) * shares[s] / total) < 1 for s, n in done.items())
     mixed = interleave_sources(docs, weights, block_docs=3)
     assert mixed.count() == docs.count() == mixed.select("mix_order").distinct().count()
+    many = spark.range(2_100).selectExpr("id AS doc_id", "string(id) AS source")
+    assert interleave_sources(many).select("mix_order").distinct().count() == 2_100
     assert interleave_sources(none).isEmpty()
     with pytest.raises(ValueError):
         interleave_sources(docs, {"a": 1.0})
