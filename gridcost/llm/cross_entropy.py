@@ -5,8 +5,9 @@ documents and one from the whole corpus, whose counts are scaled to the target's
 scores the difference of both models' losses per word, without its own share in the counts.
 
 With add-alpha smoothing the logarithm of P(w | h) is a term of the pair (h, w) less a term of h.
-So every n-gram's occurrences are dealt to the task that owns its key; it counts them, and adds up
-the terms for each document. No table of counts is sent or looked up anywhere.
+So every n-gram is dealt, once for each document, to the task that owns its key; it adds up the
+counts, and the terms for each document. Only n-grams in very many documents stay where the texts
+are: their totals are counted first and sent to all tasks, so no task has to hold all their documents.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcost.llm.packed_keys import PART_PAIRS, SCHEMA, pack, unpack
+from gridcost.llm.packed_keys import PART_PAIRS, SCHEMA, pack, unpack, unpack_times
 from gridcost.llm.text_arrays import chunks, mixed, texts_of, windows_of, words_of
 from gridcost.session import new_run_dir
 
@@ -27,6 +28,10 @@ ALPHA = 0.1
 BIGRAM_WEIGHT = 0.5
 # One in so many words, chosen by hash, is kept to estimate the size of the vocabulary.
 WORD_SAMPLE = 64
+# N-grams in so many documents, or in one of 10,000 if that is more, count as common.
+COMMON_DOCS = 100_000
+# Common n-grams are looked for in one of so many documents.
+DOC_SAMPLE = 64
 
 _ONE, _U = np.uint64(1), np.uint64
 _END = _U(0xC2B2AE3D27D4EB4F)
@@ -42,38 +47,119 @@ def _counts(batch: pa.RecordBatch) -> pa.RecordBatch:
     return pa.record_batch(columns, names=["doc", "target", "n_words", "sample"])
 
 
-def _grams(batch: pa.RecordBatch, parts: int) -> Iterator[pa.RecordBatch]:
-    """Words (lowest bit 0) and pairs of words (1), the last word paired with the end of the text."""
+def _grams(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Keys, rows and numbers of the n-grams of some texts, each once for every row it is in.
+
+    Words have the lowest bit 0, pairs of words 1; the last word is paired with the end of the text.
+    """
     words = words_of(texts_of(batch.column("text")))
     start, pair = windows_of(words, 2)
     row = words.row()
     full = np.flatnonzero(np.diff(words.first))
     last = mixed(words.key[words.first[full + 1] - 1] ^ _END)
     key = np.concatenate([words.key & ~_ONE, pair | _ONE, last | _ONE])
+    row = np.concatenate([row, row[start], full])
+    order = np.lexsort((row, key))
+    key, row = key[order], row[order]
+    fresh = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (row[1:] != row[:-1])])[: len(key)])
+    return key[fresh], row[fresh], np.diff(np.append(fresh, len(key)))
+
+
+def _known(key: np.ndarray, common: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys are in the sorted array ``common``, and where these are in it."""
+    at = np.searchsorted(common, key)
+    known = np.append(common, _U(0))[at] == key
+    known &= at < len(common)
+    return known, at[known]
+
+
+def _packed(batch: pa.RecordBatch, parts: int, common: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The n-grams of some texts that are not common ones, packed for the shuffle."""
+    key, row, times = _grams(batch)
+    rare = ~_known(key, common)[0]
     owner = batch.column("doc").to_numpy() * 2 + batch.column("target").to_numpy(zero_copy_only=False)
-    yield from pack(key, np.concatenate([row, row[start], full]), owner, parts)
+    yield from pack(key[rare], row[rare], owner, parts, times[rare])
+
+
+def _common_grams(rows: DataFrame, n_docs: int) -> np.ndarray:
+    """Sorted keys of the n-grams in so many documents that one task could not hold them all.
+
+    They are found in a sample of the documents. That only decides where an n-gram is counted.
+    """
+    least = max(COMMON_DOCS, n_docs // 10_000)
+    if n_docs < least:
+        return np.empty(0, np.uint64)
+    sample = rows.where(F.pmod(F.xxhash64("doc"), F.lit(DOC_SAMPLE)) == 0)
+    keys = sample.mapInArrow(
+        lambda it: (_frequencies(c) for b in it for c in chunks(b)), "gram long, n long"
+    )
+    often = keys.groupBy("gram").agg(F.sum("n").alias("n")).where(F.col("n") >= least / DOC_SAMPLE)
+    return np.sort(np.array([r["gram"] for r in often.select("gram").collect()], np.int64).view(np.uint64))
+
+
+def _frequencies(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """In how many of some texts each n-gram is."""
+    key, n = np.unique(_grams(batch)[0], return_counts=True)
+    return pa.record_batch([pa.array(key.view(np.int64)), pa.array(n.astype(np.int64))], names=["gram", "n"])
+
+
+def _common_totals(rows: DataFrame, common: np.ndarray) -> np.ndarray:
+    """How often each common n-gram is in all documents (first row) and in the target's (second)."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros((2, len(common)))
+        for batch in (c for b in batches for c in chunks(b)):
+            key, row, times = _grams(batch)
+            known, at = _known(key, common)
+            target = batch.column("target").to_numpy()[row[known]]
+            sums += [np.bincount(at, n, len(common)) for n in (times[known], times[known] * target)]
+        columns = [pa.array(np.arange(len(common))), *(pa.array(n.astype(np.int64)) for n in sums)]
+        yield pa.record_batch(columns, names=["gram", "everywhere", "wanted"])
+
+    totals = rows.mapInArrow(count, "gram long, everywhere long, wanted long").groupBy("gram")
+    found = totals.agg(F.sum("everywhere"), F.sum("wanted")).orderBy("gram").collect()
+    return np.array([r[1:] for r in found], np.int64).T
+
+
+def _common_terms(batch: pa.RecordBatch, common: np.ndarray, totals: np.ndarray, ratio: float, vocabulary: float) -> pa.RecordBatch:
+    """The sum of terms over the common n-grams, for each document that has any."""
+    key, row, own = _grams(batch)
+    known, at = _known(key, common)
+    row, own = row[known], own[known]
+    target = batch.column("target").to_numpy()[row]
+    term = _term(key[known], own, target, totals[0][at], totals[1][at], ratio, vocabulary)
+    rows, at = np.unique(row, return_inverse=True)
+    return pa.record_batch([batch.column("doc").take(pa.array(rows)), pa.array(np.bincount(at, term).astype(float))], names=["doc", "gain"])
+
+
+def _term(
+    key: np.ndarray, own: np.ndarray, target: np.ndarray, everywhere: np.ndarray, wanted: np.ndarray, ratio: float, vocabulary: float
+) -> np.ndarray:
+    """log P(target) - log P(background) of n-grams, times their number ``own`` in a document."""
+    everywhere, wanted = (everywhere - own) * ratio, wanted - own * target
+    log = np.log(wanted + ALPHA) - np.log(everywhere + ALPHA)
+    context = np.log(wanted + ALPHA * vocabulary) - np.log(everywhere + ALPHA * vocabulary)
+    pair = (key & _ONE).astype(bool)
+    return own * np.where(pair, BIGRAM_WEIGHT * log, (1 - BIGRAM_WEIGHT) * log - BIGRAM_WEIGHT * context)
 
 
 def _terms(rows: pa.Table, ratio: float, vocabulary: float) -> pa.Table:
-    """Each document's sum of log P(target) - log P(background) over the n-grams of one part.
+    """Each document's sum of terms over the n-grams of one part.
 
     A row for each batch of texts that was packed together holds the sums of its documents.
     """
     key, owner = unpack(rows)
+    times = unpack_times(rows)
     order = np.lexsort((owner, key))
-    key, owner = key[order], owner[order]
+    key, owner, times = key[order], owner[order], times[order]
     begins = np.concatenate([[True], key[1:] != key[:-1]])
     fresh = np.flatnonzero(begins | np.concatenate([[True], owner[1:] != owner[:-1]]))
-    own = np.diff(np.append(fresh, len(key)))
+    own = np.add.reduceat(times, fresh)
     gram = (np.cumsum(begins) - 1)[fresh]
     key, owner = key[fresh], owner[fresh]
     target = owner & 1
-    everywhere = (np.bincount(gram, own)[gram] - own) * ratio
-    wanted = np.bincount(gram, own * target)[gram] - own * target
-    log = np.log(wanted + ALPHA) - np.log(everywhere + ALPHA)
-    context = np.log(wanted + ALPHA * vocabulary) - np.log(everywhere + ALPHA * vocabulary)
-    pair = (key & _ONE).astype(bool)
-    term = own * np.where(pair, BIGRAM_WEIGHT * log, (1 - BIGRAM_WEIGHT) * log - BIGRAM_WEIGHT * context)
+    everywhere, wanted = np.bincount(gram, own)[gram], np.bincount(gram, own * target)[gram]
+    term = _term(key, own, target, everywhere, wanted, ratio, vocabulary)
     docs, at = np.unique(owner, return_inverse=True)
     gain = np.bincount(at, term)
     out: dict[str, list] = {"docs": [], "gains": []}
@@ -113,14 +199,24 @@ def loss_differences(docs: DataFrame, target: str, id_col: str = "doc_id", text_
     )
     counted.write.parquet(place)
     counted = docs.sparkSession.read.parquet(place)
-    total, wanted = counted.agg(F.sum("n_words"), F.sum(F.col("n_words") * F.col("target"))).first()
+    total, wanted, n_docs = counted.agg(F.sum("n_words"), F.sum(F.col("n_words") * F.col("target")), F.count("*")).first()
     if not wanted:
         return counted.select("doc", "n_words", F.lit(None).cast("double").alias("loss_difference"))
     sampled = counted.select(F.explode("sample").alias("word")).agg(F.count_distinct("word")).first()[0]
     vocabulary, ratio, parts = float(max(1, sampled) * WORD_SAMPLE), wanted / total, 1 + 2 * total // PART_PAIRS
-    packed = rows.mapInArrow(lambda it: (x for b in it for c in chunks(b) for x in _grams(c, parts)), SCHEMA)
+    common = _common_grams(rows, n_docs)
+    packed = rows.mapInArrow(
+        lambda it: (x for b in it for c in chunks(b) for x in _packed(c, parts, common)), f"{SCHEMA}, times binary"
+    )
     terms = packed.groupBy("part").applyInArrow(lambda t: _terms(t, ratio, vocabulary), "source long, docs binary, gains binary")
     gains = terms.groupBy("source").applyInArrow(_gathered, "doc long, gain double")
+    if len(common):
+        totals = _common_totals(rows, common)
+        gains = gains.union(
+            rows.mapInArrow(
+                lambda it: (_common_terms(c, common, totals, ratio, vocabulary) for b in it for c in chunks(b)), "doc long, gain double"
+            )
+        )
     gains = gains.groupBy("doc").agg(F.sum("gain").alias("gain"))
     return counted.join(gains, "doc", "left").select(
         "doc", "n_words", (-F.col("gain") / F.col("n_words")).alias("loss_difference")

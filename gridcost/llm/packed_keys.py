@@ -18,8 +18,10 @@ SCHEMA = "part int, source long, owners binary, counts binary, low binary, high
 PART_PAIRS = 1_500_000
 
 
-def pack(key: np.ndarray, owner: np.ndarray, owners: np.ndarray, parts: int) -> Iterator[pa.RecordBatch]:
-    """Rows for the pairs ``(key[i], owners[owner[i]])``."""
+def pack(
+    key: np.ndarray, owner: np.ndarray, owners: np.ndarray, parts: int, times: np.ndarray | None = None
+) -> Iterator[pa.RecordBatch]:
+    """Rows for the pairs ``(key[i], owners[owner[i]])``; ``times``, a number for each, is a further column."""
     if not len(key):
         return
     part = ((key >> np.uint64(40)) % np.uint64(parts)).astype(np.int32)
@@ -27,6 +29,8 @@ def pack(key: np.ndarray, owner: np.ndarray, owners: np.ndarray, parts: int) ->
     part, key, owner = part[order], key[order], owner[order]
     start = np.flatnonzero(np.concatenate([[True], part[1:] != part[:-1]]))
     columns: dict[str, list] = {c.split()[0]: [] for c in SCHEMA.split(", ")}
+    if times is not None:
+        times, columns["times"] = times[order], []
     for a, b in zip(start, [*start[1:], len(part)], strict=True):
         used, counts = np.unique(owner[a:b], return_counts=True)
         columns["part"].append(int(part[a]))
@@ -35,7 +39,9 @@ def pack(key: np.ndarray, owner: np.ndarray, owners: np.ndarray, parts: int) ->
         columns["counts"].append(counts.astype(np.uint16 if counts.max() < 1 << 16 else np.uint32).tobytes())
         columns["low"].append(key[a:b].astype(np.uint32).tobytes())
         columns["high"].append((key[a:b] >> np.uint64(32)).astype(np.uint8).tobytes())
-    types = [pa.int32(), pa.int64(), *[pa.binary()] * 4]
+        if times is not None:
+            columns["times"].append(times[a:b].astype(np.uint8 if times[a:b].max() < 1 << 8 else np.uint32).tobytes())
+    types = [pa.int32(), pa.int64(), *[pa.binary()] * (len(columns) - 2)]
     yield pa.record_batch([pa.array(v, t) for v, t in zip(columns.values(), types, strict=True)], names=list(columns))
 
 
@@ -49,3 +55,12 @@ def unpack(rows: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         low, high = np.frombuffer(low.as_buffer(), np.uint32), np.frombuffer(high.as_buffer(), np.uint8)
         keys.append(low | high.astype(np.uint64) << np.uint64(32))
     return np.concatenate(keys), np.concatenate(owners)
+
+
+def unpack_times(rows: pa.Table) -> np.ndarray:
+    """The numbers packed with the pairs, in the order of :func:`unpack`."""
+    times = []
+    for n, high in zip(rows.column("times"), rows.column("high"), strict=True):
+        n, pairs = n.as_buffer(), high.as_buffer().size
+        times.append(np.frombuffer(n, np.uint8 if n.size == pairs else np.uint32).astype(np.int64))
+    return np.concatenate(times)

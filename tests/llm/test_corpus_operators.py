@@ -7,14 +7,17 @@ import re
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+from gridcost.llm import cross_entropy
 from gridcost.llm.cross_entropy import loss_differences
 from gridcost.llm.decontamination import benchmark_hits
 from gridcost.llm.license_notices import find_notices
 from gridcost.llm.line_dedup import drop_shared_lines
 from gridcost.llm.near_duplicates import near_duplicate_classes
+from gridcost.llm.packed_keys import unpack, unpack_times
 from gridcost.llm.pseudonyms import pseudonymise
 from gridcost.llm.quality import COMMON_WORDS, drop_low_quality, judge_quality
 from gridcost.llm.queries import license_labels
@@ -279,3 +282,18 @@ def test_loss_difference_tells_held_out_texts_apart(spark):
     assert max(x for x, k in held_out if k == "good") < min(x for x, k in held_out if k == "bad")
 
 
+def test_common_ngrams_are_not_gathered_in_one_task(docs, monkeypatch):
+    gathered = {r.doc: r.loss_difference for r in loss_differences(docs, "doc_id % 3 = 0").collect()}
+    monkeypatch.setattr(cross_entropy, "COMMON_DOCS", 12)
+    monkeypatch.setattr(cross_entropy, "DOC_SAMPLE", 1)
+    sizes = []
+    find = cross_entropy._common_grams
+    monkeypatch.setattr(cross_entropy, "_common_grams", lambda *a: sizes.append(len(found := find(*a))) or found)
+    apart = {r.doc: r.loss_difference for r in loss_differences(docs, "doc_id % 3 = 0").collect()}
+    assert sizes[0] >= 20 and apart == pytest.approx(gathered)
+
+
+def test_ngrams_are_packed_once_for_each_document():
+    batch = pa.record_batch({"doc": [1, 2], "target": [0, 1], "text": ["the " * 1000, "the end"]})
+    rows = pa.Table.from_batches(cross_entropy._packed(batch, 1, np.empty(0, np.uint64)))
+    assert len(unpack(rows)[0]) == 3 + 4 and sorted(unpack_times(rows)) == [1] * 5 + [999, 1000]
