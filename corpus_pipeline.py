@@ -22,6 +22,14 @@ def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     return docs.join(rejected.select("doc"), F.col("doc_id") == F.col("doc"), "left_anti")
 
 
+def _one_row_each(docs: DataFrame) -> DataFrame:
+    """``docs`` with one row, the smallest, for each ``doc_id``; rows without an id stay."""
+    repeated = docs.groupBy(F.col("doc_id").alias("doc")).count().where("count > 1 AND doc IS NOT NULL")
+    copies = docs.join(repeated.select("doc"), F.col("doc_id") == F.col("doc"), "left_semi")
+    chosen = copies.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
+    return _without(docs, repeated).unionByName(chosen)
+
+
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents that pass the quality rules."""
     return drop_low_quality(docs)
@@ -33,8 +41,8 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
-    """The document with the smallest id of each class of near-duplicates."""
-    return _without(docs, near_duplicate_classes(docs).where("component <> doc"))
+    """The document with the smallest id of each class of near-duplicates, in one row."""
+    return _one_row_each(_without(docs, near_duplicate_classes(docs).where("component <> doc")))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

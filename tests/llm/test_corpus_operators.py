@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from gridcost.llm import cross_entropy
 from gridcost.llm.cross_entropy import loss_differences
 from gridcost.llm.decontamination import benchmark_hits
@@ -94,6 +95,12 @@ def test_near_duplicate_classes(docs, texts, none):
     assert near_duplicate_classes(none).isEmpty()
 
 
+def test_copies_with_the_same_id_leave_one_row(spark, docs):
+    once = corpus_pipeline.near_duplicates(spark, docs, "").collect()
+    twice = corpus_pipeline.near_duplicates(spark, docs.union(docs), "").collect()
+    assert sorted(r.doc_id for r in twice) == sorted(r.doc_id for r in once)
+
+
 def test_quality_counts_and_verdicts(docs, texts, none):
     got = {r.doc_id: r for r in judge_quality(docs).collect()}
     assert got.keys() == texts.keys()
