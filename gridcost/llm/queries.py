@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gridcost.llm.credentials import LEARNT, find_secrets
 from gridcost.llm.cross_entropy import loss_differences
 from gridcost.llm.decontamination import benchmark_hits
 from gridcost.llm.line_dedup import drop_shared_lines
+from gridcost.llm.lexical_ranking import rank_documents
 from gridcost.llm.license_notices import find_notices
 from gridcost.llm.near_duplicates import near_duplicate_classes
 from gridcost.llm.pseudonyms import pseudonymise
@@ -118,3 +120,22 @@ def page_records(spark: SparkSession, tables: str) -> DataFrame:
         page("refers_to").alias("refers_to"),
         "error",
     )
+
+
+def secret_spans(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many secrets are written as such, and where these and others of like format are."""
+    found = find_secrets(_table(spark, tables, "documents").select("doc_id", "text"))
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["from"], s["to"])), ",")
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        F.col("doc").alias("doc_id"),
+        *[count(kind).alias(f"n_{kind}") for kind in ("assign", "access", "hex")],
+        _sha256(listed(F.filter("secrets", lambda s: s["kind"] != LEARNT))).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def benchmark_neighbours(spark: SparkSession, tables: str) -> DataFrame:
+    """The ten documents that match the terms of each benchmark item best."""
+    docs, items = (_table(spark, tables, t) for t in ("documents", "benchmark"))
+    return rank_documents(docs, items).select(F.col("item").alias("item_id"), "rank", F.col("doc").alias("doc_id"), "score")
