@@ -19,9 +19,9 @@ DEFAULT_OFFPEAK = "22h00-06h00"
 # Winter months (season H); every other month is the low season (B).
 WINTER_MONTHS = (11, 12, 1, 2, 3)
 
-# Apparent power is estimated as active power times 1.1, i.e. 11 / 10.
-PEAK_FACTOR_NUM = 11
-PEAK_FACTOR_DEN = 10
+# Apparent power is estimated as active power times this factor, which also covers the part of
+# short peaks that readings average out.
+PEAK_FACTOR = "1.10"
 
 LARGE_FLOOR_KVA = 36        # smallest large-supply power
 SMALL_MAX_KVA = 35          # largest small-supply power

@@ -7,10 +7,12 @@ whole watts written with digits only, and its step is ``PT<n>M`` with ``n >= 1``
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gridcost.constants import PEAK_FACTOR_DEN, PEAK_FACTOR_NUM
+from gridcost.constants import PEAK_FACTOR
 
 TS_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 STEP_PATTERN = r"^PT([0-9]+)M$"
@@ -85,11 +87,15 @@ def is_valid_reading(
     )
 
 
-def peak_va(watts: str | Column = "watts") -> Column:
-    """Estimated apparent power in whole VA: watts x 1.1, rounded half up, in integer arithmetic."""
+def peak_va(watts: str | Column = "watts", factor: str = PEAK_FACTOR) -> Column:
+    """Estimated apparent power in whole VA: watts x ``factor`` (decimal text), rounded half up, in
+    integer arithmetic."""
     w = _col(watts)
-    more = w * (PEAK_FACTOR_NUM - PEAK_FACTOR_DEN)
-    return w + idiv(more + PEAK_FACTOR_DEN // 2, PEAK_FACTOR_DEN)
+    exact = Fraction(factor)
+    if exact <= 0:
+        raise ValueError(f"the peak factor must be above 0, not {factor}")
+    whole, rest = divmod(exact.numerator, exact.denominator)
+    return w * whole + idiv(w * rest + exact.denominator // 2, exact.denominator)
 
 
 def idiv(numerator: Column, denominator: int) -> Column:

@@ -89,10 +89,15 @@ def is_offpeak_unrolled(tod: Column, bounds: list[tuple[Column, Column]], n_slot
     return F.when(n_slots <= len(bounds), unrolled).otherwise(is_offpeak(tod, slots))
 
 
-def season(ts: str | Column = "ts") -> Column:
-    """``H`` (winter, November to March) or ``B`` (low season)."""
-    c = F.col(ts) if isinstance(ts, str) else ts
-    return F.when(F.month(c).isin(*WINTER_MONTHS), F.lit("H")).otherwise(F.lit("B"))
+def season(ts: str | Column = "ts", winter_months: tuple[int, ...] = WINTER_MONTHS) -> Column:
+    """``H`` (winter, by default November to March) or ``B`` (low season)."""
+    return season_of_month(F.month(F.col(ts) if isinstance(ts, str) else ts), winter_months)
+
+
+def season_of_month(month: Column, winter_months: tuple[int, ...] = WINTER_MONTHS) -> Column:
+    if not set(winter_months) <= set(range(1, 13)):
+        raise ValueError(f"winter months are numbers from 1 to 12, not {winter_months}")
+    return F.when(month.isin(*winter_months), F.lit("H")).otherwise(F.lit("B"))
 
 
 def period(ts: str | Column, slots: Column) -> Column:

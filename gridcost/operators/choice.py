@@ -7,7 +7,7 @@ and ties go to the lowest rank.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcost.operators.scenarios import P_COLS, power_label
@@ -163,6 +163,38 @@ def scenario_summary(priced: DataFrame) -> DataFrame:
     )
 
 
+def compare_rates(priced: DataFrame) -> DataFrame:
+    """Per meter: its best candidate at ``old_total`` and at ``new_total``, what keeping the old one would cost
+    at the new rates, and its current contract at both. Ties go to the lowest rank."""
+
+    def best(total: str) -> Column:
+        return F.min(F.when(_candidate(), F.struct(F.col(total).alias("total"), "rank", "tariff", *P_COLS, "new_total")))
+
+    def current(total: str) -> Column:
+        return F.max(F.when(F.col("origin") == F.lit("current"), F.col(total)))
+
+    agg = priced.groupBy("meter_id").agg(
+        best("old_total").alias("old"),
+        best("new_total").alias("new"),
+        current("old_total").alias("current_old_eur"),
+        current("new_total").alias("current_new_eur"),
+    )
+    same = F.lit(True)
+    for c in ("tariff", *P_COLS):
+        same = same & (F.col(f"old.{c}") == F.col(f"new.{c}"))
+    return agg.select(
+        "meter_id",
+        *[F.col(f"old.{c}").alias(f"old_{c}") for c in ("tariff", *P_COLS)],
+        F.col("old.total").alias("old_total_eur"),
+        *[F.col(f"new.{c}").alias(f"new_{c}") for c in ("tariff", *P_COLS)],
+        F.col("new.total").alias("new_total_eur"),
+        F.col("old.new_total").alias("kept_eur"),
+        "current_old_eur",
+        "current_new_eur",
+        (~same).alias("switch"),
+    )
+
+
 def fleet_savings_by_tariff(recommendations: DataFrame) -> DataFrame:
     agg = (
         recommendations.where(F.col("best_tariff").isNotNull())

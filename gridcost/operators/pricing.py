@@ -113,6 +113,18 @@ def overrun_amount() -> Column:
     return overrun_minutes() * F.col("overrun_eur_h") / F.lit(60)
 
 
+def with_total(
+    usage: DataFrame, rates: DataFrame, period_start, name: str, days: int = PERIOD_DAYS
+) -> DataFrame:
+    """``usage`` with its annual cost under the rates in force on ``period_start`` as column ``name``.
+
+    Calls can follow each other, one for each date: the scenarios are worked out once and carried along.
+    """
+    total = fixed_amount(days) + energy_amount() + overrun_amount()
+    priced = with_rates(usage, rates, period_start)
+    return priced.select(*[F.col(c) for c in usage.columns], total.cast("double").alias(name))
+
+
 def price(
     usage: DataFrame,
     rates: DataFrame,

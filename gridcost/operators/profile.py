@@ -6,7 +6,8 @@ once per job:
 * :func:`band_levels` - one row per meter, band and distinct apparent-power level (VA).
 * :func:`kva_histogram` - one row per meter, band and whole kVA rounded up. Subscribed powers
   are whole kVA, and ``peak_va > 1000 * P`` holds exactly when the rounded-up kVA exceeds
-  ``P``, so overrun hours and seed powers computed from it are exact.
+  ``P``, so overrun hours and seed powers computed from it are exact. :func:`meter_state` adds to
+  each of its rows the time at or above it, so one binary search tells the time above any power.
 
 Both are partial aggregations: each task pre-reduces its rows before the shuffle, so a meter
 holding a large share of the readings sends only its distinct levels across the network.
@@ -15,7 +16,7 @@ A meter's histogram has at most one entry per kVA of its peak, whatever the curv
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gridcost.constants import BANDS, SEED_BUDGET_H
@@ -57,11 +58,30 @@ def band_totals(hist: DataFrame) -> DataFrame:
     )
 
 
-def minutes_above(hist, power) -> F.Column:
-    """Minutes of a band histogram strictly above a whole power (``kva > P``)."""
-    return F.aggregate(
-        F.filter(hist, lambda h: h["kva"] > power), F.lit(0).cast("long"), lambda acc, h: acc + h["minutes"]
+def with_time_at_least(hist: DataFrame, *by: str) -> DataFrame:
+    """``hist`` with ``at_least``: the minutes of its group ``by`` at or above each row's ``kva``."""
+    above = Window.partitionBy(*by).orderBy(F.desc("kva")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return hist.withColumn("at_least", F.sum("minutes").over(above))
+
+
+def search_steps(*hists: Column) -> Column:
+    """The step widths (powers of two, falling) of a binary search in the longest of ``hists``."""
+    longest = F.greatest(*[F.coalesce(F.size(h), F.lit(0)) for h in hists], F.lit(0))
+    return F.filter(F.array(*[F.lit(1 << k) for k in reversed(range(30))]), lambda step: step <= longest)
+
+
+def minutes_above(hist: Column, power: Column, steps: Column | None = None) -> Column:
+    """Minutes strictly above a whole power (``kva > P``), by binary search.
+
+    ``hist`` holds ``kva`` and ``at_least``, by rising ``kva``. ``steps``, from :func:`search_steps`,
+    can be worked out once for many lookups.
+    """
+    below = F.aggregate(
+        search_steps(hist) if steps is None else steps,
+        F.lit(0),
+        lambda n, step: F.when(F.get(hist, n + step - 1)["kva"] <= power, n + step).otherwise(n),
     )
+    return F.coalesce(F.get(hist, below)["at_least"], F.lit(0).cast("long"))
 
 
 def seed_from_hist(hist, budget_min: int):
@@ -70,15 +90,8 @@ def seed_from_hist(hist, budget_min: int):
     The seed is the highest whole kVA whose time at or above it reaches the budget; with
     too little time in the band, the highest kVA reached. Null for an empty band.
     """
-
-    def at_or_above(k):
-        return F.aggregate(
-            F.filter(hist, lambda g: g["kva"] >= k), F.lit(0).cast("long"), lambda acc, g: acc + g["minutes"]
-        )
-
-    qualifying = F.filter(hist, lambda h: at_or_above(h["kva"]) >= F.lit(budget_min))
-    best = F.array_max(F.transform(qualifying, lambda h: h["kva"]))
-    top = F.array_max(F.transform(hist, lambda h: h["kva"]))
+    best = F.array_max(F.filter(hist, lambda h: h["at_least"] >= F.lit(budget_min)))["kva"]
+    top = F.array_max(hist)["kva"]
     seed = F.coalesce(best, top)
     fallback = F.when(F.size(hist) > 0, best.isNull())
     return seed, fallback
@@ -89,8 +102,10 @@ def meter_state(hist: DataFrame, budget_h: float = SEED_BUDGET_H) -> DataFrame:
 
     Columns: ``meter_id, first_ts, last_ts, days, peak_va, peak_kva`` and per band ``b``:
     ``wmin_b, kwh_b`` (floored), ``peak_va_b, peak_b`` (kVA), ``hist_b``, ``seed_b``,
-    ``fallback_b``. The histograms are bounded by the meter's peak power, not by its curve.
+    ``fallback_b``. A histogram is an array of ``kva, minutes, at_least`` by rising ``kva``, bounded by
+    the meter's peak power, not by its curve. One shuffle by meter serves the running sums and the rows.
     """
+    hist = with_time_at_least(hist.repartition("meter_id"), "meter_id", "band")
     aggs = [
         F.min("first_ts").alias("first_ts"),
         F.max("last_ts").alias("last_ts"),
@@ -102,9 +117,7 @@ def meter_state(hist: DataFrame, budget_h: float = SEED_BUDGET_H) -> DataFrame:
         aggs += [
             F.sum(F.when(in_b, F.col("wmin"))).alias(f"wmin_{s}"),
             F.max(F.when(in_b, F.col("max_peak_va"))).alias(f"peak_va_{s}"),
-            F.collect_list(F.when(in_b, F.struct("kva", "minutes"))).alias(
-                f"hist_{s}"
-            ),
+            F.sort_array(F.collect_list(F.when(in_b, F.struct("kva", "minutes", "at_least")))).alias(f"hist_{s}"),
         ]
     state = hist.groupBy("meter_id").agg(*aggs)
     budget_min = int(round(budget_h * 60))

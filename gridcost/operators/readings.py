@@ -13,7 +13,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gridcost.constants import DEFAULT_OFFPEAK, TRAILING_DAYS
+from gridcost.constants import DEFAULT_OFFPEAK, PEAK_FACTOR, TRAILING_DAYS, WINTER_MONTHS
 from gridcost.functions import readings as R
 from gridcost.functions.schedule import (
     SLOT_TYPE,
@@ -124,6 +124,7 @@ def active_power_readings(
     start: dt.datetime | None = None,
     end: dt.datetime | None = None,
     distinct: bool = True,
+    peak_factor: str = PEAK_FACTOR,
 ) -> DataFrame:
     """Valid readings: ``meter_id, ts, watts, step_min, kw, kwh, peak_va``.
 
@@ -142,7 +143,7 @@ def active_power_readings(
         step.alias("step_min"),
         (watts / F.lit(1000.0)).alias("kw"),
         R.kwh(watts, step).alias("kwh"),
-        R.peak_va(watts).alias("peak_va"),
+        R.peak_va(watts, peak_factor).alias("peak_va"),
     )
 
 
@@ -199,7 +200,12 @@ def default_slot_bounds(spark, default: str = DEFAULT_OFFPEAK) -> list[tuple[int
     return [(slot["start_s"], slot["end_s"]) for slot in row["slots"]]
 
 
-def enrich(readings: DataFrame, contracts: DataFrame, default: str = DEFAULT_OFFPEAK) -> DataFrame:
+def enrich(
+    readings: DataFrame,
+    contracts: DataFrame,
+    default: str = DEFAULT_OFFPEAK,
+    winter_months: tuple[int, ...] = WINTER_MONTHS,
+) -> DataFrame:
     """Add ``season``, ``period`` and ``band`` using each meter's schedule.
 
     Meters without a contract use ``default``; meters whose schedule cannot be parsed are
@@ -227,24 +233,23 @@ def enrich(readings: DataFrame, contracts: DataFrame, default: str = DEFAULT_OFF
     flagged = joined.select(
         *readings.columns,
         is_offpeak_unrolled(seconds_of_day("ts"), bounds, n_slots, slots).alias("_offpeak"),
-        season("ts").alias("season"),
+        season("ts", winter_months).alias("season"),
     )
     per = F.when(F.col("_offpeak"), F.lit("HC")).otherwise(F.lit("HP"))
     return flagged.select(*readings.columns, "season", per.alias("period"), F.concat(per, F.col("season")).alias("band"))
 
 
-def enriched_readings(raw: DataFrame, contracts: DataFrame, start=None, end=None) -> DataFrame:
+def enriched_readings(
+    raw: DataFrame,
+    contracts: DataFrame,
+    start=None,
+    end=None,
+    winter_months: tuple[int, ...] = WINTER_MONTHS,
+    peak_factor: str = PEAK_FACTOR,
+) -> DataFrame:
     """Valid readings with their band: ``meter_id, ts, watts, step_min, kwh, peak_va, season, period, band``."""
-    r = active_power_readings(raw, start, end).drop("kw")
-    return enrich(r, contracts)
-
-
-def trailing_enriched(raw: DataFrame, contracts: DataFrame, as_of: dt.datetime | None = None) -> DataFrame:
-    """Enriched readings of the fleet's trailing year."""
-    start, end = trailing_window(raw, as_of)
-    if end is None:
-        return enriched_readings(raw, contracts).limit(0)
-    return enriched_readings(raw, contracts, start, end)
+    r = active_power_readings(raw, start, end, peak_factor=peak_factor).drop("kw")
+    return enrich(r, contracts, winter_months=winter_months)
 
 
 def _lit_ts(value: dt.datetime | None) -> Column | None:

@@ -3,7 +3,7 @@
 Scenarios are generated from one row per meter (its profile, histograms and seeds, joined to
 its current contract). All of a meter's scenarios are built as one array and ``posexplode``d,
 so the per-meter rank is the array position: no window and no shuffle. Overrun minutes are
-looked up in the meter's whole-kVA histograms on the same row, then the histograms are dropped.
+looked up in the meter's whole-kVA histograms before that, so no scenario row carries a histogram.
 Row counts per meter are bounded by the power range (at most 99 small candidates and
 ``2 * (p_hph - 35)`` ladder candidates), never by the curve length.
 """
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcost.constants import BANDS, KNOWN_TARIFFS, LARGE_FLOOR_KVA, LARGE_TARIFFS, SMALL_MAX_KVA, SMALL_TARIFFS
 from gridcost.operators.duration import cascaded_seed_columns
-from gridcost.operators.profile import minutes_above
+from gridcost.operators.profile import minutes_above, search_steps
 from gridcost.session import bounded_broadcast
 
 P_COLS = ("p_hph", "p_hch", "p_hpb", "p_hcb")
@@ -83,10 +83,10 @@ def with_current(state: DataFrame, contracts: DataFrame, floor_kva: int = LARGE_
         F.col("power_kva").alias("cur_power_kva"),
         *[F.col(p).alias(f"cur_{p}") for p in P_COLS],
     )
-    return _with_seeds(state, floor_kva).join(bounded_broadcast(cur), "meter_id", "left")
+    return with_seeds(state, floor_kva).join(bounded_broadcast(cur), "meter_id", "left")
 
 
-def _with_seeds(state: DataFrame, floor_kva: int) -> DataFrame:
+def with_seeds(state: DataFrame, floor_kva: int) -> DataFrame:
     """The state with its cascaded seed powers as ``c_p_*`` columns (a projection, no join)."""
     return state.withColumns({f"c_{name}": c for name, c in cascaded_seed_columns(floor_kva).items()})
 
@@ -138,12 +138,14 @@ def scenario_array(
     return F.concat(cur, small, ladder)
 
 
-def overrun_columns(hist_prefix: str = "hist_") -> list[Column]:
-    """Minutes strictly above each band's power (``over_<band>``), from the row's histograms."""
-    return [
-        minutes_above(F.col(f"{hist_prefix}{b.lower()}"), F.col(f"p_{b.lower()}")).alias(f"over_{b.lower()}")
-        for b in BANDS
-    ]
+HIST_COLS = tuple(f"hist_{b.lower()}" for b in BANDS)
+
+
+def overrun_columns(scenario: Column | None = None, steps: Column | None = None) -> list[Column]:
+    """Minutes strictly above each band's power (``over_<band>``), from the row's histograms; the
+    powers are columns, or fields of ``scenario``."""
+    powers = [F.col(p) if scenario is None else scenario[p] for p in P_COLS]
+    return [minutes_above(F.col(h), p, steps).alias(o) for h, p, o in zip(HIST_COLS, powers, OVER_COLS, strict=True)]
 
 
 ENERGY_COLS = tuple(f"kwh_{b.lower()}" for b in BANDS)
@@ -157,21 +159,24 @@ def scenario_usage(
 
     Columns: scenario columns, ``rank``, ``kwh_<band>`` x4 and ``over_<band>`` x4.
     """
-    base = with_current(state, contracts, floor_kva)
+    base = with_current(state, contracts, floor_kva).withColumn("steps", search_steps(*[F.col(h) for h in HIST_COLS]))
+    own = [c for c in SCENARIO_COLS if c != "meter_id"]
+
+    def with_overruns(s: Column) -> Column:
+        return F.struct(*[s[c].alias(c) for c in own], *overrun_columns(s, F.col("steps")))
+
     exploded = base.select(
         "meter_id",
         *ENERGY_COLS,
-        *[f"hist_{b.lower()}" for b in BANDS],
-        F.posexplode(scenario_array(p_min, p_max, floor_kva)).alias("pos", "s"),
+        F.posexplode(F.transform(scenario_array(p_min, p_max, floor_kva), with_overruns)).alias("pos", "s"),
     )
-    flat = exploded.select(
+    return exploded.select(
         "meter_id",
-        *[F.col(f"s.{c}").alias(c) for c in SCENARIO_COLS if c != "meter_id"],
+        *[f"s.{c}" for c in own],
         (F.col("pos") + 1).cast("int").alias("rank"),
         *ENERGY_COLS,
-        *[f"hist_{b.lower()}" for b in BANDS],
+        *[f"s.{c}" for c in OVER_COLS],
     )
-    return flat.select(*SCENARIO_COLS, "rank", *ENERGY_COLS, *overrun_columns())
 
 
 def all_scenarios(usage: DataFrame) -> DataFrame:
@@ -251,14 +256,17 @@ def exhaustive_usage(
     bounds = exhaustive_bounds(radius, floor_kva)
     counted = base.withColumn("tuples", ordered_tuple_count(bounds))
     rejected = counted.where(F.col("tuples") > cap).select("meter_id", "tuples")
-    (lo1, hi1), (lo2, hi2), (lo3, hi3), (lo4, hi4) = bounds
-    t = (
-        counted.withColumn("p_hph", F.explode(_seq(lo1, hi1)))
-        .withColumn("p_hch", F.explode(_seq(F.greatest(F.col("p_hph"), lo2), hi2)))
-        .withColumn("p_hpb", F.explode(_seq(F.greatest(F.col("p_hch"), lo3), hi3)))
-        .withColumn("p_hcb", F.explode(_seq(F.greatest(F.col("p_hpb"), lo4), hi4)))
-        .withColumn("tariff", F.explode(F.array(*[F.lit(x) for x in LARGE_TARIFFS])))
-    )
+
+    def with_minutes(hist: str):
+        return lambda power: F.struct(power.alias("kva"), minutes_above(F.col(hist), power).alias("over"))
+
+    t, above = counted, F.lit(0)
+    for p, over, hist, (lo, hi) in zip(P_COLS, OVER_COLS, HIST_COLS, bounds, strict=True):
+        # Each band's powers are looked up as they are listed, once for all tuples that go on from there.
+        t = t.withColumn(p, F.explode(F.transform(_seq(F.greatest(above, lo), hi), with_minutes(hist))))
+        t = t.withColumn(over, F.col(p)["over"]).withColumn(p, F.col(p)["kva"])
+        above = F.col(p)
+    t = t.withColumn("tariff", F.explode(F.array(*[F.lit(x) for x in LARGE_TARIFFS])))
     ps = [F.col(p) for p in P_COLS]
     usage = t.select(
         "meter_id",
@@ -270,7 +278,7 @@ def exhaustive_usage(
         _matches_current(F.col("tariff"), *ps).alias("is_current"),
         F.lit(None).cast("int").alias("rank"),
         *ENERGY_COLS,
-        *overrun_columns(),
+        *OVER_COLS,
     )
     return usage, rejected
 

@@ -17,14 +17,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gridcost.constants import LARGE_FLOOR_KVA, PERIOD_START
+from gridcost.operators import assumptions as A
 from gridcost.operators import choice as C
 from gridcost.operators import contracts as K
 from gridcost.operators import pricing as PR
 from gridcost.operators import readings as RD
 from gridcost.operators import scenarios as S
-from gridcost.operators.profile import meter_profile
-from gridcost.operators.search import local_search_powers as _local_search
-from gridcost.plans.curves import trailing_state
+from gridcost.operators import search as L
+from gridcost.operators.profile import meter_profile, meter_state
+from gridcost.plans.curves import trailing_inputs, trailing_state
 from gridcost.session import new_run_dir
 from gridcost.sources import tables as T
 from gridcost.sources.keyed import merge_by_key
@@ -173,8 +174,57 @@ def exhaustive_contract_search(
 
 
 def local_search_powers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Band powers improved one kVA at a time from the cascaded seeds, per large tariff."""
     state, contracts, rates, _ = scenario_inputs(spark, tables_dir)
-    return _local_search(state, contracts, rates)
+    return L.local_search_powers(state, contracts, rates)
+
+
+def local_search_against_optimum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cheapest band powers there are, per meter and large tariff, next to what the local search found.
+
+    The search must first solve a case worked out by hand; the job stops if it doesn't.
+    """
+    L.check_search(spark)
+    state, contracts, rates, _ = scenario_inputs(spark, tables_dir)
+    found = L.local_search_powers(state, contracts, rates).select(
+        "meter_id", "tariff", F.col("total_eur").alias("search_total_eur")
+    )
+    return L.cheapest_powers(state, rates).join(found, ["meter_id", "tariff"]).select(
+        "*", (F.col("search_total_eur") - F.col("total_eur") < 0.005).alias("at_optimum")
+    )
+
+
+def assumption_study(
+    spark: SparkSession, tables_dir: str, cases: tuple[A.Case, ...] = A.CASES, as_of=None, clean: DataFrame | None = None
+) -> DataFrame:
+    """Does each meter's best contract hold under other winter months or another margin for peaks?
+
+    One row per meter and case. The curve is read and reduced once, whatever the number of cases.
+    """
+    place = new_run_dir(spark, "assumption_study")
+    _, contracts, _, enriched = trailing_inputs(spark, tables_dir, as_of, clean)
+    levels = write_and_read(A.month_levels(enriched), f"{place}/month_levels")
+    state = write_and_read(meter_state(A.case_histograms(levels, cases)), f"{place}/state")
+    usage = S.scenario_usage(state, A.case_contracts(contracts, cases))
+    best = C.best_contract(PR.price(usage, T.tariff_rates(spark, tables_dir)))
+    return A.compare_cases(best, cases)
+
+
+def rate_revision_study(
+    spark: SparkSession,
+    tables_dir: str,
+    old_start: str = "2024-08-01",
+    new_start: str = PERIOD_START,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Which meters should change tariff or powers under new rates, and what keeping the old choice would cost.
+
+    Every scenario is worked out once and priced at both dates for a full year; a scenario without a rate
+    at either stops the job. Writes the study and returns the written table.
+    """
+    usage, rates, _ = scenario_usage(spark, tables_dir)
+    priced = PR.with_total(PR.with_total(usage, rates, old_start, "old_total"), rates, new_start, "new_total")
+    return write_and_read(C.compare_rates(priced), out_dir or new_run_dir(spark, "rate_revision_study"))
 
 
 def recommendation_upsert(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:

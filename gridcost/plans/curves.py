@@ -90,8 +90,9 @@ def offpeak_slots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RD.offpeak_slots(T.contracts(spark, tables_dir))
 
 
-def enriched_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return RD.enriched_readings(T.load_curve(spark, tables_dir), T.contracts(spark, tables_dir))
+def enriched_readings(spark: SparkSession, tables_dir: str, **assumptions) -> DataFrame:
+    """Readings with their tariff band; ``assumptions``: other ``winter_months`` or ``peak_factor``."""
+    return RD.enriched_readings(T.load_curve(spark, tables_dir), T.contracts(spark, tables_dir), **assumptions)
 
 
 def meter_span(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -340,6 +340,55 @@ RECOMMENDATION_EXCLUDING_CURRENT_SQL = _with(*_PRICE, _RECOMMEND.format(extra="A
     "\nSELECT * FROM rec"
 )
 
+# The study once for every case: name, winter months, peak factor in percent.
+_CASES = (
+    ("base", "11, 12, 1, 2, 3", 110),
+    ("no_margin", "11, 12, 1, 2, 3", 100),
+    ("high_margin", "11, 12, 1, 2, 3", 125),
+    ("long_winter", "10, 11, 12, 1, 2, 3, 4", 110),
+)
+
+
+def _case(name: str, winter: str, percent: int) -> str:
+    study = MULTIBAND_CONTRACT_STUDY_SQL.replace("IN (11, 12, 1, 2, 3)", f"IN ({winter})")
+    study = study.replace("(watts_p * 11 + 5) // 10", f"(watts_p * {percent} + 50) // 100")
+    return f"SELECT '{name}' AS case_name, * FROM ({study})"
+
+
+ASSUMPTION_STUDY_SQL = f"""WITH cases AS ({" UNION ALL ".join(_case(*c) for c in _CASES)})
+SELECT c.meter_id, c.case_name, c.best_tariff AS tariff, c.best_power_kva AS power_kva, c.best_p_hph AS p_hph,
+       c.best_p_hch AS p_hch, c.best_p_hpb AS p_hpb, c.best_p_hcb AS p_hcb, c.best_total_eur AS total_eur,
+       c.best_tariff LIKE 'BTINF%' AS small_supply,
+       (c.best_tariff, c.best_p_hph, c.best_p_hch, c.best_p_hpb, c.best_p_hcb)
+         = (b.best_tariff, b.best_p_hph, b.best_p_hch, b.best_p_hpb, b.best_p_hcb) AS same_as_base
+FROM cases c JOIN cases b ON c.meter_id = b.meter_id AND b.case_name = 'base'"""
+
+_OLD_PRICED = (
+    _PRICED.replace("2025-08-01", "2024-08-01")
+    .replace("rates AS", "old_rates AS")
+    .replace("JOIN rates r", "JOIN old_rates r")
+    .replace("priced AS", "old_priced AS")
+    .replace("priced_full AS", "old_full AS")
+    .replace("FROM priced\n", "FROM old_priced\n")
+)
+
+RATE_REVISION_STUDY_SQL = _with(*_PRICE, _OLD_PRICED) + """,
+both_dates AS (
+  SELECT n.*, o.total_eur AS old_eur,
+         row_number() OVER (PARTITION BY n.meter_id, n.origin = 'current' ORDER BY o.total_eur, n.rank) AS old_place,
+         row_number() OVER (PARTITION BY n.meter_id, n.origin = 'current' ORDER BY n.total_eur, n.rank) AS new_place
+  FROM priced_full n JOIN old_full o USING (meter_id, rank)
+)
+SELECT o.meter_id, o.tariff AS old_tariff, o.p_hph AS old_p_hph, o.p_hch AS old_p_hch, o.p_hpb AS old_p_hpb,
+       o.p_hcb AS old_p_hcb, o.old_eur AS old_total_eur, n.tariff AS new_tariff, n.p_hph AS new_p_hph,
+       n.p_hch AS new_p_hch, n.p_hpb AS new_p_hpb, n.p_hcb AS new_p_hcb, n.total_eur AS new_total_eur,
+       o.total_eur AS kept_eur, c.old_eur AS current_old_eur, c.total_eur AS current_new_eur,
+       (o.tariff, o.p_hph, o.p_hch, o.p_hpb, o.p_hcb) <> (n.tariff, n.p_hph, n.p_hch, n.p_hpb, n.p_hcb) AS switch
+FROM both_dates o
+JOIN both_dates n ON n.meter_id = o.meter_id AND n.origin <> 'current' AND n.new_place = 1
+LEFT JOIN both_dates c ON c.meter_id = o.meter_id AND c.origin = 'current'
+WHERE o.origin <> 'current' AND o.old_place = 1"""
+
 BEST_CONTRACT_SQL = _with(*_PRICE, _RECOMMEND.format(extra="")) + """
 SELECT meter_id, rank, origin, tariff, power_kva, p_hph, p_hch, p_hpb, p_hcb, is_current, fixed_eur, variable_eur, total_eur
 FROM best"""
