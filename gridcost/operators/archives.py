@@ -1,10 +1,8 @@
 """Incremental extraction of notice archives.
 
-An archive is *pending* while the CSV it is expected to hold is not in the manifest of
-extracted files. Extraction unpacks only pending archives; one atomic write per run stores the
-extracted members together with their names, so the stored members *are* the manifest
-additions: a run stopped before its write commits leaves no trace, and a rerun skips every
-archive whose expected CSV was stored.
+An archive is *pending* while the CSV it is expected to hold is not in the manifest of extracted
+files. Extraction unpacks only pending archives; the names of the members it has written extend the
+manifest, so a rerun skips every archive whose expected CSV was extracted.
 """
 
 from __future__ import annotations
@@ -24,29 +22,16 @@ def with_expected_csv(archives: DataFrame) -> DataFrame:
 
 def archive_members(archives: DataFrame, password: str | None = None) -> DataFrame:
     """One row per member of each readable archive; one ``failed`` row for an unreadable one."""
-    ins = inspect_archives(archives, password)
-    exp = expected_csv("archive_name")
-    ok = ins.where("readable").select(
+    nothing = F.array(F.lit(None).cast("struct<member:string,content:binary>"))
+    members = F.explode(F.when(F.col("readable"), F.col("good")).otherwise(nothing)).alias("m")
+    return inspect_archives(archives, password).select("archive_name", "readable", "reason", members).select(
         "archive_name",
-        exp.alias("expected_csv"),
-        F.explode("good").alias("m"),
-    ).select(
-        "archive_name",
-        "expected_csv",
-        F.col("m.member").alias("member"),
-        F.col("m.content").alias("content"),
-        F.lit("ok").alias("status"),
-        F.lit(None).cast("string").alias("reason"),
-    )
-    failed = ins.where(~F.col("readable")).select(
-        "archive_name",
-        exp.alias("expected_csv"),
-        F.lit(None).cast("string").alias("member"),
-        F.lit(None).cast("binary").alias("content"),
-        F.lit("failed").alias("status"),
+        expected_csv("archive_name").alias("expected_csv"),
+        "m.member",
+        "m.content",
+        F.when(F.col("readable"), F.lit("ok")).otherwise(F.lit("failed")).alias("status"),
         "reason",
     )
-    return ok.unionByName(failed)
 
 
 def pending_archives(archives: DataFrame, manifest_names: DataFrame) -> DataFrame:

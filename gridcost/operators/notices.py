@@ -224,3 +224,74 @@ def notice_audit(files: DataFrame, customers: DataFrame, feeds=("M-2", "M-6")) -
         removed.cast("long").alias("removed"),
         F.when(F.col("joined_rows") > 0, removed / F.col("joined_rows") * 100).alias("removed_pct"),
     )
+
+
+def notices_of_lines(lines: DataFrame) -> DataFrame:
+    """Notice rows from decoded CSV lines (``PRM``, ``DATE_BASCULE``, ... as in ``FIELDS``)."""
+    return lines.where("line_no > 0").select(
+        "origin",
+        "source_file",
+        "line_no",
+        notice_feed("source_file").alias("feed"),
+        normalize_meter_id("prm").alias("meter_id"),
+        strict_date("date_bascule").alias("switch_date"),
+        F.col("segment").alias("notice_segment"),
+        "new_tariff",
+    )
+
+
+def folder_report(lines: DataFrame) -> DataFrame:
+    """What became of each file of a folder: ``source_file, feed, reason, notice_rows, dated_rows``."""
+    files = lines.groupBy("origin", "source_file").agg(
+        F.max("reason").alias("reason"),
+        F.count_if(F.col("line_no") > 0).alias("notice_rows"),
+        F.count_if(strict_date("date_bascule").isNotNull()).alias("dated_rows"),
+    )
+    named = is_notice_file("source_file")
+    count = lambda c: F.when(named, F.col(c)).otherwise(F.lit(0)).cast("long").alias(c)
+    return files.select(
+        "source_file",
+        F.when(named, notice_feed("source_file")).alias("feed"),
+        F.when(named, F.col("reason")).otherwise(F.lit("bad_name")).alias("reason"),
+        count("notice_rows"),
+        count("dated_rows"),
+    )
+
+
+def newest_by_meter(rows: DataFrame) -> DataFrame:
+    """One row per meter, that of the newest file stamp; ties by file name, switchover date and line."""
+    first = ["source_stamp", "source_file", "switch_date", "line_no"]
+    rows = rows.withColumn("source_stamp", file_stamp("source_file"))
+    rest = [c for c in rows.columns if c not in ("meter_id", *first)]
+    best = rows.groupBy("meter_id").agg(F.max(F.struct(*first, *rest)).alias("b"))
+    return best.select("meter_id", "b.*").drop("source_stamp")
+
+
+def switchover_follow_up(customers: DataFrame, files: DataFrame) -> DataFrame:
+    """Was the switchover announced to each customer's meter six months ahead confirmed two months ahead?
+
+    ``announced_date`` comes from the newest dated M-6 notice, ``confirmed_dates`` from all M-2 notices.
+    ``shift_days`` tells how far a moved date lies from the announced one; of two equally near dates the later
+    counts. One partial aggregate by meter serves both feeds: repeated rows change neither a maximum nor a set.
+    """
+    dated = files.where(F.col("switch_date").isNotNull()).join(customers.select("meter_id").distinct(), "meter_id", "left_semi")
+    newest = F.struct("source_stamp", "source_file", "switch_date", "row_no")
+    agg = dated.groupBy("meter_id").agg(
+        F.max(F.when(F.col("feed") == "M-6", newest))["switch_date"].alias("announced_date"),
+        F.sort_array(F.collect_set(F.when(F.col("feed") == "M-2", F.col("switch_date")))).alias("confirmed_dates"),
+    )
+    shifts = F.transform("confirmed_dates", lambda d: F.date_diff(d, "announced_date"))
+    nearest = F.array_min(F.transform(shifts, lambda s: F.struct(F.abs(s).alias("far"), (-s).alias("back"))))
+    status = (
+        F.when(F.col("announced_date").isNull(), "unannounced")
+        .when(F.size("confirmed_dates") == 0, "unconfirmed")
+        .when(F.array_contains("confirmed_dates", F.col("announced_date")), "confirmed")
+        .otherwise("moved")
+    )
+    return agg.withColumn("status", status).select(
+        "meter_id",
+        "announced_date",
+        "confirmed_dates",
+        "status",
+        F.when(F.col("status") == "moved", -nearest["back"]).cast("int").alias("shift_days"),
+    )

@@ -1,81 +1,101 @@
 """Data quality of the load curve: gaps, completeness, repeats, lateness and the report.
 
-Skew: a single meter may hold a large share of all readings. Per-meter aggregates here are
-partial aggregations, so that is harmless. The one order-dependent step - finding each
-reading's predecessor for gaps - is never a window over a whole meter: readings are windowed
-per meter *and day*, and each day's first reading takes its predecessor from a small
-per-meter-day summary (one row per meter and day).
+Gaps and completeness come from one aggregate. The readings of a meter and day are gathered as a set,
+which drops copies before they are sent, and summed up: first and last reading, minutes covered, gaps
+inside. The few summaries of a meter are then joined up in order. There is no window over readings and
+no self-join, and a meter with a large share of all readings is spread over its days.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gridcost.functions import readings as R
 from gridcost.functions.timecols import elapsed_minutes, elapsed_seconds
-from gridcost.operators.readings import RAW_KEY_COLS, reading_validation, valid_rows
+from gridcost.operators.readings import RAW_KEY_COLS, valid_rows
 
 
-def readings_per_ts(readings: DataFrame) -> DataFrame:
-    """One row per meter and timestamp, with the smallest step among readings sharing it."""
-    return readings.groupBy("meter_id", "ts").agg(F.min("step_min").alias("step_min"))
+def _bound(value: Column, f: Callable[[Column], Column]) -> Column:
+    """``f(value)`` with ``value`` worked out once, however often ``f`` looks into it."""
+    return F.get(F.transform(F.array(value), f), 0)
 
 
-def _with_previous(per_ts: DataFrame) -> DataFrame:
-    """Each reading with the previous reading's ``ts`` and ``step_min`` of the same meter."""
-    day = F.to_date("ts")
-    r = per_ts.withColumn("day", day)
-    w = Window.partitionBy("meter_id", "day").orderBy("ts")
-    within = r.select(
-        "meter_id",
-        "day",
-        "ts",
-        "step_min",
-        F.lag("ts").over(w).alias("prev_ts"),
-        F.lag("step_min").over(w).alias("prev_step"),
-    )
-    days = r.groupBy("meter_id", "day").agg(F.max(F.struct("ts", "step_min")).alias("last"))
-    wd = Window.partitionBy("meter_id").orderBy("day")
-    prev_day = days.select(
-        "meter_id",
-        "day",
-        F.lag("last").over(wd).alias("prev_last"),
-    )
-    firsts = within.where(F.col("prev_ts").isNull()).drop("prev_ts", "prev_step").join(prev_day, ["meter_id", "day"])
-    firsts = firsts.select(
-        "meter_id", "day", "ts", "step_min", F.col("prev_last.ts").alias("prev_ts"), F.col("prev_last.step_min").alias("prev_step")
-    )
-    return within.where(F.col("prev_ts").isNotNull()).unionByName(firsts)
+def _gaps_between(spans: Column, min_gap_min: int) -> Column:
+    """Gaps longer than ``min_gap_min`` from the end of each span to the beginning of the next."""
+
+    def gap(following: Column, i: Column) -> Column:
+        start, end = F.get(spans, i)["until"], following["ts"]
+        return F.struct(start.alias("gap_start"), end.alias("gap_end"), elapsed_minutes(start, end).alias("gap_minutes"))
+
+    later = F.slice(spans, 2, F.greatest(F.size(spans) - 1, F.lit(0)))
+    return F.filter(F.transform(later, gap), lambda g: g["gap_minutes"] > min_gap_min)
+
+
+def _day_summary(readings: Column, min_gap_min: int) -> Column:
+    """One day's readings (``ts, step_min``; the smallest step of those that share a time counts) in short."""
+
+    def one_per_time(r: Column) -> Column:
+        first = F.filter(r, lambda x, i: (i == 0) | (F.get(r, i - 1)["ts"] != x["ts"]))
+        step = lambda x: F.make_dt_interval(F.lit(0), F.lit(0), x["step_min"], F.lit(0))
+        return F.transform(first, lambda x: F.struct(x["ts"], x["step_min"], (x["ts"] + step(x)).alias("until")))
+
+    def summary(r: Column) -> Column:
+        last = F.element_at(r, -1)
+        return F.struct(
+            F.get(r, 0)["ts"].alias("ts"),
+            last["until"].alias("until"),
+            last["ts"].alias("last_ts"),
+            last["step_min"].alias("last_step"),
+            F.aggregate(r, F.lit(0).cast("long"), lambda n, x: n + x["step_min"]).alias("covered_min"),
+            _gaps_between(r, min_gap_min).alias("gaps"),
+        )
 
+    return _bound(_bound(F.array_sort(readings), one_per_time), summary)
 
-def reading_gaps(readings: DataFrame, min_gap_min: int = 60) -> DataFrame:
-    """Stretches longer than ``min_gap_min`` minutes between the end of one reading
-    (its ts plus its step) and the next reading of the meter."""
-    p = _with_previous(readings_per_ts(readings)).where(F.col("prev_ts").isNotNull())
-    gap_start = F.col("prev_ts") + F.make_dt_interval(F.lit(0), F.lit(0), F.col("prev_step"), F.lit(0))
-    g = p.select("meter_id", gap_start.alias("gap_start"), F.col("ts").alias("gap_end"))
-    g = g.withColumn("gap_minutes", elapsed_minutes("gap_start", "gap_end"))
-    return g.where(F.col("gap_minutes") > min_gap_min)
 
+def _joined_days(days: Column, min_gap_min: int) -> list[Column]:
+    """A meter's ``covered_min``, ``expected_min`` and ``gaps`` from the summaries of its days, in order."""
+    last = F.element_at(days, -1)
+    expected = elapsed_minutes(F.get(days, 0)["ts"], last["last_ts"]) + last["last_step"]
+    inside = F.flatten(F.transform(days, lambda d: d["gaps"]))
+    return [
+        F.aggregate(days, F.lit(0).cast("long"), lambda n, d: n + d["covered_min"]).alias("covered_min"),
+        expected.cast("long").alias("expected_min"),
+        F.concat(inside, _gaps_between(days, min_gap_min)).alias("gaps"),
+    ]
 
-def reading_completeness(readings: DataFrame) -> DataFrame:
-    """Covered minutes over expected minutes (first to last reading plus the last step)."""
-    agg = readings_per_ts(readings).groupBy("meter_id").agg(
-        F.sum(F.col("step_min").cast("long")).alias("covered_min"),
-        F.min("ts").alias("first_ts"),
-        F.max(F.struct("ts", "step_min")).alias("last"),
+
+def reading_coverage(readings: DataFrame, min_gap_min: int = 60) -> DataFrame:
+    """``meter_id, covered_min, expected_min, gaps``: what time a meter's readings cover, and where they don't.
+
+    Copies among the readings change nothing. Expected are the minutes from the first reading to the end of
+    the last. A gap reaches from a reading's end (its time and step) to the next reading.
+    """
+    by_day = readings.groupBy("meter_id", F.to_date("ts").alias("day")).agg(
+        F.collect_set(F.struct("ts", "step_min")).alias("readings")
     )
-    expected = elapsed_minutes("first_ts", F.col("last.ts")) + F.col("last.step_min")
-    out = agg.select("meter_id", "covered_min", expected.cast("long").alias("expected_min"))
+    days = by_day.select("meter_id", _day_summary(F.col("readings"), min_gap_min).alias("d"))
+    meters = days.groupBy("meter_id").agg(F.sort_array(F.collect_list("d")).alias("days"))
+    return meters.select("meter_id", *_joined_days(F.col("days"), min_gap_min))
+
+
+def reading_gaps(coverage: DataFrame) -> DataFrame:
+    """The gaps of :func:`reading_coverage`, one a row."""
+    return coverage.select("meter_id", F.inline("gaps"))
+
+
+def _completeness() -> list[Column]:
     pct = F.col("covered_min") / F.col("expected_min") * 100
-    return out.select(
-        "meter_id",
-        "covered_min",
-        "expected_min",
-        pct.alias("completeness_pct"),
-        F.when(pct >= 95, "ok").when(pct >= 80, "warning").otherwise("error").alias("status"),
-    )
+    status = F.when(pct >= 95, "ok").when(pct >= 80, "warning").when(pct < 80, "error")
+    return [pct.alias("completeness_pct"), status.alias("status")]
+
+
+def reading_completeness(coverage: DataFrame) -> DataFrame:
+    """Covered minutes over expected minutes, with a level."""
+    return coverage.select("meter_id", "covered_min", "expected_min", *_completeness())
 
 
 def duplicate_reading_report(raw: DataFrame) -> DataFrame:
@@ -140,29 +160,37 @@ def late_reading_report(readings_with_arrival: DataFrame, late_after_h: float =
     )
 
 
-def reading_quality_report(raw: DataFrame, readings: DataFrame, min_gap_min: int = 60) -> DataFrame:
-    """Per meter of the raw curve: invalid rows, repeats, gaps, completeness and a gap warning."""
-    meters = raw.select("meter_id").distinct()
-    invalid = reading_validation(raw).groupBy("meter_id").agg(F.count(F.lit(1)).alias("invalid_rows"))
-    dup = duplicate_reading_report(raw).select("meter_id", "repeated")
-    gaps = reading_gaps(readings, min_gap_min).groupBy("meter_id").agg(
-        F.count(F.lit(1)).alias("gaps"), F.sum("gap_minutes").alias("gap_minutes")
+def reading_quality_report(raw: DataFrame, min_gap_min: int = 60) -> DataFrame:
+    """Per meter of the raw curve: invalid rows, repeats, gaps, completeness and a gap warning.
+
+    All of it comes from one aggregate by meter and day. A day's distinct readings are a set of rows; how many
+    fewer these are than its valid rows tells the repeats.
+    """
+    ts, step = R.parse_ts("ts"), R.parse_step_min("step")
+    valid = R.is_valid_reading()
+    reading = F.struct(ts.alias("ts"), step.alias("step_min"), "quantity", "value", "step")
+    by_day = raw.groupBy("meter_id", F.to_date(ts).alias("day")).agg(
+        F.count_if(~valid).alias("invalid_rows"),
+        F.count_if(valid).alias("valid_rows"),
+        F.collect_set(F.when(valid, reading)).alias("readings"),
     )
-    comp = reading_completeness(readings)
-    j = (
-        meters.join(invalid, "meter_id", "left")
-        .join(dup, "meter_id", "left")
-        .join(gaps, "meter_id", "left")
-        .join(comp, "meter_id", "left")
+    summary = F.when(F.size("readings") > 0, _day_summary(F.col("readings"), min_gap_min))
+    days = by_day.select("meter_id", "invalid_rows", (F.col("valid_rows") - F.size("readings")).alias("repeated"), summary.alias("d"))
+    meters = days.groupBy("meter_id").agg(
+        F.sum("invalid_rows").alias("invalid_rows"),
+        F.sum("repeated").alias("repeated"),
+        F.sort_array(F.collect_list("d")).alias("days"),
     )
-    gap_minutes = F.coalesce(F.col("gap_minutes"), F.lit(0)).cast("long")
-    return j.select(
+    covered = meters.select("meter_id", "invalid_rows", "repeated", *_joined_days(F.col("days"), min_gap_min))
+    gap_minutes = F.aggregate("gaps", F.lit(0).cast("long"), lambda n, g: n + g["gap_minutes"])
+    pct, status = _completeness()
+    return covered.select(
         "meter_id",
-        F.coalesce(F.col("invalid_rows"), F.lit(0)).cast("long").alias("invalid_rows"),
-        F.coalesce(F.col("repeated"), F.lit(0)).cast("long").alias("repeated"),
-        F.coalesce(F.col("gaps"), F.lit(0)).cast("long").alias("gaps"),
-        gap_minutes.alias("gap_minutes"),
-        "completeness_pct",
-        F.coalesce(F.col("status"), F.lit("no_data")).alias("status"),
+        F.col("invalid_rows").cast("long"),
+        F.col("repeated").cast("long"),
+        F.coalesce(F.size("gaps"), F.lit(0)).cast("long").alias("gaps"),
+        F.coalesce(gap_minutes, F.lit(0)).cast("long").alias("gap_minutes"),
+        pct,
+        F.coalesce(status, F.lit("no_data")).alias("status"),
         (gap_minutes > F.col("expected_min") * 0.01).alias("gap_warning"),
     )

@@ -22,12 +22,18 @@ def _readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return RD.active_power_readings(T.load_curve(spark, tables_dir))
 
 
+def _coverage(spark: SparkSession, tables_dir: str, min_gap_min: int = 60) -> DataFrame:
+    return Q.reading_coverage(RD.active_power_readings(T.load_curve(spark, tables_dir), distinct=False), min_gap_min)
+
+
 def reading_gaps(spark: SparkSession, tables_dir: str, min_gap_min: int = 60) -> DataFrame:
-    return Q.reading_gaps(_readings(spark, tables_dir), min_gap_min)
+    """Stretches of more than ``min_gap_min`` minutes without readings, per meter."""
+    return Q.reading_gaps(_coverage(spark, tables_dir, min_gap_min))
 
 
 def reading_completeness(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return Q.reading_completeness(_readings(spark, tables_dir))
+    """Share of the expected time that each meter's readings cover."""
+    return Q.reading_completeness(_coverage(spark, tables_dir))
 
 
 def duplicate_reading_report(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -43,8 +49,7 @@ def reading_quality_report(spark: SparkSession, tables_dir: str, out_dir: str |
     out = out_dir or new_run_dir(spark, "reading_quality_report")
     raw = T.load_curve(spark, tables_dir)
     RD.reading_validation(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
-    report = Q.reading_quality_report(raw, RD.active_power_readings(raw))
-    return write_and_read(report, f"{out}/report")
+    return write_and_read(Q.reading_quality_report(raw), f"{out}/report")
 
 
 def monthly_overruns(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -804,6 +804,29 @@ MONTHLY_NOTICE_COUNTS_SQL = _with(_NOTICES) + "\nSELECT month, count(*) AS row_c
 LATEST_NOTICE_SQL = _with(_NOTICES) + "\nSELECT * FROM latest"
 M6_CONSOLIDATION_SQL = LATEST_NOTICE_SQL
 
+SWITCHOVER_FOLLOW_UP_SQL = _with(_NOTICES) + """,
+announced AS (
+  SELECT meter_id, switch_date AS announced_date FROM (
+    SELECT *, row_number() OVER (PARTITION BY meter_id
+                                 ORDER BY source_stamp DESC, source_file DESC, switch_date DESC, row_no DESC) AS rn
+    FROM match_m6 WHERE switch_date IS NOT NULL)
+  WHERE rn = 1
+),
+confirmed AS (SELECT DISTINCT meter_id, switch_date FROM with_month),
+per_meter AS (
+  SELECT meter_id, any_value(announced_date) AS announced_date,
+         coalesce(list_sort(list(switch_date) FILTER (switch_date IS NOT NULL)), []) AS confirmed_dates,
+         arg_min(switch_date - announced_date, 2 * abs(switch_date - announced_date) - CAST(switch_date > announced_date AS INTEGER)) AS shift
+  FROM announced FULL JOIN confirmed USING (meter_id) GROUP BY meter_id
+),
+told AS (
+  SELECT *, CASE WHEN announced_date IS NULL THEN 'unannounced' WHEN len(confirmed_dates) = 0 THEN 'unconfirmed'
+                 WHEN list_contains(confirmed_dates, announced_date) THEN 'confirmed' ELSE 'moved' END AS status
+  FROM per_meter
+)
+SELECT meter_id, announced_date, confirmed_dates, status, CASE WHEN status = 'moved' THEN CAST(shift AS INTEGER) END AS shift_days
+FROM told"""
+
 LATEST_NOTICE_UPSERT_SQL = _with(_NOTICES) + """
 SELECT meter_id, source_file, source_stamp, row_no, switch_date, segment, supplier_code, old_tariff, new_tariff,
        new_power_kva, reason, comment

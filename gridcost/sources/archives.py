@@ -3,7 +3,8 @@
 Each archive is one row (``archive_name``, ``content`` bytes). ``inspect_archives`` opens every
 archive in a Python worker with the standard ``zipfile`` module and returns, per archive,
 whether it is readable (every member decompresses with a correct checksum), the member names
-of its directory, the members that decompressed and a failure reason. An optional password is
+of its directory, the members that decompressed, those that failed (null if the members can't
+even be listed) and a failure reason. An optional password is
 used only inside the workers; it is never written to output or logs.
 """
 
@@ -22,17 +23,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 INSPECT_SCHEMA = (
     "archive_name string, readable boolean, names array<string>, "
-    "good array<struct<member:string,content:binary>>, reason string"
+    "good array<struct<member:string,content:binary>>, failed array<string>, reason string"
 )
 
 
 def _inspect(content: bytes, pwd: bytes | None):
-    """``(readable, names, good_members, reason)`` of one archive."""
+    """``(readable, names, good_members, failed_members, reason)`` of one archive."""
     try:
         zf = zipfile.ZipFile(io.BytesIO(content))
     except Exception as exc:
-        return False, [], [], f"unreadable archive: {type(exc).__name__}"
-    names, good, errors = [], [], []
+        return False, [], [], None, f"unreadable archive: {type(exc).__name__}"
+    names, good, failed, errors = [], [], [], []
     for info in zf.infolist():
         if info.is_dir():
             continue
@@ -41,28 +42,32 @@ def _inspect(content: bytes, pwd: bytes | None):
             good.append({"member": info.filename, "content": zf.read(info, pwd=pwd)})
         except Exception as exc:
             kind = "encrypted member needs a decoder or password" if info.flag_bits & 0x1 else type(exc).__name__
+            failed.append(info.filename)
             errors.append(f"{info.filename}: {kind}")
     if not names:
-        return False, [], [], "archive holds no file"
-    if errors:
-        return False, names, good, "; ".join(errors)
-    return True, names, good, None
+        return False, [], [], [], "archive holds no file"
+    return not errors, names, good, sorted(failed), "; ".join(errors) or None
 
 
-def _inspect_batches(password: str | None):
+def _inspect_batches(password: str | None, keep: tuple[str, ...]):
     pwd = password.encode("utf-8") if password else None
 
     def run(batches):
         for pdf in batches:
-            out = []
-            for name, content in zip(pdf["archive_name"], pdf["content"]):
-                readable, names, good, reason = _inspect(bytes(content), pwd)
-                out.append((name, readable, names, good, reason))
-            yield pd.DataFrame(out, columns=["archive_name", "readable", "names", "good", "reason"])
+            # One archive at a time: only its own members are held unpacked.
+            for i, content in enumerate(pdf["content"]):
+                found = pd.DataFrame(
+                    [_inspect(bytes(content or b""), pwd)], columns=["readable", "names", "good", "failed", "reason"]
+                )
+                known = pdf.iloc[i : i + 1][["archive_name", *keep]].reset_index(drop=True)
+                yield pd.concat([known, found], axis=1)
 
     return run
 
 
-def inspect_archives(archives: DataFrame, password: str | None = None) -> DataFrame:
-    """Per archive: ``archive_name, readable, names, good, reason`` (see module docstring)."""
-    return archives.select("archive_name", "content").mapInPandas(_inspect_batches(password), INSPECT_SCHEMA)
+def inspect_archives(archives: DataFrame, password: str | None = None, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Per archive: ``archive_name, readable, names, good, failed, reason`` (see module docstring), and
+    the columns ``keep`` as they are."""
+    rows = archives.select("archive_name", *keep, "content")
+    kept = "".join(f", {c} {rows.schema[c].dataType.simpleString()}" for c in keep)
+    return rows.mapInPandas(_inspect_batches(password, keep), INSPECT_SCHEMA + kept)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gridcost.sources.csv import CSV_OPTIONS
+from gridcost.sources.csv import CSV_OPTIONS, file_headers
 
 # Header names of the exported files and the columns they become.
 CURVE_HEADER = {
@@ -15,41 +15,6 @@ CURVE_HEADER = {
     "Valeur": "value",
     "Pas": "step",
 }
-# Quotes inside values are doubled.
-CURVE_CSV_OPTIONS = CSV_OPTIONS | {"escape": '"'}
-
-
-def _uri(column: str) -> Column:
-    """A file's address with one slash after the scheme; Spark writes one or three."""
-    return F.regexp_replace(column, "^([A-Za-z0-9]+):/+", "$1:/").alias("uri")
-
-
-def curve_file_headers(spark: SparkSession, path: str, glob: str = "*.csv") -> DataFrame:
-    """``path``, ``header`` and ``reason`` of every file under ``path``.
-
-    ``reason`` tells why a file can't be used and is null for the others.
-    """
-    options = {"pathGlobFilter": glob, "recursiveFileLookup": "true"}
-    # The contents of the files are not read here.
-    files = spark.read.format("binaryFile").options(**options).load(path)
-    files = files.select("path", _uri("_metadata.file_path"))
-    text = spark.read.options(**options).text(path)
-    # Spark leaves empty files out of every scan, but lists them.
-    listed = spark.createDataFrame([(uri,) for uri in text.inputFiles()], "uri string").select(_uri("uri"))
-    lines = text.where("_metadata.file_block_start = 0").select(
-        _uri("_metadata.file_path"), "value", F.monotonically_increasing_id().alias("place")
-    )
-    headers = lines.groupBy("uri").agg(F.min_by("value", "place").alias("header"))
-    names = F.transform(F.split("header", ";", -1), lambda name: F.btrim(name, F.lit('"')))
-    missing = F.array_except(F.array(*map(F.lit, CURVE_HEADER)), names)
-    reason = (
-        F.when(F.col("header").isNull(), "empty file")
-        .when(F.col("header").rlike("[\\x00\\x{FFFD}]"), "not UTF-8 text")
-        .when(F.size(missing) > 0, F.concat(F.lit("missing columns: "), F.array_join(missing, ", ")))
-    )
-    found = listed.join(files, "uri", "left").join(headers, "uri", "left")
-    return found.select(F.coalesce("path", "uri").alias("path"), "header", reason.alias("reason"))
-
 
 def read_curve_files(spark: SparkSession, path: str, glob: str = "*.csv") -> tuple[DataFrame, DataFrame]:
     """Raw readings of all usable files under ``path``, and ``path, reason`` of the skipped ones.
@@ -57,11 +22,11 @@ def read_curve_files(spark: SparkSession, path: str, glob: str = "*.csv") -> tup
     Columns are bound by name, whatever their order, and other columns are left out. All values stay
     text, exactly as they are in the file; they may hold line breaks, so a file is read by one task.
     """
-    headers = curve_file_headers(spark, path, glob)
+    headers = file_headers(spark, path, glob, tuple(CURVE_HEADER))
     usable = headers.where("reason IS NULL").groupBy("header").agg(F.collect_list("path").alias("paths"))
     columns = [F.col(f"`{name}`").alias(column) for name, column in CURVE_HEADER.items()]
     rows = spark.createDataFrame([], ", ".join(f"{c} string" for c in CURVE_HEADER.values()))
     for group in usable.collect():
-        part = spark.read.options(**CURVE_CSV_OPTIONS).option("multiLine", "true").csv(group["paths"])
+        part = spark.read.options(**CSV_OPTIONS).option("multiLine", "true").csv(group["paths"])
         rows = rows.union(part.select(*columns))
     return rows, headers.where("reason IS NOT NULL").select("path", "reason")

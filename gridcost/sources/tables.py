@@ -14,6 +14,7 @@ TARIFF_RATES = "tariff_rates"
 CUSTOMER_BASE = "customer_base"
 NOTICES = "notices"
 NOTICE_ARCHIVES = "notice_archives"
+LOCKED_ARCHIVES = "locked_archives"
 EXTRACTED_FILES = "extracted_files"
 INVOICES = "invoices"
 
@@ -51,6 +52,11 @@ def notice_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, NOTICE_ARCHIVES)
 
 
+def locked_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Password-protected archives, in the columns of ``notice_archives``."""
+    return read_table(spark, tables_dir, LOCKED_ARCHIVES)
+
+
 def extracted_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, EXTRACTED_FILES)
 

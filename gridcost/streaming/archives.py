@@ -4,7 +4,7 @@ parsed into notice rows.
 The stream unpacks each archive once in a Python worker (``mapInPandas``), turns every
 readable archive into its data lines and every unreadable one into a reject (one array per
 archive, exploded once), and appends both to one parquet file sink partitioned by ``kind``. The file sink and the checkpoint make each archive
-contribute exactly once, even when the query restarts.
+contribute exactly once, even when the query restarts: rows and rejects are committed together.
 """
 
 from __future__ import annotations
@@ -15,7 +15,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcost.sources.archives import inspect_archives
 
-ARCHIVE_SCHEMA = "archive_name string, received_at timestamp_ntz, size_bytes bigint, content binary"
+# ``locked`` tells archives that were delivered with a password; files may lack the column.
+ARCHIVE_SCHEMA = "archive_name string, received_at timestamp_ntz, size_bytes bigint, content binary, locked boolean"
+DELIVERY_COLS = ("received_at", "size_bytes", "locked")
+REJECT_COLS = ("archive_name", "locked", "received_at", "size_bytes", "reason", "failed_members")
 # CSV header names of the notice files and the output columns they bind to.
 FIELDS = {"PRM": "prm", "DATE_BASCULE": "date_bascule", "SEGMENT": "segment", "NOUVEAU_TARIF": "new_tariff"}
 ROW_COLS = ("archive_name", "member", "line_no", *FIELDS.values())
@@ -59,6 +62,7 @@ def archive_outputs(inspected: DataFrame) -> DataFrame:
             r["line_no"].alias("line_no"),
             *[r[c].alias(c) for c in FIELDS.values()],
             F.lit(None).cast("string").alias("reason"),
+            F.lit(None).cast("array<string>").alias("failed_members"),
         ),
     )
     reject = F.array(
@@ -67,11 +71,14 @@ def archive_outputs(inspected: DataFrame) -> DataFrame:
             F.lit(None).cast("string").alias("member"),
             F.lit(None).cast("int").alias("line_no"),
             *[F.lit(None).cast("string").alias(c) for c in FIELDS.values()],
-            F.col("reason").alias("reason"),
+            F.when(F.col("failed").isNull(), "not_a_zip").otherwise("member_failed").alias("reason"),
+            F.coalesce("failed", F.array().cast("array<string>")).alias("failed_members"),
         )
     )
-    out = inspected.select("archive_name", F.explode(F.when(F.col("readable"), as_rows).otherwise(reject)).alias("o"))
-    return out.select("archive_name", "o.*")
+    # An archive without any file is in order; it only has no rows.
+    in_order = F.coalesce(F.size("failed") == 0, F.lit(False))
+    out = inspected.select("archive_name", *DELIVERY_COLS, F.explode(F.when(in_order, as_rows).otherwise(reject)).alias("o"))
+    return out.select("archive_name", *DELIVERY_COLS, "o.*")
 
 
 def start_archive_stream(
@@ -90,7 +97,7 @@ def start_archive_stream(
         .option("recursiveFileLookup", "true")
         .parquet(landing_dir)
     )
-    out = archive_outputs(inspect_archives(stream, password))
+    out = archive_outputs(inspect_archives(stream, password, DELIVERY_COLS))
     writer = (
         out.writeStream.format("parquet")
         .partitionBy("kind")
@@ -106,4 +113,7 @@ def stream_rows(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_rejects(spark: SparkSession, out_dir: str) -> DataFrame:
-    return spark.read.parquet(out_dir).where(F.col("kind") == "reject").select("archive_name", "reason")
+    """Archives that could not be read in full: ``reason`` is ``not_a_zip`` when their files can't be listed,
+    else ``member_failed`` with the names of these files."""
+    rejects = spark.read.parquet(out_dir).where(F.col("kind") == "reject")
+    return rejects.withColumn("locked", F.coalesce("locked", F.lit(False))).select(*REJECT_COLS)
