@@ -43,11 +43,6 @@ def parse_offpeak(text: str | Column = "offpeak", default: str = DEFAULT_OFFPEAK
     return F.struct(slots.alias("slots"), valid.alias("valid"))
 
 
-def default_slots(default: str = DEFAULT_OFFPEAK) -> Column:
-    """The slots of the default schedule as a literal-folded expression."""
-    return parse_offpeak(F.lit(default)).getField("slots")
-
-
 def seconds_of_day(ts: str | Column = "ts") -> Column:
     c = F.col(ts) if isinstance(ts, str) else ts
     return F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)

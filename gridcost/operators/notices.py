@@ -147,15 +147,6 @@ def latest_notice(matched: DataFrame) -> DataFrame:
     return best.select("meter_id", *[F.col(f"b.{c}").alias(c) for c in LATEST_COLS if c != "meter_id"])
 
 
-def latest_notice_per_meter(feed_notices: DataFrame) -> DataFrame:
-    """Newest notice per meter among notice rows (customers or not), all notice columns kept."""
-    cols = [c for c in NOTICE_COLS if c not in ("feed", "meter_id")]
-    order = F.struct("source_stamp", "source_file", "switch_date", "row_no", *[c for c in cols if c not in (
-        "source_stamp", "source_file", "switch_date", "row_no")])
-    best = feed_notices.groupBy("meter_id").agg(F.max(order).alias("b"))
-    return best.select("meter_id", *[F.col(f"b.{c}").alias(c) for c in cols])
-
-
 def notice_rejects(notices: DataFrame) -> DataFrame:
     """Notice rows whose meter id or switchover date cannot be used, with sorted reasons."""
     rows = notices.where(is_notice_file("source_file"))

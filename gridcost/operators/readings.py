@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from gridcost.constants import DEFAULT_OFFPEAK, PEAK_FACTOR, TRAILING_DAYS, WINTER_MONTHS
@@ -57,33 +57,35 @@ def load_curve_check(raw: DataFrame) -> DataFrame:
 def require_load_curve(raw: DataFrame) -> DataFrame:
     """Run :func:`load_curve_check` and stop the job when it fails; returns the audit row."""
     audit = load_curve_check(raw)
-    row = audit.first()
-    if not row["passed"]:
-        missing = [c for c in R.REQUIRED_COLUMNS if c not in raw.columns]
-        if missing:
-            raise LoadCurveCheckError(f"load curve lacks required columns: {', '.join(missing)}")
+    if not audit.first()["passed"]:
+        require_columns(raw)
         raise LoadCurveCheckError("load curve holds no active-power (PA) row")
     return audit
 
 
-def audit_curve(raw: DataFrame):
-    """One pass over the curve: the :func:`load_curve_check` row plus the latest valid ts.
-
-    Raises :class:`LoadCurveCheckError` when the check fails; returns the row as a dict.
-    """
+def require_columns(raw: DataFrame) -> None:
     missing = [c for c in R.REQUIRED_COLUMNS if c not in raw.columns]
     if missing:
         raise LoadCurveCheckError(f"load curve lacks required columns: {', '.join(missing)}")
-    pa = R.is_active_power("quantity")
-    row = raw.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(pa).alias("pa_rows"),
-        F.count_distinct(F.when(pa, F.col("meter_id"))).alias("meters"),
+
+
+def quarantine_and_check(raw: DataFrame, path: str) -> dt.datetime | None:
+    """Write all unusable rows with their reasons to ``path``; returns the latest time of a valid reading.
+
+    The same pass counts the active-power rows. Raises :class:`LoadCurveCheckError` when there are none or a
+    required column is missing.
+    """
+    require_columns(raw)
+    seen = Observation("load curve")
+    observed = raw.observe(
+        seen,
+        F.count_if(R.is_active_power("quantity")).alias("pa_rows"),
         F.max(F.when(R.is_valid_reading(), R.parse_ts("ts"))).alias("latest_ts"),
-    ).first()
-    if not row["pa_rows"]:
+    )
+    reading_validation(observed).write.mode("errorifexists").parquet(path)
+    if not seen.get.get("pa_rows"):
         raise LoadCurveCheckError("load curve holds no active-power (PA) row")
-    return {"required_ok": True, "passed": True, **row.asDict()}
+    return seen.get["latest_ts"]
 
 
 def reading_validation(raw: DataFrame) -> DataFrame:

@@ -105,7 +105,7 @@ def multiband_contract_study(
 
     With ``clean`` (the readings table kept by the curve ingestion stream, which already holds
     each valid reading once and quarantined the rest) the raw curve is not read at all: no
-    audit pass, no quarantine pass and no de-duplication shuffle.
+    quarantine pass and no de-duplication shuffle.
     """
     out = out_dir or new_run_dir(spark, "multiband_contract_study")
     contracts = T.contracts(spark, tables_dir)
@@ -113,10 +113,8 @@ def multiband_contract_study(
     PR.rates_in_force(rates, PERIOD_START)
     state_as_of = as_of
     if clean is None:
-        raw = T.load_curve(spark, tables_dir)
-        audit = RD.audit_curve(raw)
-        RD.reading_validation(raw).write.mode("errorifexists").parquet(f"{out}/quarantine")
-        state_as_of = as_of if as_of is not None else audit["latest_ts"]
+        latest = RD.quarantine_and_check(T.load_curve(spark, tables_dir), f"{out}/quarantine")
+        state_as_of = as_of if as_of is not None else latest
     bad_schedules = K.contract_validation(contracts).where(F.array_contains("reasons", "bad_schedule"))
     bad_schedules.write.mode("errorifexists").parquet(f"{out}/schedule_rejects")
     state, _, _, _ = scenario_inputs(spark, tables_dir, state_as_of, clean)

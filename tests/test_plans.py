@@ -4,11 +4,17 @@ from __future__ import annotations
 
 import os
 
+import pytest
+
+from gridcost.operators import assumptions as A
 from gridcost.operators import choice as C
 from gridcost.operators import profile as P
 from gridcost.operators import pricing as PR
+from gridcost.operators import quality as Q
+from gridcost.operators import readings as RD
 from gridcost.operators import scenarios as S
 from gridcost.plans import curves as PC
+from gridcost.plans import quality as PQ
 
 
 def _plan(df) -> str:
@@ -60,3 +66,34 @@ def test_per_meter_choices_are_aggregates_not_windows(spark, data_root):
     priced = PR.price(S.scenario_usage(state, contracts), PC.T.tariff_rates(spark, folder))
     assert "Window" not in _plan(C.recommend(priced))
     assert "Window" not in _plan(S.scenario_usage(state, contracts))
+
+
+def _curve_scans(df) -> int:
+    return len([line for line in _plan(df).splitlines() if "FileScan parquet" in line and "load_curve" in line])
+
+
+def test_gaps_completeness_and_report_read_the_curve_once(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    raw = PC.T.load_curve(spark, folder)
+    for df in (PQ.reading_gaps(spark, folder), PQ.reading_completeness(spark, folder), Q.reading_quality_report(raw)):
+        assert _curve_scans(df) == 1 and "Window" not in _plan(df)
+
+
+def test_cases_and_dates_share_one_usage(spark, data_root):
+    folder = os.path.join(data_root, "sf0.001")
+    _, contracts, _, enriched = PC.trailing_inputs(spark, folder)
+    levels = A.month_levels(enriched)
+    assert _curve_scans(A.case_histograms(levels, A.CASES)) == 1
+    usage = S.scenario_usage(P.meter_state(P.kva_histogram(enriched)), contracts)
+    rates = PC.T.tariff_rates(spark, folder)
+    both = PR.with_total(PR.with_total(usage, rates, "2024-08-01", "old_total"), rates, "2025-08-01", "new_total")
+    assert _curve_scans(C.compare_rates(both)) == 1
+
+
+def test_the_quarantine_pass_also_checks_the_curve(spark, data_root, scratch):
+    raw = PC.T.load_curve(spark, os.path.join(data_root, "sf0.001"))
+    assert RD.quarantine_and_check(raw, f"{scratch}/all") == RD.latest_reading_ts(raw)
+    assert spark.read.parquet(f"{scratch}/all").count() == RD.reading_validation(raw).count()
+    for i, bad in enumerate((raw.limit(0), raw.where("quantity = 'E'"), raw.drop("step"))):
+        with pytest.raises(RD.LoadCurveCheckError):
+            RD.quarantine_and_check(bad, f"{scratch}/{i}")
