@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gridcost.llm.components import connected_components
+from gridcost.llm.components import connected_components, joined
 from gridcost.llm.packed_keys import PART_PAIRS, SCHEMA, pack, unpack
 from gridcost.llm.sized_joins import beside_texts
 from gridcost.llm.text_arrays import chunks, mixed, span_keys, texts_of, windows_of, words_of
@@ -226,21 +226,6 @@ def _promising(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["set", "head"]).filter(pa.array(alike))
 
 
-def _joined(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes of the links (a, b), and for each of them the smallest node it is connected with."""
-    nodes, at = np.unique(np.concatenate([a, b]), return_inverse=True)
-    x, y = at[: len(a)], at[len(a) :]
-    label = np.arange(len(nodes))
-    while True:
-        low = label.copy()
-        np.minimum.at(low, x, label[y])
-        np.minimum.at(low, y, label[x])
-        low = low[low]
-        if (low == label).all():
-            return nodes, nodes[label]
-        label = low
-
-
 def _close(rows: pa.Table, percent: int) -> pa.Table:
     """Links that connect all sets of different classes whose sizes and sketches allow a link."""
     tile, sets, classes, size = (rows.column(c).to_numpy() for c in ("tile", "set", "component", "size"))
@@ -260,7 +245,7 @@ def _close(rows: pa.Table, percent: int) -> pa.Table:
             most = (size[x] + size[y]) * (100 - percent) // (100 + percent)
             near = (sketch[x] != sketch[y]).sum(axis=1) <= np.minimum(most, DIFFER)
             if near.any():
-                node, label = _joined(sets[x[near]], sets[y[near]])
+                node, label = joined(sets[x[near]], sets[y[near]])
                 nodes.append(node)
                 labels.append(label)
     return pa.table({"a": np.concatenate(nodes), "b": np.concatenate(labels)})
@@ -427,7 +412,9 @@ def near_duplicate_classes(
     apart = spark.read.parquet(f"{place}/apart")
     drawn = sets_of.groupBy("set").agg(F.max("size").alias("size"), F.first("sketch").alias("x"))
     tiled = _tiled(apart.join(drawn, "set"), "size", "x")
-    tasks = 1 + apart.count() // PART_SKETCHES
+    # Every set comes once for each tile that it is in.
+    spots = F.col("down") + F.when(F.col("component") != F.col("main"), F.col("across")).otherwise(0)
+    tasks = 1 + (apart.agg(F.sum(spots)).first()[0] or 0) // PART_SKETCHES
     close = tiled.groupBy(F.pmod("tile", F.lit(tasks))).applyInArrow(lambda t: _close(t, percent), "a long, b long")
     close.distinct().write.parquet(f"{place}/close")
     groups = connected_components(spark.read.parquet(f"{place}/close")).toDF("set", "group")

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gridcost.llm.sized_joins import without_rows
 from gridcost.session import new_run_dir
 
 # The commonest function words of each language.
@@ -194,6 +195,14 @@ def judge_quality(
 def drop_low_quality(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str | None = "lang"
 ) -> DataFrame:
-    """``docs`` without the rows that :func:`judge_quality` rejects; rows without an id stay."""
-    rejected = judge_quality(docs, id_col, text_col, lang_col).where("NOT kept").select(F.col(id_col).alias("rejected"))
-    return docs.join(rejected, docs[id_col] == rejected["rejected"], "left_anti")
+    """``docs`` without the rows that :func:`judge_quality` rejects; rows without an id stay.
+
+    Rows that share an id are told apart by their texts and judged each for itself.
+    """
+    place = new_run_dir(docs.sparkSession, "low_quality")
+    columns = [c for c in (id_col, text_col, lang_col) if c is not None]
+    key = F.when(F.col(id_col).isNotNull(), F.xxhash64(*columns))
+    rows = docs.select(key.alias("doc_id"), F.col(text_col).alias("text"), *([F.col(lang_col).alias("lang")] if lang_col else []))
+    verdicts = judge_quality(rows.where("doc_id IS NOT NULL"), lang_col="lang" if lang_col else None)
+    verdicts.where("NOT kept").select("doc_id").distinct().write.parquet(place)
+    return without_rows(docs, key, docs.sparkSession.read.parquet(place))

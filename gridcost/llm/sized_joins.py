@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_BYTES = 24_000_000
@@ -19,3 +19,12 @@ def beside_texts(small: DataFrame, *wide: str, max_bytes: int = BROADCAST_BYTES)
         size = size + F.coalesce(F.octet_length(c), F.lit(0))
     total = small.agg(F.sum(size)).first()[0] or 0
     return F.broadcast(small) if total <= max_bytes else small.hint("shuffle_hash")
+
+
+def without_rows(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``key`` is in the one column of ``gone``, a written table.
+
+    Columns of ``docs`` may have any name. Rows with a null key stay.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("row"), key.alias("key"))
+    return rows.join(beside_texts(gone.toDF("gone")), F.col("key") == F.col("gone"), "left_anti").select("row.*")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from gridcost.llm import cross_entropy
+from gridcost.llm.components import connected_components, fewer_links
 from gridcost.llm.cross_entropy import loss_differences
 from gridcost.llm.decontamination import benchmark_hits
 from gridcost.llm.license_notices import find_notices
@@ -304,3 +305,42 @@ def test_ngrams_are_packed_once_for_each_document():
     batch = pa.record_batch({"doc": [1, 2], "target": [0, 1], "text": ["the " * 1000, "the end"]})
     rows = pa.Table.from_batches(cross_entropy._packed(batch, 1, np.empty(0, np.uint64)))
     assert len(unpack(rows)[0]) == 3 + 4 and sorted(unpack_times(rows)) == [1] * 5 + [999, 1000]
+
+
+def test_links_stay_in_proportion_to_a_large_group_of_near_copies(spark):
+    """Every member of a group met every other one in each of many meetings."""
+    meetings = [(a, min(m, a), m) for m in range(40) for a in range(m, 2000)]
+    links = spark.createDataFrame(meetings, "a long, b long, m long").select("a", "b").repartition(5)
+    needed = fewer_links(links)
+    assert needed.count() <= 3 * 2000
+    found = connected_components(links.union(spark.createDataFrame([(9001, 9000)], "a long, b long"))).collect()
+    assert {(r.node, r.component) for r in found} == {(i, 0) for i in range(2000)} | {(9000, 9000), (9001, 9000)}
+    assert connected_components(links.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_are_judged_by_their_own_text(spark):
+    rng = random.Random(1)
+    good = " ".join(f"{rng.choice(COMMON_WORDS['en'])} w{rng.randrange(900)}" for _ in range(40))
+    rows = [(1, good, "en"), (1, "too short", "en"), (None, "short", "en")] + [(i, good + f" {i}", "en") for i in range(2, 30)]
+    docs = spark.createDataFrame([(*r, "clash", 1, 2) for r in rows], "doc_id long, text string, lang string, source string, doc long, row long")
+    kept = drop_low_quality(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == sorted((r[0] or 0, r[1]) for r in rows if r[1] != "too short")
+
+
+def test_whole_pipeline_with_clashing_columns_and_repeated_rows(spark, scratch):
+    """Texts are made up: plain ones, a near copy, a benchmark passage and one that is too short."""
+    rng = random.Random(6)
+    plain = lambda: [f"{rng.choice(COMMON_WORDS['en'])} w{rng.randrange(5000)}" for _ in range(60)]
+    texts = [plain() for _ in range(60)]
+    item = " ".join(f"q{i}" for i in range(12))
+    texts[10] = [*texts[9][:-1], "changed here"]
+    texts[20] = [*texts[20], item]
+    rows = [(i, " ".join(t), "en", "ab"[i % 2], i, "x") for i, t in enumerate(texts)] + [(70, "short", "en", "a", 0, "x")]
+    rows += rows[:3]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, doc long, key string")
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    mixed = corpus_pipeline.run(spark, scratch)
+    assert set(docs.columns) <= set(mixed.columns)
+    assert sorted(r.doc_id for r in mixed.collect()) == [i for i in range(60) if i not in (10, 20)]
