@@ -13,21 +13,29 @@ from gridcost.llm.decontamination import benchmark_hits
 from gridcost.llm.line_dedup import drop_shared_lines
 from gridcost.llm.near_duplicates import near_duplicate_classes
 from gridcost.llm.quality import drop_low_quality
+from gridcost.llm.sized_joins import beside_texts, without_rows
 from gridcost.llm.source_mix import interleave_sources
 from gridcost.session import new_run_dir
 
 
+def _written(rows: DataFrame, name: str) -> DataFrame:
+    place = new_run_dir(rows.sparkSession, name)
+    rows.write.parquet(place)
+    return rows.sparkSession.read.parquet(place)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` without those whose ``doc_id`` is in the column ``doc`` of ``rejected``."""
-    return docs.join(rejected.select("doc"), F.col("doc_id") == F.col("doc"), "left_anti")
+    """``docs`` without those whose ``doc_id`` is in the one column of ``rejected``."""
+    return without_rows(docs, F.col("doc_id"), _written(rejected, "rejected"))
 
 
 def _one_row_each(docs: DataFrame) -> DataFrame:
     """``docs`` with one row, the smallest, for each ``doc_id``; rows without an id stay."""
-    repeated = docs.groupBy(F.col("doc_id").alias("doc")).count().where("count > 1 AND doc IS NOT NULL")
-    copies = docs.join(repeated.select("doc"), F.col("doc_id") == F.col("doc"), "left_semi")
-    chosen = copies.groupBy("doc_id").agg(F.min(F.struct(*docs.columns)).alias("row")).select("row.*")
-    return _without(docs, repeated).unionByName(chosen)
+    repeated = docs.groupBy(F.col("doc_id").alias("id")).count().where("count > 1 AND id IS NOT NULL").select("id")
+    repeated = _written(repeated, "repeated")
+    rows = docs.select(F.col("doc_id").alias("id"), F.struct(*docs.columns).alias("row"))
+    chosen = rows.join(beside_texts(repeated), "id", "left_semi").groupBy("id").agg(F.min("row").alias("row"))
+    return without_rows(docs, F.col("doc_id"), repeated).unionByName(chosen.select("row.*"))
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -42,13 +50,13 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """The document with the smallest id of each class of near-duplicates, in one row."""
-    return _one_row_each(_without(docs, near_duplicate_classes(docs).where("component <> doc")))
+    return _one_row_each(_without(docs, near_duplicate_classes(docs).where("component <> doc").select("doc")))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Documents in which no benchmark passage occurs."""
     hits = benchmark_hits(docs, spark.read.parquet(f"{tables}/benchmark.parquet"))
-    return _without(docs, hits.where(F.size("hit_from") > 0))
+    return _without(docs, hits.where(F.size("hit_from") > 0).select("doc"))
 
 
 def source_mix(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
