@@ -248,7 +248,8 @@ def _close(rows: pa.Table, percent: int) -> pa.Table:
                 node, label = joined(sets[x[near]], sets[y[near]])
                 nodes.append(node)
                 labels.append(label)
-    return pa.table({"a": np.concatenate(nodes), "b": np.concatenate(labels)})
+    nodes, labels = joined(np.concatenate(nodes), np.concatenate(labels))
+    return pa.table({"a": nodes, "b": labels})
 
 
 def _placed(member: DataFrame) -> DataFrame:
@@ -300,7 +301,7 @@ def _with_heads(batches: Iterator[pa.RecordBatch], percent: int) -> Iterator[pa.
 
 
 def _tile(rows: pa.Table, percent: int) -> pa.Table:
-    """Links between the outer and the inner sets of a tile, one to each class that a set reaches."""
+    """Links that connect all outer and inner sets of a tile that are similar, directly or not; one a set."""
     sides = [np.flatnonzero(rows.column(c).to_numpy()) for c in ("outer", "inner")]
     sets, classes = rows.column("set").to_numpy(), rows.column("component").to_numpy()
     parts = [np.frombuffer(x.as_buffer(), _U) for x in rows.column("x")]
@@ -321,8 +322,8 @@ def _tile(rows: pa.Table, percent: int) -> pa.Table:
     left, right = sides
     linked = _alike(shared.astype(np.int64), size[left][:, None], size[right][None, :], percent)
     x, y = np.nonzero(linked & (classes[left][:, None] != classes[right][None, :]))
-    _, once = np.unique(np.column_stack([x, classes[right][y]]), axis=0, return_index=True)
-    return pa.table({"a": sets[left][x[once]], "b": sets[right][y[once]]})
+    nodes, label = joined(sets[left][x], sets[right][y])
+    return pa.table({"a": nodes[nodes != label], "b": label[nodes != label]})
 
 
 def _frequent(docs: DataFrame, words: int) -> np.ndarray:
