@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -30,12 +31,25 @@ NOTICES = {
     "subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons": "cc",
     "this is free and unencumbered software released into the public domain": "unlicense",
+    "permission to use copy modify and or distribute this software for any purpose": "isc",
+    "licensed under the gnu lesser general public license": "lgpl",
+    "this library is free software you can redistribute it": "lgpl",
+    "licensed under the gnu affero general public license": "agpl",
+    "under the terms of the eclipse public license": "epl",
+    "distributed under the boost software license": "bsl",
+    "licensed under the sil open font license": "ofl",
 }
+# Words that tell licenses apart; a notice that has one must have it without an error.
+NAMES = {"apache", "mit", "gnu", "mozilla", "creative", "unencumbered", "lesser", "affero", "eclipse", "boost", "font"}
+NAMES |= {"program", "library"}
+# Labels by the first word after "SPDX-License-Identifier:".
+IDENTIFIERS = {w: w for w in "apache mit bsd gpl lgpl agpl mpl cc isc epl bsl ofl unlicense".split()}
 # One error for so many characters of a notice.
 CHARS_PER_ERROR = 12
 
 _FOUND = "array<struct<label: string, exact: boolean, first_word: int, last_word: int, errors: int, score: double>>"
 _NAMES = ["label", "exact", "first_word", "last_word", "errors", "score"]
+_IDENTIFIER = b" spdx license identifier "
 _PLAIN = bytes(0x20 if b in PUNCTUATION else b + 32 if 65 <= b <= 90 else b for b in range(256))
 
 
@@ -43,6 +57,7 @@ class _Notice:
     def __init__(self, text: str, label: str):
         self.text, self.label = text.encode(), label
         self.errors = len(text) // CHARS_PER_ERROR
+        self.names = [f" {w} ".encode() for w in text.split() if w in NAMES]
         cuts = [len(text) * i // (self.errors + 1) for i in range(self.errors + 2)]
         self.pieces = [(a, self.text[a:b]) for a, b in zip(cuts, cuts[1:], strict=False)]
         self.pattern = regex.compile(rb"(?be)(?:%s){e<=%d}" % (regex.escape(self.text), self.errors))
@@ -57,7 +72,8 @@ class _Notice:
                 at = text.find(piece, at + 1)
         done = 0
         for start, end in sorted(near):
-            if (m := self.pattern.search(text, max(start, done), end)) is not None:
+            m = self.pattern.search(text, max(start, done), end)
+            if m is not None and all(name in m[0] for name in self.names):
                 yield m.start(), m.end(), sum(m.fuzzy_counts)
                 done = m.end()
 
@@ -88,15 +104,22 @@ def find_notices(
                 words = (text or "").encode().translate(_PLAIN).split()
                 n_words.append(len(words))
                 plain = b" " + b" ".join(words) + b" "
+                # Each word has one space before it, so a space's number is that of its word.
+                spaces = np.flatnonzero(np.frombuffer(plain, np.uint8) == 0x20)
+                number = lambda at, spaces=spaces: int(np.searchsorted(spaces, at))
                 found = []
                 for phrase, label in exact:
                     for at in _places(plain, phrase):
-                        first = plain.count(b" ", 0, at)
+                        first = number(at)
                         found.append((label, True, first, first + phrase.count(b" ") - 2, 0, 1.0))
+                for at in _places(plain, _IDENTIFIER):
+                    first = number(at)
+                    if first + 3 < len(words) and (label := IDENTIFIERS.get(words[first + 3].decode())):
+                        found.append((label, False, first, first + 3, 0, 1.0))
                 for notice in fuzzy:
                     for a, b, errors in notice.find(plain):
                         span = plain[a:b].strip(b" ")
-                        first = plain.count(b" ", 0, plain.index(span, a) + 1) - 1
+                        first = number(plain.index(span, a)) - 1
                         score = 1 - errors / len(notice.text)
                         found.append((notice.label, False, first, first + span.count(b" "), errors, score))
                 rows.append([dict(zip(_NAMES, f, strict=True)) for f in found])
