@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -98,12 +100,17 @@ def target_likeness(spark: SparkSession, tables: str) -> DataFrame:
         F.max((F.col("quality") == 1) & (F.col("toxic") == 0)).alias("good")
     )
     docs = _table(spark, tables, "documents").select("doc_id", "text")
-    scored = loss_differences(docs.join(beside_texts(labels), F.col("doc_id") == F.col("labelled"), "left"), "good")
-    return scored.withColumnRenamed("doc", "doc_id")
+    labelled = docs.join(beside_texts(labels, otherwise="merge"), F.col("doc_id") == F.col("labelled"), "left")
+    return loss_differences(labelled, "good").withColumnRenamed("doc", "doc_id")
+
 
+def documents_pseudonymised(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document with its personal data replaced, and how many values that were.
 
-def documents_pseudonymised(spark: SparkSession, tables: str, key: str = "documents") -> DataFrame:
-    """Every document with its personal data replaced, and how many values that were."""
+    The setting ``spark.gridcost.pseudonyms.secret`` holds the key (Spark masks settings of such a
+    name in its logs). Without one, a new key is drawn, so values are linked within this result only.
+    """
+    key = spark.conf.get("spark.gridcost.pseudonyms.secret", None) or token_hex(32)
     return pseudonymise(_table(spark, tables, "documents"), key, count_col="n_replaced")
 
 

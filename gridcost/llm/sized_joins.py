@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 BROADCAST_BYTES = 24_000_000
 
 
-def beside_texts(small: DataFrame, *wide: str, max_bytes: int = BROADCAST_BYTES) -> DataFrame:
-    """``small`` marked for a join with texts: broadcast if it is measured to fit, else hashed.
+def beside_texts(small: DataFrame, *wide: str, max_bytes: int = BROADCAST_BYTES, otherwise: str = "shuffle_hash") -> DataFrame:
+    """``small`` marked for a join with texts: broadcast if it is measured to fit, or else the join ``otherwise``.
 
     ``small`` should be cheap to read twice, such as a written table. ``wide`` names its binary
     columns, whose bytes are added up; every row counts for 64 bytes besides.
@@ -18,7 +18,7 @@ def beside_texts(small: DataFrame, *wide: str, max_bytes: int = BROADCAST_BYTES)
     for c in wide:
         size = size + F.coalesce(F.octet_length(c), F.lit(0))
     total = small.agg(F.sum(size)).first()[0] or 0
-    return F.broadcast(small) if total <= max_bytes else small.hint("shuffle_hash")
+    return F.broadcast(small) if total <= max_bytes else small.hint(otherwise)
 
 
 def without_rows(docs: DataFrame, key: Column, gone: DataFrame) -> DataFrame:

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import math
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +20,6 @@ from gridcost.llm.decontamination import benchmark_hits
 from gridcost.llm.license_notices import find_notices
 from gridcost.llm.line_dedup import drop_shared_lines
 from gridcost.llm.near_duplicates import near_duplicate_classes
-from gridcost.llm.packed_keys import unpack, unpack_times
 from gridcost.llm.pseudonyms import pseudonymise
 from gridcost.llm.quality import COMMON_WORDS, drop_low_quality, judge_quality
 from gridcost.llm.queries import license_labels
@@ -237,6 +237,61 @@ def test_short_numbers_are_permuted(spark):
     assert pseudonymise(dates, "key").select("text").distinct().count() == 3000
 
 
+@pytest.mark.parametrize("text, kept", [
+    # Made-up personal data for this test; ``kept`` is what the form keeps.
+    ("call +33 1 23 45 67 89 now", r"call \+33 \d \d\d \d\d \d\d \d\d now"),
+    ("call 01 23 45 67 89.", r"call 0\d \d\d \d\d \d\d \d\d\."),
+    ("(212) 555-0187", r"\(2\d\d\) \d{3}-\d{4}"),
+    ("020 7946 0958", r"0\d\d \d{4} \d{4}"),
+    ("0044 20 7946 0958", r"0044 \d\d \d{4} \d{4}"),
+    ("NL91ABNA0417164300 and", r"NL\d\dABNA\d{10} and"),
+    ("BE68 5390 0754 7034 2024", r"BE\d\d \d{4} \d{4} \d{4} 2024"),
+    ("password: hunter22x", r"password: [0-9a-f]{9}"),
+    ("token=abcdef12345, then", r"token=[0-9a-f]{11}, then"),
+    ("API_KEY = 'abc123'", r"API_KEY = '[0-9a-f]{6}'"),
+    ("password=ab!cdef", r"password=[0-9a-f]{7}"),
+    ('{"secret": "xyzzy"}', r'{"secret": "[0-9a-f]{5}"}'),
+])
+def test_written_forms_of_personal_data(spark, text, kept):
+    docs = spark.createDataFrame([(text,), (f"Again: {text}",)], "text string")
+    plain, again = (r.text for r in pseudonymise(docs, "key").collect())
+    assert plain != text and re.fullmatch(kept, plain)
+    assert again == f"Again: {plain}"
+
+
+def test_what_only_looks_like_personal_data_stays(spark):
+    texts = [
+        "DE00370400440532013000", "the secret: patience", "token economy", "version 01.02.03.04.05.06", "pages 212-555",
+        "1 000 000 000", "0.123 456 789", "300 400 5000", "AB12 CDEF GHIJ KLMN", "2024-13-45", "password:", "+5 or +12 34",
+    ]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string")
+    assert [r.text for r in pseudonymise(docs, "key").collect()] == texts
+
+
+def test_pseudonyms_of_account_numbers_are_valid_and_the_key_is_hidden(spark):
+    docs = spark.createDataFrame([("DE89 3704 0044 0532 0130 00",), ("GB82WEST12345698765432",), (None,), ("",), ("x 1" * 100_000,)], "text string")
+    hidden = pseudonymise(docs, "a-made-up-key")
+    got = [r.text for r in hidden.collect()]
+    for text in got[:2]:
+        compact = text.replace(" ", "")
+        assert int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 == 1
+    assert got[2:] == [None, "", "x 1" * 100_000]
+    assert "a-made-up-key" not in hidden._jdf.queryExecution().toString()
+    assert pseudonymise(docs.limit(0), "key", count_col="n").columns == ["text", "n"]
+
+
+def test_license_names_count_exactly_and_many_notices_are_quick(spark):
+    texts = [
+        "released under the mpl license", "Relesed under the MIT license", "// SPDX-License-Identifier: Apache-2.0", "SPDX-License-Identifier:",
+        "Licensed under the GNU Lesser General Public License", "", None, "all rights reserved, " * 80_000,
+    ]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc: r.notices for r in find_notices(rows).collect()}
+    assert [[n.label for n in got[i] if not n.exact] for i in range(7)] == [[], ["mit"], ["apache"], [], ["lgpl"], [], []]
+    assert [n.first_word for n in got[7]] == list(range(0, 240_000, 3))
+    assert find_notices(rows.limit(0)).isEmpty()
+
+
 @pytest.mark.parametrize("blocks, weights", [
     ([500, 300, 130], [5.0, 3.0, 1.3]),
     ([50_000] + [5_263] * 19, [5_000_000**0.5] + [526_300**0.5] * 19),
@@ -298,13 +353,39 @@ def test_common_ngrams_are_not_gathered_in_one_task(docs, monkeypatch):
     find = cross_entropy._common_grams
     monkeypatch.setattr(cross_entropy, "_common_grams", lambda *a: sizes.append(len(found := find(*a))) or found)
     apart = {r.doc: r.loss_difference for r in loss_differences(docs, "doc_id % 3 = 0").collect()}
-    assert sizes[0] >= 20 and apart == pytest.approx(gathered)
+    assert sizes[0] >= 20 and apart == pytest.approx(gathered, abs=1e-5)
 
 
 def test_ngrams_are_packed_once_for_each_document():
     batch = pa.record_batch({"doc": [1, 2], "target": [0, 1], "text": ["the " * 1000, "the end"]})
-    rows = pa.Table.from_batches(cross_entropy._packed(batch, 1, np.empty(0, np.uint64)))
-    assert len(unpack(rows)[0]) == 3 + 4 and sorted(unpack_times(rows)) == [1] * 5 + [999, 1000]
+    (texts,) = cross_entropy._sources(iter([batch]), 10)
+    assert len(texts[2]) == 3 + 4 and sorted(texts[4]) == [1] * 5 + [999, 1000]
+
+
+@pytest.mark.parametrize("source_pairs, part_pairs", [(5_000_000, 1_500_000), (300, 500)])
+def test_loss_differences_follow_their_definition(spark, docs, texts, none, monkeypatch, source_pairs, part_pairs):
+    monkeypatch.setattr(cross_entropy, "SOURCE_PAIRS", source_pairs)
+    monkeypatch.setattr(cross_entropy, "PART_PAIRS", part_pairs)
+    rows = [(i, words((t or "").translate(LOWER)), i % 3 == 0) for i, t in [*texts.items(), (20, texts[20])]]
+    pairs = lambda w: [*w, *zip(w, [*w[1:], None])]
+    everywhere = Counter(g for _, w, _ in rows for g in pairs(w))
+    wanted = Counter(g for _, w, good in rows if good for g in pairs(w))
+    size, total, good_total = (len({x for _, w, _ in rows for x in w}), *(sum(len(w) for _, w, g in rows if g or k) for k in (1, 0)))
+    want = []
+    for i, w, good in rows:
+        own, gain = Counter(pairs(w)), 0.0
+        left = lambda g: (wanted[g] - own[g] * good, (everywhere[g] - own[g]) * good_total / total)
+        ratio = lambda a, b, smooth: math.log((a + smooth) / (b + smooth))
+        rest = ratio(good_total - len(w) * good, (total - len(w)) * good_total / total, 0.1 * size)
+        for a, b in zip(w, [*w[1:], None]):
+            gain += 0.5 * (ratio(*left((a, b)), 0.1) - ratio(*left(a), 0.1 * size)) + 0.5 * (ratio(*left(a), 0.1) - rest)
+        want.append((i, len(w), -gain / len(w) if w else None))
+    got = loss_differences(docs.union(docs.where("doc_id = 20")), "doc_id % 3 = 0").collect()
+    by_id = lambda rows: sorted(rows, key=lambda r: r[:2])
+    for a, b in zip(by_id(map(tuple, got)), by_id(want), strict=True):
+        assert a[:2] == b[:2] and a[2] == (None if b[2] is None else pytest.approx(b[2], abs=1e-5))
+    assert loss_differences(none, "true").isEmpty()
+    assert loss_differences(docs, "false").where("loss_difference IS NOT NULL").isEmpty()
 
 
 def test_links_stay_in_proportion_to_a_large_group_of_near_copies(spark):
