@@ -10,7 +10,7 @@ counts, and the terms for each document. Only n-grams in very many documents sta
 are: their totals are counted first and sent to all tasks, so no task has to hold all their documents.
 
 What moves is small: documents of one task are packed together as a source, whose n-grams name them
-by short numbers. The terms of all parts go back to the source, which turns numbers into ids.
+by short numbers (each the distance from the one before). The terms of all parts go back to the source, which turns numbers into ids.
 """
 
 from __future__ import annotations
@@ -31,7 +31,7 @@ ALPHA = 0.1
 # Share of the bigram model; the rest is the unigram model's.
 BIGRAM_WEIGHT = 0.5
 # N-grams of the texts that are packed together, or those of one text if it has more.
-SOURCE_PAIRS = 5_000_000
+SOURCE_PAIRS = 1_500_000
 # N-grams in so many documents, or in one of 10,000 if that is more, count as common.
 COMMON_DOCS = 100_000
 # Common n-grams are looked for in one of so many documents.
@@ -122,13 +122,14 @@ def _sources(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[np.
         yield tuple(map(np.concatenate, zip(*held, strict=True)))
 
 
-def _narrow(x: np.ndarray, narrow: type) -> bytes:
-    return x.astype(narrow if not len(x) or x.max() <= np.iinfo(narrow).max else np.uint32).tobytes()
+def _narrow(x: np.ndarray) -> bytes:
+    """Whole numbers from 0 at one, two or four bytes each, whatever the largest needs."""
+    return x.astype(np.min_scalar_type(x.max(initial=0))).tobytes()
 
 
-def _wide(x: pa.Scalar, n: int, narrow: type) -> np.ndarray:
+def _wide(x: pa.Scalar, n: int) -> np.ndarray:
     x = x.as_buffer()
-    return np.frombuffer(x, narrow if x.size == n * np.dtype(narrow).itemsize else np.uint32)
+    return np.frombuffer(x, f"u{x.size // n}" if n else np.uint8).astype(np.int64)
 
 
 def _packed(source: int, texts: tuple[np.ndarray, ...], parts: int, corpus: Corpus) -> pa.RecordBatch:
@@ -154,10 +155,10 @@ def _packed(source: int, texts: tuple[np.ndarray, ...], parts: int, corpus: Corp
     columns = [
         pa.array(part[start] if len(part) else [0], pa.int32()),
         pa.array([source] * len(spans), pa.int64()),
-        pa.array([_narrow(owner[s], np.uint16) for s in spans], pa.binary()),
+        pa.array([_narrow(np.diff(owner[s], prepend=0)) for s in spans], pa.binary()),
         pa.array([key[s].astype(np.uint32).tobytes() for s in spans], pa.binary()),
         pa.array([(key[s] >> _U(32)).astype(np.uint8).tobytes() for s in spans], pa.binary()),
-        pa.array([_narrow(times[s], np.uint8) for s in spans], pa.binary()),
+        pa.array([_narrow(times[s]) for s in spans], pa.binary()),
         *(pa.array([x] + [None] * (len(spans) - 1), pa.binary()) for x in head),
     ]
     return pa.record_batch(columns, names=[c.split()[0] for c in _PACKED.split(", ")])
@@ -211,8 +212,8 @@ def _terms(rows: pa.Table, corpus: Corpus) -> pa.Table:
     sizes = [x.as_buffer().size for x in rows.column("high")]
     join = lambda arrays, kind: np.concatenate([np.asarray(a, kind) for a in arrays])
     low, high = (join((np.frombuffer(x.as_buffer(), t) for x in rows.column(c)), np.uint64) for c, t in (("low", np.uint32), ("high", np.uint8)))
-    owner = join((_wide(x, n, np.uint16) for x, n in zip(rows.column("owner"), sizes, strict=True)), np.int64)
-    own = join((_wide(x, n, np.uint8) for x, n in zip(rows.column("times"), sizes, strict=True)), np.int64)
+    owner = join((np.cumsum(_wide(x, n)) for x, n in zip(rows.column("owner"), sizes, strict=True)), np.int64)
+    own = join((_wide(x, n) for x, n in zip(rows.column("times"), sizes, strict=True)), np.int64)
     key, gram = np.unique(low | high << _U(32), return_inverse=True)
     target = owner & 1
     everywhere, wanted = np.bincount(gram, own)[gram], np.bincount(gram, own * target)[gram]
@@ -222,7 +223,7 @@ def _terms(rows: pa.Table, corpus: Corpus) -> pa.Table:
     for a, b in zip(end - sizes, end, strict=True):
         some = a + np.flatnonzero(terms[a:b])
         who, at = np.unique(owner[some] >> 1, return_inverse=True)
-        out["owner"].append(_narrow(who, np.uint16))
+        out["owner"].append(_narrow(np.diff(who, prepend=0)))
         out["gain"].append(np.bincount(at, terms[some]).astype(np.float32).tobytes())
     sums = {k: pa.array(v, pa.binary()) for k, v in out.items()}
     return pa.table({"source": rows.column("source"), **sums, **{c: rows.column(c) for c in _HEAD}})
@@ -235,7 +236,7 @@ def _scores(rows: pa.Table) -> pa.Table:
     )
     for owner, terms in zip(rows.column("owner"), rows.column("gain"), strict=True):
         terms = np.frombuffer(terms.as_buffer(), np.float32)
-        gain[_wide(owner, len(terms), np.uint16)] += terms
+        gain[np.cumsum(_wide(owner, len(terms)))] += terms
     empty = n_words == 0
     return pa.table({"doc": docs, "n_words": n_words, "loss_difference": pa.array(-gain / np.maximum(n_words, 1), mask=empty)})
 

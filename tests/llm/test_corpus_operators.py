@@ -362,7 +362,7 @@ def test_ngrams_are_packed_once_for_each_document():
     assert len(texts[2]) == 3 + 4 and sorted(texts[4]) == [1] * 5 + [999, 1000]
 
 
-@pytest.mark.parametrize("source_pairs, part_pairs", [(5_000_000, 1_500_000), (300, 500)])
+@pytest.mark.parametrize("source_pairs, part_pairs", [(1_500_000, 1_500_000), (300, 500)])
 def test_loss_differences_follow_their_definition(spark, docs, texts, none, monkeypatch, source_pairs, part_pairs):
     monkeypatch.setattr(cross_entropy, "SOURCE_PAIRS", source_pairs)
     monkeypatch.setattr(cross_entropy, "PART_PAIRS", part_pairs)
