@@ -43,6 +43,9 @@ SMALL = 64
 # Documents sampled to tell frequent shingles; the table has a bit for each hash slot.
 SAMPLE_DOCS = 10_000
 SLOTS = 1 << 23
+# Text bytes whose shingles are worked out at once, and keys that are packed together.
+TEXT_BYTES = 1 << 19
+PACKED_KEYS = 1_000_000
 # Sets on either side of a tile.
 TILE = 1024
 # Smallest hashes kept of each set, one byte each, and how many have to agree for an early look.
@@ -162,8 +165,9 @@ def _keys(
 
 def _filed(batches: Iterator[pa.RecordBatch], words: int, percent: int, parts: int, frequent) -> Iterator[pa.RecordBatch]:
     """Packed keys: an owner is a set's id, its lowest bit telling lookups from filed segments."""
-    frequent = np.unpackbits(frequent.value).astype(bool)
-    for batch in (c for b in batches for c in chunks(b)):
+    frequent = np.unpackbits(frequent.value).view(bool)
+    held: list[tuple[np.ndarray, ...]] = []
+    for batch in (c for b in batches for c in chunks(b, size=TEXT_BYTES)):
         shingle, first = shingle_sets(batch, words)
         ids, start = np.unique(set_ids(shingle, first), return_index=True)
         size = np.diff(first)[start]
@@ -185,7 +189,12 @@ def _filed(batches: Iterator[pa.RecordBatch], words: int, percent: int, parts: i
             keys.append(_keys(shingle, own, b, bands, frequent, needed))
             owners.append(ids | 1)
         for (key, owner), who in zip(keys, owners, strict=True):
-            yield from pack(key, owner, who, parts)
+            held.append((key, owner + sum(len(h[2]) for h in held), who))
+        if sum(len(h[0]) for h in held) >= PACKED_KEYS:
+            yield from pack(*map(np.concatenate, zip(*held, strict=True)), parts)
+            held = []
+    if held:
+        yield from pack(*map(np.concatenate, zip(*held, strict=True)), parts)
 
 
 def _meetings(rows: pa.Table) -> pa.Table:
@@ -332,7 +341,7 @@ def _frequent(docs: DataFrame, words: int) -> np.ndarray:
     sample = docs.sample(min(1.0, SAMPLE_DOCS / max(total, 1)), seed=7)
 
     def held(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (c for b in batches for c in chunks(b)):
+        for batch in (c for b in batches for c in chunks(b, size=TEXT_BYTES)):
             shingle, many = np.unique(shingle_sets(batch, words)[0], return_counts=True)
             yield pa.record_batch([shingle.view(np.int64), many], names=["shingle", "many"])
 
@@ -359,7 +368,7 @@ def near_duplicate_classes(
     rows = rows.where("doc is not null")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in (c for b in batches for c in chunks(b)):
+        for batch in (c for b in batches for c in chunks(b, size=TEXT_BYTES)):
             shingle, first = shingle_sets(batch, words)
             ids = set_ids(shingle, first)
             columns = [batch.column("doc"), np.where(ids, ids | 1, 0), np.diff(first), pa.array(sketches(shingle, first))]
@@ -379,7 +388,7 @@ def near_duplicate_classes(
         kept = [c for c in chosen.columns if c != "set"]
 
         def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in (c for b in batches for c in chunks(b)):
+            for batch in (c for b in batches for c in chunks(b, size=TEXT_BYTES)):
                 shingle, first = shingle_sets(batch, words)
                 parts = [shingle[a:b].tobytes() for a, b in zip(first, first[1:], strict=False)]
                 columns = [*batch.select(["set", *kept]).columns, pa.array(parts, pa.binary())]

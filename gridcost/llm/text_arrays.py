@@ -91,10 +91,10 @@ def texts_of(column: pa.Array) -> Texts:
     return Texts(data[offset[0] : offset[-1]], offset - offset[0])
 
 
-def chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """Consecutive rows of a batch, cut so that their texts together stay near CHUNK_BYTES."""
+def chunks(batch: pa.RecordBatch, column: str = "text", size: int = CHUNK_BYTES) -> Iterator[pa.RecordBatch]:
+    """Consecutive rows of a batch, cut so that their texts together stay near ``size`` bytes."""
     sizes = pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False)
-    group = np.cumsum(sizes.astype(np.int64)) // CHUNK_BYTES
+    group = np.cumsum(sizes.astype(np.int64)) // size
     cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), batch.num_rows]
     for a, b in zip(cuts, cuts[1:], strict=False):
         if b > a:
