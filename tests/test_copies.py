@@ -10,6 +10,7 @@ from tests.tables import reading, write_tables
 
 QUERIES = [
     PC.trailing_year_readings,
+    PC.curve_summary,
 ]
 
 
