@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from gridcost.functions import readings as R
 from gridcost.functions.timecols import elapsed_minutes, elapsed_seconds
-from gridcost.operators.readings import RAW_KEY_COLS, valid_rows
+from gridcost.operators.readings import RAW_KEY_COLS, first_arrivals
 
 
 def _bound(value: Column, f: Callable[[Column], Column]) -> Column:
@@ -128,7 +128,7 @@ def duplicate_reading_report(raw: DataFrame) -> DataFrame:
 
 def first_received(raw: DataFrame) -> DataFrame:
     """Distinct valid readings with the earliest arrival time among their copies."""
-    rows = valid_rows(raw).groupBy(*RAW_KEY_COLS).agg(F.min("received_at").alias("first_received_at"))
+    rows = first_arrivals(raw)
     watts = R.parse_watts("value")
     step = R.parse_step_min("step")
     return rows.select(

@@ -6,11 +6,13 @@ import pytest
 
 from gridcost.operators import readings as RD
 from gridcost.plans import curves as PC
+from gridcost.plans import quality as PQ
 from tests.tables import reading, write_tables
 
 QUERIES = [
     PC.trailing_year_readings,
     PC.curve_summary,
+    PQ.late_reading_report,
 ]
 
 
