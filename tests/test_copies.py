@@ -13,6 +13,7 @@ QUERIES = [
     PC.trailing_year_readings,
     PC.curve_summary,
     PQ.late_reading_report,
+    PQ.fleet_hourly_load,
 ]
 
 
