@@ -14,6 +14,7 @@ QUERIES = [
     PC.curve_summary,
     PQ.late_reading_report,
     PQ.fleet_hourly_load,
+    PC.active_power_readings,
 ]
 
 
