@@ -15,6 +15,7 @@ QUERIES = [
     PQ.late_reading_report,
     PQ.fleet_hourly_load,
     PC.active_power_readings,
+    PQ.approx_power_quantiles,
 ]
 
 
