@@ -26,7 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gridcost.functions import readings as R
 from gridcost.functions.timecols import year_month
-from gridcost.operators.readings import RAW_KEY_COLS, reading_validation, valid_rows
+from gridcost.operators.readings import first_arrivals, reading_validation
 
 RAW_SCHEMA = "meter_id string, ts string, quantity string, value string, step string, received_at timestamp_ntz"
 CLEAN_COLS = ("meter_id", "ts", "watts", "step_min", "kwh", "peak_va", "first_received_at")
@@ -77,7 +77,7 @@ def batch_path(table_dir: str, batch_id: int) -> str:
 
 def batch_readings(rows: DataFrame) -> DataFrame:
     """Distinct valid readings of a set of raw rows with their earliest arrival, raw key kept."""
-    g = valid_rows(rows).groupBy(*RAW_KEY_COLS).agg(F.min("received_at").alias("first_received_at"))
+    g = first_arrivals(rows)
     watts = R.parse_watts("value")
     step = R.parse_step_min("step")
     ts = R.parse_ts("ts")
@@ -136,16 +136,17 @@ def start_curve_ingest(
     landing_dir: str,
     out_dir: str,
     checkpoint_dir: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = 1,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the ingestion stream over parquet files of raw rows arriving in ``landing_dir``."""
-    stream = (
-        spark.readStream.schema(RAW_SCHEMA)
-        .option("maxFilesPerTrigger", files_per_batch)
-        .option("recursiveFileLookup", "true")
-        .parquet(landing_dir)
-    )
+    """Start the ingestion stream over parquet files of raw rows arriving in ``landing_dir``.
+
+    With ``files_per_batch=None`` a batch takes all files that are new, which suits deliveries of many files.
+    """
+    reader = spark.readStream.schema(RAW_SCHEMA).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    stream = reader.parquet(landing_dir)
     writer = (
         stream.writeStream.foreachBatch(lambda df, batch_id: ingest_batch(spark, df, batch_id, out_dir))
         .option("checkpointLocation", checkpoint_dir)

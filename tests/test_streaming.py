@@ -51,6 +51,16 @@ def test_curve_ingest_deduplicates_across_batches_and_restarts(spark, tmp_path):
     assert SC.quarantine(spark, f"{base}/out").count() == 1
 
 
+def test_a_delivery_of_several_files_is_one_batch(spark, tmp_path):
+    base = str(tmp_path)
+    for i, hours in enumerate((5, 1, 3)):
+        row = reading("00000000000001", "2025-02-01 10:00:00", 100, received=T0 + dt.timedelta(hours=hours))
+        _land(spark, [row], f"{base}/landing/{i}")
+    SC.start_curve_ingest(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt", files_per_batch=None).awaitTermination()
+    assert SC.committed_batches(spark, f"{base}/out/clean") == [0]
+    assert [r["first_received_at"] for r in SC.clean_readings(spark, f"{base}/out").collect()] == [T0 + dt.timedelta(hours=1)]
+
+
 def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     base = str(tmp_path)
     batch = spark.createDataFrame([reading("00000000000001", "2025-02-01 10:00:00", 100)], LOAD_CURVE_SCHEMA)
