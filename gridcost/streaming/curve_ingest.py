@@ -3,9 +3,9 @@
 Each micro-batch (``foreachBatch``):
 
 * quarantines its invalid rows with their reasons (every copy once);
-* reduces its valid rows to distinct readings with their earliest arrival time;
-* drops readings already stored by earlier batches - comparing only the months the batch
-  touches (the clean table is partitioned by batch and month), so the check reads a small
+* reduces its valid rows to distinct readings with their earliest arrival time, and in the same
+  aggregate drops readings already stored by earlier batches - comparing only the months the
+  batch touches (the clean table is partitioned by batch and month), so the check reads a small
   slice of the table however large it grows;
 * appends the new readings.
 
@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcost.functions import readings as R
-from gridcost.functions.timecols import year_month
-from gridcost.operators.readings import first_arrivals, reading_validation
+from gridcost.operators.readings import copies_together, reading_validation, valid_rows
 
 RAW_SCHEMA = "meter_id string, ts string, quantity string, value string, step string, received_at timestamp_ntz"
 CLEAN_COLS = ("meter_id", "ts", "watts", "step_min", "kwh", "peak_va", "first_received_at")
@@ -36,6 +35,10 @@ CLEAN_SCHEMA = (
     "batch int, month string"
 )
 
+RAW_TEXTS = ("quantity", "value", "step")
+# Tells readings apart. A valid time has one written form only, so the parsed one serves as well.
+KEY = ("meter_id", "ts", *[f"raw_{c}" for c in RAW_TEXTS])
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -75,24 +78,33 @@ def batch_path(table_dir: str, batch_id: int) -> str:
     return f"{table_dir}/batch={batch_id}"
 
 
-def batch_readings(rows: DataFrame) -> DataFrame:
-    """Distinct valid readings of a set of raw rows with their earliest arrival, raw key kept."""
-    g = first_arrivals(rows)
-    watts = R.parse_watts("value")
-    step = R.parse_step_min("step")
-    ts = R.parse_ts("ts")
-    return g.select(
+def new_readings(rows: DataFrame, total: int, stored: DataFrame | None = None) -> DataFrame:
+    """Distinct readings among valid raw ``rows`` with their earliest arrival, raw key kept, without ``stored`` ones.
+
+    Stored readings are dealt to the same tasks as the rows, so one shuffle and one aggregate find the copies
+    of both. ``total`` is the number of ``rows`` at most.
+    """
+    key = [F.col("meter_id"), R.parse_ts("ts").alias("ts"), *[F.col(c).alias(f"raw_{c}") for c in RAW_TEXTS]]
+    arrived = rows.select(*key, F.col("received_at").alias("first_received_at"), F.lit(False).alias("stored"))
+    if stored is not None:
+        total += stored.count()
+        known = stored.select(*KEY, F.lit(None).cast("timestamp_ntz").alias("first_received_at"), F.lit(True).alias("stored"))
+        arrived = arrived.unionByName(known)
+    found = copies_together(arrived, total, KEY).groupBy(*KEY).agg(
+        F.min("first_received_at").alias("first_received_at"), F.bool_or("stored").alias("stored")
+    )
+    watts = R.parse_watts("raw_value")
+    step = R.parse_step_min("raw_step")
+    return found.where(~F.col("stored")).select(
         "meter_id",
-        ts.alias("ts"),
+        "ts",
         watts.alias("watts"),
         step.alias("step_min"),
         R.kwh(watts, step).alias("kwh"),
         R.peak_va(watts).alias("peak_va"),
         "first_received_at",
-        F.col("quantity").alias("raw_quantity"),
-        F.col("value").alias("raw_value"),
-        F.col("step").alias("raw_step"),
-        year_month(ts).alias("month"),
+        *[f"raw_{c}" for c in RAW_TEXTS],
+        F.substring(F.col("ts").cast("string"), 1, 7).alias("month"),
     )
 
 
@@ -120,15 +132,12 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
         commit_batch(reading_validation(batch), out_dir, "quarantine", batch_id)
     if is_committed(spark, batch_path(f"{out_dir}/clean", batch_id)):
         return
-    readings = batch_readings(batch).persist()
-    months = [r["month"] for r in readings.select("month").distinct().collect()]
+    # The months of all rows, valid or not: cheaper to find, and one too many only means to look at more readings.
+    month = F.substring("ts", 1, 7).alias("month")
+    counts = batch.groupBy(month).count().where(R.digit_shape(F.col("month")) == F.lit("dddd-dd")).collect()
+    months, total = [r["month"] for r in counts], sum(r["count"] for r in counts)
     prior = read_committed(spark, f"{out_dir}/clean", below=batch_id, months=months, schema=CLEAN_SCHEMA)
-    new = readings
-    if prior is not None:
-        key = ["meter_id", "ts", "raw_quantity", "raw_value", "raw_step", "month"]
-        new = readings.join(prior.select(*key), key, "left_anti")
-    commit_batch(new, out_dir, "clean", batch_id, ("month",))
-    readings.unpersist()
+    commit_batch(new_readings(valid_rows(batch), total, prior), out_dir, "clean", batch_id, ("month",))
 
 
 def start_curve_ingest(

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gridcost.functions import readings as R
-from gridcost.functions.timecols import year_month
 from gridcost.operators.notices import NOTICE_COLS, feed, notice_files
 from gridcost.operators.readings import enrich
 from gridcost.sources.keyed import merge_by_key, read_latest
@@ -52,9 +51,9 @@ def start_band_totals(
     The clean table holds each distinct reading once, so summing its stream counts each once.
     """
     stream = spark.readStream.schema(CLEAN_SCHEMA).parquet(clean_dir)
-    readings = stream.select("meter_id", "ts", "watts", "step_min", "kwh", "peak_va")
+    readings = stream.select("meter_id", "ts", "watts", "step_min", "kwh", "peak_va", "month")
     enriched = enrich(readings, contracts)
-    agg = enriched.groupBy("meter_id", year_month("ts").alias("month"), "band").agg(
+    agg = enriched.groupBy(*TOTALS_KEY).agg(
         F.sum(R.watt_minutes()).alias("wmin"),
         F.max("peak_va").alias("peak_va"),
         F.count(F.lit(1)).alias("readings"),

@@ -61,6 +61,20 @@ def test_a_delivery_of_several_files_is_one_batch(spark, tmp_path):
     assert [r["first_received_at"] for r in SC.clean_readings(spark, f"{base}/out").collect()] == [T0 + dt.timedelta(hours=1)]
 
 
+def test_stored_readings_are_left_out_in_the_shuffle_that_finds_copies(spark, tmp_path):
+    base = str(tmp_path)
+    old, new = reading(None, "2025-02-01 10:00:00", 100), reading("00000000000001", "2025-02-01 10:00:00", 100)
+    first, second = (spark.createDataFrame(rows, LOAD_CURVE_SCHEMA) for rows in ([old], [old, new, new]))
+    SC.ingest_batch(spark, first, 0, base)
+    stored = SC.read_committed(spark, f"{base}/clean", schema=SC.CLEAN_SCHEMA)
+    found = SC.new_readings(second, 3, stored)
+    assert [r["meter_id"] for r in found.collect()] == ["00000000000001"]
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[-1]
+    assert plan.count("Exchange") == 1 and "Join" not in plan
+    SC.ingest_batch(spark, second, 1, base)
+    assert SC.clean_readings(spark, base).count() == 2
+
+
 def test_replayed_batch_is_not_written_twice(spark, tmp_path):
     base = str(tmp_path)
     batch = spark.createDataFrame([reading("00000000000001", "2025-02-01 10:00:00", 100)], LOAD_CURVE_SCHEMA)
