@@ -84,7 +84,8 @@ def new_readings(rows: DataFrame, total: int, stored: DataFrame | None = None) -
     Stored readings are dealt to the same tasks as the rows, so one shuffle and one aggregate find the copies
     of both. ``total`` is the number of ``rows`` at most.
     """
-    key = [F.col("meter_id"), R.parse_ts("ts").alias("ts"), *[F.col(c).alias(f"raw_{c}") for c in RAW_TEXTS]]
+    # The rows are valid: their times need no second look at the form.
+    key = [F.col("meter_id"), F.col("ts").try_cast("timestamp_ntz").alias("ts"), *[F.col(c).alias(f"raw_{c}") for c in RAW_TEXTS]]
     arrived = rows.select(*key, F.col("received_at").alias("first_received_at"), F.lit(False).alias("stored"))
     if stored is not None:
         total += stored.count()
@@ -104,7 +105,7 @@ def new_readings(rows: DataFrame, total: int, stored: DataFrame | None = None) -
         R.peak_va(watts).alias("peak_va"),
         "first_received_at",
         *[f"raw_{c}" for c in RAW_TEXTS],
-        F.substring(F.col("ts").cast("string"), 1, 7).alias("month"),
+        F.substring(F.col("ts").cast("date").cast("string"), 1, 7).alias("month"),
     )
 
 
@@ -134,7 +135,7 @@ def ingest_batch(spark: SparkSession, batch: DataFrame, batch_id: int, out_dir:
         return
     # The months of all rows, valid or not: cheaper to find, and one too many only means to look at more readings.
     month = F.substring("ts", 1, 7).alias("month")
-    counts = batch.groupBy(month).count().where(R.digit_shape(F.col("month")) == F.lit("dddd-dd")).collect()
+    counts = batch.groupBy(month).count().where(F.col("month").rlike(r"\A[0-9]{4}-[0-9]{2}\z")).collect()
     months, total = [r["month"] for r in counts], sum(r["count"] for r in counts)
     prior = read_committed(spark, f"{out_dir}/clean", below=batch_id, months=months, schema=CLEAN_SCHEMA)
     commit_batch(new_readings(valid_rows(batch), total, prior), out_dir, "clean", batch_id, ("month",))
